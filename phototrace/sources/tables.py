@@ -2,7 +2,8 @@
 
 CSV is written so that text survives a round trip unchanged: quotes are escaped by
 doubling, white space is never trimmed, and empty strings are written as ``""`` so
-they read back as empty strings while NULL reads back as NULL.
+they read back as empty strings while NULL (an unquoted empty field) reads back as
+NULL.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    # An unquoted empty field is NULL and a quoted "" is the empty string. The reader
+    # only tells them apart when its NULL marker is some other text, so it is set to
+    # a character that never occurs on its own in stored fields.
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
     "enforceSchema": "false",
 }
