@@ -38,7 +38,7 @@ def list_jobs(listing: DataFrame, bucket: str, root: str) -> DataFrame:
     """
     return _under_root(listing.select("bucket", "key"), bucket, root).select(
         "job_prefix", "job_number"
-    ).dropDuplicates(["job_prefix"])
+    ).distinct()
 
 
 def list_objects(listing: DataFrame, bucket: str, root: str) -> DataFrame:
@@ -54,7 +54,9 @@ def list_objects(listing: DataFrame, bucket: str, root: str) -> DataFrame:
         "last_modified",
         "bucket",
     )
-    return rows.dropDuplicates(["key"])
+    # Rows repeated by retried listing pages are exact copies, so a distinct over the
+    # projected row (a hash aggregate on plain columns) leaves one row per key.
+    return rows.distinct()
 
 
 def scan_image_dir(
@@ -74,7 +76,7 @@ def scan_image_dir(
         listing.where((F.col("bucket") == bucket) & F.col("key").startswith(folder))
         .where((F.instr(rest, "/") == 0) & (F.length(rest) > 0) & is_image)
         .select(base_name(F.col("key")).alias("filename"), F.col("key").alias("filepath"))
-        .dropDuplicates(["filepath"])
+        .distinct()
     )
 
 
@@ -92,7 +94,7 @@ def stat_objects(keys: DataFrame, listing: DataFrame, bucket: str, key_col: str
             F.coalesce(F.col("size"), F.lit(0).cast("long")).alias("size"),
             "last_modified",
         )
-        .dropDuplicates(["_key"])
+        .distinct()
     )
     joined = keys.join(listed, keys[key_col] == listed["_key"], "left")
     return joined.select(
