@@ -13,6 +13,7 @@ them as keyword arguments.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from phototrace.sources import state as state_io
 from phototrace.sources import tables
 from phototrace.sources.sidecars import read_sidecars as decode_sidecars
 
+log = logging.getLogger(__name__)
+
 BUCKET = "fieldphoto-archive-a2"
 ROOT = "site-photos/"
 REGION = "ap-southeast-2"
@@ -235,7 +238,8 @@ def compact_hash_index(spark, d):
     """Latest row of each image, written sorted by name to a new location."""
     stored = _t(spark, d, "hash_index")
     out = f"{new_run_dir(spark, 'compact')}/hash_index.parquet"
-    index.sorted_export(stored).write.parquet(out)
+    removed = index.write_compacted(stored, out)
+    log.info("compaction removed %d duplicate rows", removed)
     return spark.read.parquet(out)
 
 
@@ -249,7 +253,8 @@ def sorted_export(spark, d):
 def convert_index_to_csv(spark, d):
     """The stored index converted to CSV with a header and read back as text."""
     out = f"{new_run_dir(spark, 'convert')}/hash_index.csv"
-    tables.convert_format(spark, tables.table_path(d, "hash_index"), out)
+    written = tables.convert_format(spark, tables.table_path(d, "hash_index"), out)
+    log.info("converted %d rows to %s", written, out)
     return tables.read_csv(spark, out, HASH_INDEX_TEXT)
 
 

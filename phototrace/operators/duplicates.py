@@ -103,7 +103,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         both = e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
             e.select(F.col("v").alias("a"), F.col("u").alias("b"))
         )
-        m = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        m = both.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("mb", "a").alias("m"))
         large = both.where(F.col("b") > F.col("a")).join(m, "a").select(
             F.least("b", "m").alias("u"), F.greatest("b", "m").alias("v")
         ).where(F.col("u") != F.col("v")).distinct()
@@ -115,9 +115,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")
         ).where(F.col("u") != F.col("v")).distinct()
         small = _checkpoint(small)
-        changed = small.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(
-            small, ["u", "v"], "left_anti"
-        ).limit(1).count()
+        changed = (
+            small.withColumn("_new", F.lit(1))
+            .join(e.withColumn("_old", F.lit(1)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1)
+            .count()
+        )
         e = small
         if changed == 0:
             break

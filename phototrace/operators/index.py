@@ -47,6 +47,18 @@ def sorted_export(index: DataFrame) -> DataFrame:
     return compact_index(index).orderBy("image_name")
 
 
+def write_compacted(index: DataFrame, path: str) -> int:
+    """Write the compacted index sorted by name to ``path`` (a new location, never the
+    input) and return how many duplicate rows were removed."""
+    from pyspark.sql import Observation
+
+    seen = Observation("index_rows")
+    counted = index.observe(seen, F.count(F.lit(1)).alias("rows"), F.count("image_name").alias("named"))
+    sorted_export(counted).write.mode("errorifexists").parquet(path)
+    kept = index.sparkSession.read.parquet(path).count()
+    return int(seen.get["named"]) - kept
+
+
 def index_keys(index: DataFrame) -> DataFrame:
     """Image keys of an index as text; NULLs dropped, repeats and empty strings kept."""
     return index.where(F.col("image_name").isNotNull()).select(

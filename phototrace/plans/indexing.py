@@ -21,6 +21,7 @@ treats their images as done and hashes only the rest.
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -36,6 +37,7 @@ from phototrace.operators.manifest import image_manifest
 from phototrace.schemas import FETCH_FAILURES, INDEX_META_COLUMNS
 from phototrace.sources.tables import append_table, list_folders, marker_exists, read_csv_log
 
+log = logging.getLogger(__name__)
 
 @dataclass
 class IndexInputs:
@@ -135,6 +137,7 @@ def build_index(
     counts = {"discovered": manifest.count(), "todo": todo.count()}
     if counts["todo"] == 0:
         counts.update(succeeded=0, failed=0, written=0)
+        log.info("index run: nothing to do (%d images discovered)", counts["discovered"])
         return RunResult(False, None, None, None, counts)
 
     batch_path = f"{run_dir}/batch"
@@ -159,6 +162,10 @@ def build_index(
     new_seen.write.mode("errorifexists").parquet(seen_path)
     if old is not None:
         counts["duplicates_removed"] = old.count() + counts["written"] - spark.read.parquet(index_path).count()
+    log.info(
+        "index run: discovered %d, to do %d, succeeded %d, failed %d",
+        counts["discovered"], counts["todo"], counts["succeeded"], counts["failed"],
+    )
     return RunResult(True, index_path, seen_path, batch_path, counts)
 
 
