@@ -35,6 +35,7 @@ from phototrace.operators.incremental import changed_objects, fetch_from_table,
 from phototrace.operators.index import keep_latest
 from phototrace.operators.manifest import image_manifest
 from phototrace.schemas import FETCH_FAILURES, INDEX_META_COLUMNS
+from phototrace.sources.store import fetch_from_store
 from phototrace.sources.tables import append_table, list_folders, marker_exists, read_csv_log
 
 log = logging.getLogger(__name__)
@@ -46,9 +47,12 @@ class IndexInputs:
 
     listing: DataFrame
     sidecars: DataFrame
-    object_bytes: DataFrame
+    object_bytes: DataFrame | None
     seen_state: DataFrame
     hash_index: DataFrame | None = None
+    # When set, image bytes are read from this store (a pyarrow filesystem URI) inside
+    # the hashing task instead of being joined from ``object_bytes``.
+    store_uri: str | None = None
 
 
 @dataclass
@@ -75,10 +79,18 @@ def output_columns(mode: str) -> list[str]:
     return INDEX_META_COLUMNS + sorted(hash_column(v) for v in variants_for(mode))
 
 
-def hash_todo(todo: DataFrame, stored: DataFrame, settings: IndexSettings, rows: int) -> DataFrame:
-    """Fetch and hash the to-do images: one row each with hashes or an error."""
-    fetched = fetch_from_table(todo, stored, settings.bucket).drop("fetch_error")
-    fetched = spread(fetched, rows, settings.images_per_partition)
+def hash_todo(todo: DataFrame, stored: DataFrame | None, settings: IndexSettings, rows: int, store_uri: str | None = None) -> DataFrame:
+    """Fetch and hash the to-do images: one row each with hashes or an error.
+
+    With a table of stored bytes the fetch is a join, and the joined rows are then
+    spread for hashing. With a live store the small key rows are spread first and
+    each task reads and hashes its own images, so no image bytes are shuffled.
+    """
+    if store_uri is not None:
+        fetched = fetch_from_store(spread(todo, rows, settings.images_per_partition), store_uri)
+    else:
+        fetched = fetch_from_table(todo, stored, settings.bucket)
+        fetched = spread(fetched, rows, settings.images_per_partition)
     hashed = hash_images(
         fetched,
         variants_for(settings.mode),
@@ -94,7 +106,7 @@ def hash_todo(todo: DataFrame, stored: DataFrame, settings: IndexSettings, rows:
         F.coalesce(F.col("job_url"), F.lit("")).alias("job_url"),
         "etag",
         *sorted(hash_column(v) for v in variants_for(settings.mode)),
-        "error",
+        F.coalesce(F.col("fetch_error"), F.col("error")).alias("error"),
     )
 
 
@@ -141,7 +153,7 @@ def build_index(
         return RunResult(False, None, None, None, counts)
 
     batch_path = f"{run_dir}/batch"
-    hash_todo(todo, inputs.object_bytes, settings, counts["todo"]).write.mode("errorifexists").parquet(batch_path)
+    hash_todo(todo, inputs.object_bytes, settings, counts["todo"], inputs.store_uri).write.mode("errorifexists").parquet(batch_path)
     batch = spark.read.parquet(batch_path)
     failures = route_failures(batch)
     counts["failed"] = failures.count()
@@ -240,7 +252,7 @@ def build_index_resumable(
         part = todo.where(F.col("slice") == slice_id).drop("slice")
         rows = part.count()
         out = f"{run_dir}/commits/slice-{attempt}-{slice_id}"
-        hash_todo(part, inputs.object_bytes, settings, rows).write.mode("errorifexists").parquet(out)
+        hash_todo(part, inputs.object_bytes, settings, rows, inputs.store_uri).write.mode("errorifexists").parquet(out)
 
     if stop_after is not None:
         for s in slices:
