@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import io
-import os
-import tempfile
 import uuid
 import zipfile
 from pathlib import Path
@@ -69,7 +67,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Python closures that run on executors refer to this package's modules, so the
-    package is zipped once per application and distributed with ``addPyFile``.
+    package is zipped once per application into the shared work folder and
+    distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
@@ -79,8 +78,13 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for f in sorted(pkg.rglob("*.py")):
             zf.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
-    target = os.path.join(tempfile.mkdtemp(prefix="phototrace-code-"), "phototrace.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
+    target = f"{work_root(spark)}/phototrace/code-{uuid.uuid4().hex[:12]}/phototrace.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
