@@ -124,8 +124,15 @@ def parse_job_data(spark, d, bucket=BUCKET, root=ROOT):
 
 
 def job_metadata(spark, d, bucket=BUCKET, root=ROOT):
-    """Each job's URL and id from its sidecars."""
-    return manifest.job_metadata(_jobs(spark, d, bucket, root), _t(spark, d, "sidecars"), bucket, root)
+    """Each job's URL and id from its sidecars.
+
+    Jobs whose sidecar is not UTF-8 get a failure row appended to a failure log in the
+    run folder.
+    """
+    jobs, sidecars = _jobs(spark, d, bucket, root), _t(spark, d, "sidecars")
+    failures = manifest.job_metadata_failures(jobs, sidecars, bucket, root)
+    tables.append_table(failures, f"{new_run_dir(spark, 'job-metadata')}/fetch_failures.csv")
+    return manifest.job_metadata(jobs, sidecars, bucket, root)
 
 
 def job_metadata_audit(spark, d, bucket=BUCKET, root=ROOT):
