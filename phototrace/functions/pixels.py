@@ -125,7 +125,7 @@ def _rotation_plan(h: int, w: int, degrees: float):
         for i in range(-1, 3):
             index.append((yi * w + np.clip(x0 + i, 0, w - 1)).ravel())
             weight.append((wy * _bicubic(tx - i)).ravel())
-    return np.stack(index), np.stack(weight), outside
+    return np.stack(index), np.stack(weight).astype(np.float32), outside
 
 
 def rotate(img: np.ndarray, degrees: float, fill: int = 128) -> np.ndarray:
@@ -135,8 +135,11 @@ def rotate(img: np.ndarray, degrees: float, fill: int = 128) -> np.ndarray:
     """
     h, w = img.shape
     index, weight, outside = _rotation_plan(h, w, float(degrees))
-    flat = img.reshape(-1).astype(np.float64)
-    out = _round8(np.einsum("kn,kn->n", weight, flat[index])).reshape(h, w)
+    flat = img.reshape(-1).astype(np.float32)
+    acc = np.zeros(index.shape[1], np.float32)
+    for k in range(index.shape[0]):
+        acc += weight[k] * flat[index[k]]
+    out = _round8(acc).reshape(h, w)
     out[outside] = fill
     return out
 
