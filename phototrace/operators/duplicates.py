@@ -60,8 +60,10 @@ def variant_distance_pairs(compacted: DataFrame, threshold: int = 5, blocks: int
         F.when(first, F.col("q_job")).otherwise(F.col("p_job")).alias("job_b"),
         "distance",
     )
-    return ordered.groupBy("image_a", "image_b").agg(
-        F.first("job_a").alias("job_a"), F.first("job_b").alias("job_b"), F.min("distance").cast("int").alias("distance")
+    # One index row per image, so an image's job is fixed and grouping by it as well
+    # keeps a plain hash aggregate.
+    return ordered.groupBy("image_a", "job_a", "image_b", "job_b").agg(
+        F.min("distance").cast("int").alias("distance")
     ).select("image_a", "job_a", "image_b", "job_b", "distance")
 
 
