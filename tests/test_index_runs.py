@@ -162,3 +162,19 @@ def test_advanced_mode_writes_ten_hashes(spark):
     assert len(hashes) == 10 and all(len(v) == 16 for v in hashes.values())
     with pytest.raises(ValueError):
         indexing.build_index(spark, inputs, indexing.IndexSettings(bucket=B, root=ROOT, mode="fancy"), run_dir(spark))
+
+
+def test_incremental_runs_end_equal_to_a_rebuild(spark):
+    objects = {f"{ROOT}j1/p{i}.png": (f"e{i}", png(30 + i)) for i in range(8)}
+    first_half = dict(list(objects.items())[:4])
+    r1 = indexing.build_index(spark, store(spark, first_half), SETTINGS, run_dir(spark))
+    everything = store(spark, objects)
+    after_first = then(spark, store(spark, first_half), r1)
+    nxt = indexing.IndexInputs(everything.listing, everything.sidecars, everything.object_bytes, after_first.seen_state, after_first.hash_index)
+    r2 = indexing.build_index(spark, nxt, SETTINGS, run_dir(spark))
+    assert r2.counts["todo"] == 4
+    rebuilt = indexing.build_index(spark, everything, SETTINGS, run_dir(spark), full_rebuild=True)
+    def rows(path):
+        return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+
+    assert rows(r2.index_path) == rows(rebuilt.index_path)

@@ -212,3 +212,16 @@ def test_jpeg_roundtrip_is_close_and_lossy():
     err = np.abs(out.astype(int) - g.astype(int))
     assert err.mean() < 6 and err.max() > 0
     assert perceptual.ahash(out) == perceptual.ahash(g) or bin(perceptual.ahash(out) ^ perceptual.ahash(g)).count("1") <= 4
+
+
+def test_same_raster_in_three_formats_hashes_alike():
+    rng = np.random.default_rng(21)
+    gray = np.kron(rng.integers(0, 256, (6, 9), dtype=np.uint8), np.ones((5, 5), np.uint8))
+    palette = bytes(v for i in range(256) for v in (i, i, i))
+    decoded = [
+        codecs.decode(codecs.encode_png_gray(gray)),
+        codecs.decode(_bmp24(np.repeat(gray[:, :, None], 3, axis=2))),
+        codecs.decode(_gif(gray, palette)),
+    ]
+    hashes = {perceptual.phash(pixels.normalize(d)) for d in decoded}
+    assert len(hashes) == 1
