@@ -292,7 +292,7 @@ def to_index_rows(spark, d, bucket=BUCKET, root=ROOT):
     m = _manifest(spark, d, bucket, root)
     fetched = incremental.fetch_from_table(m, _t(spark, d, "object_bytes"), bucket).drop("fetch_error")
     hashed = images.hash_images(images.spread(fetched), images.BASIC).where(F.col("error").isNull())
-    return index.to_index_rows(hashed.withColumnRenamed("key", "image_name"), [images.hash_column(v) for v in images.BASIC])
+    return index.to_index_rows(hashed.withColumnRenamed("key", "image_name"), images.index_hash_columns(images.BASIC))
 
 
 def validate_index(spark, d):

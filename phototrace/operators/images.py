@@ -74,6 +74,12 @@ def hash_column(variant: str) -> str:
     return variant.replace(".", "_").replace("-", "m") + "_hash"
 
 
+def index_hash_columns(variants: list[str]) -> list[str]:
+    """Hash columns in index order: sorted by variant name (so ``rot_-5`` precedes
+    ``rot_5``), then renamed."""
+    return [hash_column(v) for v in sorted(variants)]
+
+
 def spread(df: DataFrame, rows: int | None = None, rows_per_partition: int = 1000) -> DataFrame:
     """Round-robin rows over enough partitions for CPU-bound per-image work."""
     spark = df.sparkSession

@@ -69,15 +69,16 @@ def index_keys(index: DataFrame) -> DataFrame:
 def to_index_rows(hashed: DataFrame, hash_cols: list[str]) -> DataFrame:
     """Flatten hashed images into wide index rows with a fixed column order.
 
-    Order: ``image_name, job_number, job_id, job_url`` then the hash columns sorted by
-    name. A missing job id or URL is written as the empty string.
+    Order: ``image_name, job_number, job_id, job_url`` then ``hash_cols`` in the order
+    given (index order comes from ``images.index_hash_columns``). A missing job id or
+    URL is written as the empty string.
     """
     return hashed.select(
         F.col("image_name"),
         F.col("job_number"),
         F.coalesce(F.col("job_id"), F.lit("")).alias("job_id"),
         F.coalesce(F.col("job_url"), F.lit("")).alias("job_url"),
-        *[F.col(c) for c in sorted(hash_cols)],
+        *[F.col(c) for c in hash_cols],
     )
 
 

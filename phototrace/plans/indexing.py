@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototrace.operators.images import hash_column, hash_images, spread, variants_for
+from phototrace.operators.images import hash_images, index_hash_columns, spread, variants_for
 from phototrace.operators.incremental import changed_objects, fetch_from_table, route_failures, upsert_seen
 from phototrace.operators.index import keep_latest
 from phototrace.operators.manifest import image_manifest
@@ -76,7 +76,7 @@ class RunResult:
 
 
 def output_columns(mode: str) -> list[str]:
-    return INDEX_META_COLUMNS + sorted(hash_column(v) for v in variants_for(mode))
+    return INDEX_META_COLUMNS + index_hash_columns(variants_for(mode))
 
 
 def hash_todo(todo: DataFrame, stored: DataFrame | None, settings: IndexSettings, rows: int, store_uri: str | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def hash_todo(todo: DataFrame, stored: DataFrame | None, settings: IndexSettings
         F.coalesce(F.col("job_id"), F.lit("")).alias("job_id"),
         F.coalesce(F.col("job_url"), F.lit("")).alias("job_url"),
         "etag",
-        *sorted(hash_column(v) for v in variants_for(settings.mode)),
+        *index_hash_columns(variants_for(settings.mode)),
         F.coalesce(F.col("fetch_error"), F.col("error")).alias("error"),
     )
 
