@@ -25,16 +25,23 @@ def changed_objects(manifest: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def fetch_from_table(todo: DataFrame, stored: DataFrame, bucket: str | None = None) -> DataFrame:
-    """Attach the stored bytes of each to-do image (``content``) and an ``error`` text.
+    """Attach the stored bytes of each to-do image (``content``) and an error text.
 
     ``stored`` is a table of object bytes ``(bucket, key, content)``. A key without
-    stored bytes gets NULL content and an error; an empty object gets empty content.
+    stored bytes gets NULL content and ``fetch_error``; an empty object gets empty
+    content.
+
+    The bytes are found with an inner join of the to-do keys, which Spark may
+    broadcast when the key list is small, so the bytes table is scanned rather than
+    shuffled; only the bytes of to-do images then travel to the to-do rows.
     """
     objects = stored
     if bucket is not None and "bucket" in stored.columns:
         objects = objects.where(F.col("bucket") == bucket)
     objects = objects.select(F.col("key").alias("_key"), "content")
-    joined = todo.join(objects, todo["key"] == objects["_key"], "left").drop("_key")
+    keys = todo.select(F.col("key").alias("_key")).distinct()
+    found = keys.join(objects, "_key")
+    joined = todo.join(found, todo["key"] == found["_key"], "left").drop("_key")
     return joined.withColumn(
         "fetch_error", F.when(F.col("content").isNull(), F.lit("object not found: no stored bytes for key"))
     )
