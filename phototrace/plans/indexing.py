@@ -64,6 +64,10 @@ class IndexSettings:
     algorithm: str = "phash"
     max_jobs: int | None = None
     images_per_partition: int = 500
+    # True when the stored index already holds one row per image (the output of an
+    # earlier run). New rows then replace old ones with an anti-join on the new keys
+    # instead of re-aggregating the whole index.
+    index_is_compact: bool = False
 
 
 @dataclass
@@ -110,16 +114,24 @@ def hash_todo(todo: DataFrame, stored: DataFrame | None, settings: IndexSettings
     )
 
 
-def merge_index(old_index: DataFrame | None, new_rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per image over stored and new rows: new wins, else the largest line_no."""
+def merge_index(old_index: DataFrame | None, new_rows: DataFrame, columns: list[str], old_is_compact: bool = False) -> DataFrame:
+    """One row per image over stored and new rows: new wins, else the largest line_no.
+
+    With ``old_is_compact`` the stored index has one row per image already, so only
+    the keys of the new rows are compared (an anti-join Spark can broadcast for a small
+    run) and the stored index is not shuffled.
+    """
+    def stored(df, *extra):
+        cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns]
+        return df.select(*cols, *extra)
+
+    if old_index is not None and old_is_compact:
+        new = new_rows.select(*columns)
+        return stored(old_index).join(new.select("image_name"), "image_name", "left_anti").unionByName(new)
     new = new_rows.select(*columns, F.lit(1).alias("_p"), F.lit(None).cast("long").alias("_o"))
     if old_index is not None:
-        old = old_index.select(
-            *[F.col(c) if c in old_index.columns else F.lit(None).cast("string").alias(c) for c in columns],
-            F.lit(0).alias("_p"),
-            F.col("line_no").alias("_o"),
-        )
-        new = old.unionByName(new)
+        order = F.col("line_no") if "line_no" in old_index.columns else F.lit(None).cast("long")
+        new = stored(old_index, F.lit(0).alias("_p"), order.alias("_o")).unionByName(new)
     latest = keep_latest(new, "image_name", F.struct(F.col("_p"), F.col("_o")))
     return latest.select(*columns)
 
@@ -164,7 +176,7 @@ def build_index(
 
     columns = output_columns(settings.mode)
     old = None if full_rebuild else inputs.hash_index
-    final = merge_index(old, batch.where(F.col("error").isNull()), columns)
+    final = merge_index(old, batch.where(F.col("error").isNull()), columns, settings.index_is_compact)
     index_path = f"{run_dir}/index"
     final.write.mode("errorifexists").parquet(index_path)
 
@@ -271,7 +283,7 @@ def build_index_resumable(
         return RunResult(False, None, None, None, counts)
     batch = spark.read.parquet(*done)
     columns = output_columns(settings.mode)
-    final = merge_index(inputs.hash_index, batch.where(F.col("error").isNull()), columns)
+    final = merge_index(inputs.hash_index, batch.where(F.col("error").isNull()), columns, settings.index_is_compact)
     final_dir = f"{run_dir}/final-{attempt}"
     index_path = f"{final_dir}/index"
     final.write.mode("errorifexists").parquet(index_path)

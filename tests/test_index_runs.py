@@ -178,3 +178,20 @@ def test_incremental_runs_end_equal_to_a_rebuild(spark):
         return sorted(tuple(r) for r in spark.read.parquet(path).collect())
 
     assert rows(r2.index_path) == rows(rebuilt.index_path)
+
+
+def test_compact_index_merge_matches_full_merge(spark):
+    objects = {f"{ROOT}j1/p{i}.png": (f"e{i}", png(50 + i)) for i in range(6)}
+    first = dict(list(objects.items())[:3])
+    r1 = indexing.build_index(spark, store(spark, first), SETTINGS, run_dir(spark))
+    prior = then(spark, store(spark, first), r1)
+    everything = store(spark, objects)
+    nxt = indexing.IndexInputs(everything.listing, everything.sidecars, everything.object_bytes, prior.seen_state, prior.hash_index)
+    full = indexing.build_index(spark, nxt, SETTINGS, run_dir(spark))
+    compact = indexing.IndexSettings(bucket=B, root=ROOT, index_is_compact=True)
+    quick = indexing.build_index(spark, nxt, compact, run_dir(spark))
+
+    def rows(path):
+        return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+
+    assert rows(full.index_path) == rows(quick.index_path) and len(rows(quick.index_path)) == 6
