@@ -42,8 +42,8 @@ def _pack(bits: np.ndarray) -> int:
     return value
 
 
-def phash_of_reduced(q: np.ndarray) -> int:
-    m = _dct_rows(q.shape[0], 8)
+def phash_of_reduced(q: np.ndarray, hash_size: int = 8) -> int:
+    m = _dct_rows(q.shape[0], hash_size)
     coef = np.round(m @ q.astype(np.float64) @ m.T, 6)
     med = np.median(coef)
     return _pack(coef > med)
@@ -54,16 +54,19 @@ def ahash_of_reduced(q: np.ndarray) -> int:
     return _pack(q.astype(np.int64) * q.size > total)
 
 
-def phash(gray: np.ndarray, sampler: str = "lanczos") -> int:
-    return phash_of_reduced(reduce(gray, 32, sampler))
+def phash(gray: np.ndarray, sampler: str = "lanczos", hash_size: int = 8) -> int:
+    """DCT hash of ``hash_size`` squared bits (64 by default)."""
+    return phash_of_reduced(reduce(gray, 4 * hash_size, sampler), hash_size)
 
 
-def ahash(gray: np.ndarray, sampler: str = "lanczos") -> int:
-    return ahash_of_reduced(reduce(gray, 8, sampler))
+def ahash(gray: np.ndarray, sampler: str = "lanczos", hash_size: int = 8) -> int:
+    """Average hash of ``hash_size`` squared bits (64 by default)."""
+    return ahash_of_reduced(reduce(gray, hash_size, sampler))
 
 
-def to_hex(value: int) -> str:
-    return format(value & 0xFFFFFFFFFFFFFFFF, "016x")
+def to_hex(value: int, bits: int = 64) -> str:
+    """Hex text of a hash, zero-padded to ``bits / 4`` digits."""
+    return format(value & ((1 << bits) - 1), f"0{(bits + 3) // 4}x")
 
 
 HASHERS = {"phash": phash, "ahash": ahash}

@@ -107,6 +107,7 @@ def hash_images(
     sampler: str = "lanczos",
     gray_only: bool = False,
     content_col: str = "content",
+    hash_size: int = 8,
 ) -> DataFrame:
     """Hash every variant of every image; one output row per input row.
 
@@ -115,13 +116,23 @@ def hash_images(
     ``size`` the image is resized (bicubic) and then made gray, as for real photos;
     with ``size=None`` it is hashed at its own size and flips are applied to the
     reduced grid. ``gray_only`` drops images whose red, green and blue differ.
+    ``hash_size`` sets the hash to ``hash_size`` squared bits; hashes wider than 64
+    bits are hex text too, but the Hamming joins take 64-bit hashes only.
     """
+    if hash_size < 2 or hash_size % 2:
+        raise ValueError("hash_size must be an even number of at least 2")
     for v in variants:
         if v not in VARIANTS:
             raise ValueError(f"unknown variant {v!r}")
     hasher = perceptual.HASHERS[algorithm]
-    grid = 32 if algorithm == "phash" else 8
-    of_reduced = perceptual.phash_of_reduced if algorithm == "phash" else perceptual.ahash_of_reduced
+    grid = 4 * hash_size if algorithm == "phash" else hash_size
+    bits = hash_size * hash_size
+
+    def of_reduced(q):
+        if algorithm == "phash":
+            return perceptual.phash_of_reduced(q, hash_size)
+        return perceptual.ahash_of_reduced(q)
+
     cols = [hash_column(v) for v in variants]
     keep = _passthrough(df, {content_col})
     schema = StructType(keep + [StructField(c, StringType()) for c in cols] + [StructField("error", StringType())])
@@ -142,12 +153,12 @@ def hash_images(
                         continue
                     if size is not None:
                         gray = pixels.normalize(img, size[0], size[1])
-                        values = [hasher(VARIANTS[v](gray), sampler) for v in variants]
+                        values = [hasher(VARIANTS[v](gray), sampler, hash_size) for v in variants]
                     else:
                         q = perceptual.reduce(pixels.to_gray(img), grid, sampler)
                         values = [of_reduced(VARIANTS[v](q)) for v in variants]
                     for c, h in zip(cols, values):
-                        out[c].append(perceptual.to_hex(h))
+                        out[c].append(perceptual.to_hex(h, bits))
                     errors.append(None)
                 except codecs.DecodeError as exc:
                     for c in cols:

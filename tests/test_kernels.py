@@ -225,3 +225,12 @@ def test_same_raster_in_three_formats_hashes_alike():
     ]
     hashes = {perceptual.phash(pixels.normalize(d)) for d in decoded}
     assert len(hashes) == 1
+
+
+def test_wider_hashes():
+    rng = np.random.default_rng(4)
+    g = pixels.normalize(np.kron(rng.integers(0, 256, (8, 8), dtype=np.uint8), np.ones((6, 6), np.uint8)))
+    wide = perceptual.phash(g, hash_size=16)
+    assert len(perceptual.to_hex(wide, 256)) == 64
+    assert len(perceptual.to_hex(perceptual.ahash(g, hash_size=12), 144)) == 36
+    assert perceptual.phash(g) == perceptual.phash(g, hash_size=8)
