@@ -25,11 +25,3 @@ def parse_iso_utc(c: Column) -> Column:
     return F.when(c.rlike(ISO_WITH_ZONE), parsed)
 
 
-def format_iso_utc(c: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss[.ffffff]Z`` in UTC; the fraction is omitted when zero."""
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.unix_micros(c) % 1000000
-    frac = F.when(micros == 0, F.lit("")).otherwise(
-        F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
-    )
-    return F.concat(whole, frac, F.lit("Z"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phototrace.functions.hashes import hash_hex, is_hash_text, parse_hash
-from phototrace.schemas import ADVANCED_HASH_COLUMNS, BASIC_HASH_COLUMNS, INDEX_META_COLUMNS
+from phototrace.schemas import ADVANCED_HASH_COLUMNS, BASIC_HASH_COLUMNS
 
 
 def hash_columns(df: DataFrame) -> list[str]:
@@ -216,12 +216,3 @@ def approx_distinct_images_per_job(compacted: DataFrame, rsd: float = 0.01) -> D
         .groupBy("job_number")
         .agg(F.approx_count_distinct("hash", rsd).cast("long").alias("distinct_hashes"))
     )
-
-
-__all__ = [
-    "INDEX_META_COLUMNS",
-    "compact_index",
-    "keep_latest",
-    "sorted_export",
-    "unpivot_hashes",
-]

@@ -296,8 +296,10 @@ def build_index_resumable(
     return RunResult(True, index_path, seen_path, f"{run_dir}/commits", counts)
 
 
+
+
 def resumable_failures(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Failure rows committed by the slices of a resumable run."""
+    """Failure rows committed by the slices of a resumable run (the run's failure log)."""
     done = committed_slices(spark, run_dir)
     if not done:
         return spark.createDataFrame([], FETCH_FAILURES)

@@ -2,8 +2,6 @@
 
 from pyspark.sql.types import (
     BinaryType,
-    DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -77,31 +75,3 @@ TABLES = {
     "legacy_hashes": LEGACY_HASHES,
     "fetch_failures": FETCH_FAILURES,
 }
-
-RASTER = StructType(
-    _text("image_name", "variant")
-    + [
-        StructField("width", IntegerType()),
-        StructField("height", IntegerType()),
-        StructField("pixels", BinaryType()),
-    ]
-)
-
-MANIFEST = StructType(
-    _text("bucket", "key", "etag")
-    + [StructField("size", LongType()), StructField("last_modified", TimestampType())]
-    + _text("job_number", "job_url", "job_id")
-)
-
-MATCHES = StructType(
-    _text(
-        "test_filepath",
-        "test_filename",
-        "db_filepath",
-        "db_filename",
-        "test_hash_key",
-        "db_hash_key",
-        "match_level",
-    )
-    + [StructField("distance", IntegerType()), StructField("similarity", DoubleType())]
-)

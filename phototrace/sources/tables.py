@@ -62,11 +62,6 @@ def format_of(path: str) -> str:
     return "csv"
 
 
-def text_schema(names, typed: dict | None = None) -> StructType:
-    typed = typed or {}
-    return StructType([typed.get(n, StructField(n, StringType())) for n in names])
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 

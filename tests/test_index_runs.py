@@ -142,6 +142,7 @@ def test_resume_after_stop_equals_uninterrupted_run(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(resumed.index_path).collect())
     assert got == want
     assert resumed.counts["todo"] == 24 and resumed.counts["failed"] == 1
+    assert [r.image_name for r in indexing.resumable_failures(spark, rd).collect()] == [f"{ROOT}j1/bad.png"]
     sizes = [spark.read.parquet(p).count() for p in indexing.committed_slices(spark, rd)]
     assert max(sizes) <= 5 and sum(sizes) == 24
 
