@@ -2,7 +2,8 @@
 
 Supported inputs: PNG (all colour types, bit depths 1-16, Adam7 interlacing), BMP
 (uncompressed 1/4/8-bit palette, 24-bit and 32-bit), and GIF (first frame). JPEG
-bytes are recognised and reported as unsupported. Every failure raises
+needs a native codec: when Pillow is importable on the executors it decodes JPEG
+bytes; otherwise they are reported as undecodable. Every failure raises
 :class:`DecodeError` with a short message; callers turn it into a failure row.
 
 These run inside executor tasks, one image at a time, on small rasters.
@@ -48,10 +49,29 @@ def decode(data: bytes) -> np.ndarray:
     if kind == "gif":
         return _decode_gif(data)
     if kind == "jpeg":
-        raise DecodeError("unsupported image format: JPEG decoding is not available")
+        return _decode_jpeg(data)
     raise DecodeError("not an image: unrecognised content")
 
 
+# ---------------------------------------------------------------- JPEG
+
+
+def _decode_jpeg(data: bytes) -> np.ndarray:
+    try:
+        from PIL import Image
+    except ImportError:
+        raise DecodeError("unsupported image format: JPEG decoding needs Pillow on the executors") from None
+    import io
+
+    try:
+        with Image.open(io.BytesIO(data)) as im:
+            im.load()
+            rgb = im.convert("RGB")
+    except Exception as exc:
+        raise DecodeError(f"corrupt JPEG data: {type(exc).__name__}") from None
+    return np.asarray(rgb, dtype=np.uint8).copy()
+
+
 # ---------------------------------------------------------------- PNG
 
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
