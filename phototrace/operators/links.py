@@ -99,15 +99,13 @@ def sign_links(
     def run(batches):
         for batch in batches:
             names, urls = [], []
-            failed = 0
             for key in batch.column(0).to_pylist():
                 try:
                     urls.append(signer.url(key))
                     names.append(key)
-                except Exception:
-                    failed += 1
-            if failed:
-                log.warning("dropped %d keys that could not be signed", failed)
+                except Exception as exc:
+                    # The object key and the error kind only; never the URL or any key.
+                    log.warning("dropped object key %r: signing failed (%s)", key, type(exc).__name__)
             n = len(names)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), pa.array(urls, pa.string()), pa.array([generated] * n, pa.string()), pa.array([expires] * n, pa.string())],
