@@ -51,7 +51,8 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return tables.read_table(spark, d, name)
 
 
-def _link_settings(bucket: str = BUCKET) -> link_plans.LinkSettings:
+def link_settings(bucket: str = BUCKET) -> link_plans.LinkSettings:
+    """Signing settings of the catalog's link jobs (dummy credentials, see above)."""
     return link_plans.LinkSettings(bucket=bucket, region=REGION, access_key=ACCESS_KEY, secret_key=SECRET_KEY, expiry_days=EXPIRY_DAYS)
 
 
@@ -530,7 +531,7 @@ def link_status_report(spark, d, as_of=AS_OF):
 
 def sign_links(spark, d, as_of=AS_OF, bucket=BUCKET):
     due = links.links_due(_keys(spark, d), _t(spark, d, "link_state"), as_of, EXPIRY_DAYS)
-    s = _link_settings(bucket)
+    s = link_settings(bucket)
     return links.sign_links(due, as_of, EXPIRY_DAYS, s.endpoint_url(), s.region, s.access_key, s.secret_key)
 
 
@@ -558,7 +559,7 @@ def refresh_links(spark, d, as_of=AS_OF, bucket=BUCKET):
     """Renew due links for the stored index; returns the merged link index."""
     run = new_run_dir(spark, "links")
     result = link_plans.refresh_links(
-        spark, _t(spark, d, "hash_index"), _t(spark, d, "link_state"), _t(spark, d, "link_index"), as_of, _link_settings(bucket), run
+        spark, _t(spark, d, "hash_index"), _t(spark, d, "link_state"), _t(spark, d, "link_index"), as_of, link_settings(bucket), run
     )
     return result.index(spark)
 
@@ -569,7 +570,7 @@ def _main_run(spark, d, as_of=AS_OF, bucket=BUCKET, root=ROOT):
     tables.append_table(_t(spark, d, "fetch_failures"), log_path)
     return runs.run_index_and_links(
         spark, _inputs(spark, d), indexing.IndexSettings(bucket=bucket, root=root), _t(spark, d, "link_state"),
-        _t(spark, d, "link_index"), as_of, _link_settings(bucket), run, log_path,
+        _t(spark, d, "link_index"), as_of, link_settings(bucket), run, log_path,
     )
 
 

@@ -203,6 +203,6 @@ def stream_link_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("maxFilesPerTrigger", 1)
         .parquet(tables_dir)
     )
-    link_updates(spark, keys, tables.read_table(spark, tables_dir, "link_state"), c.AS_OF, c._link_settings(), run)
+    link_updates(spark, keys, tables.read_table(spark, tables_dir, "link_state"), c.AS_OF, c.link_settings(), run)
     issued = _read_committed(spark, run, LINK_INDEX)
     return link_ops.merge_links(tables.read_table(spark, tables_dir, "link_index"), issued)
