@@ -81,11 +81,19 @@ def index_hash_columns(variants: list[str]) -> list[str]:
 
 
 def spread(df: DataFrame, rows: int | None = None, rows_per_partition: int = 1000) -> DataFrame:
-    """Round-robin rows over enough partitions for CPU-bound per-image work."""
+    """Spread rows over enough partitions for CPU-bound per-image work.
+
+    Rows are hash-partitioned on their unique key (``key`` or ``image_name``), which is
+    even for distinct keys and deterministic under task retries without the per-partition
+    sort a round-robin repartition needs (costly for rows that carry image bytes).
+    """
     spark = df.sparkSession
     if rows is None:
         rows = df.count()
     n = max(2 * default_parallelism(spark), math.ceil(rows / rows_per_partition))
+    for key in ("key", "image_name"):
+        if key in df.columns:
+            return df.repartition(n, key)
     return df.repartition(n)
 
 
