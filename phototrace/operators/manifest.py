@@ -17,6 +17,8 @@ from phototrace.sources.sidecars import read_sidecars
 
 JOB_DATA = "job_data.txt"
 URL_TXT = "url.txt"
+# Largest job limit whose rows (one short prefix each) are broadcast to the image join.
+BROADCAST_JOB_LIMIT = 1_000_000
 
 
 def drop_non_content(objects: DataFrame) -> DataFrame:
@@ -186,13 +188,15 @@ def limit_jobs(jobs: DataFrame, n: int | None) -> DataFrame:
     """The first ``n`` jobs in listing order (UTF-8 byte order of ``job_prefix``).
 
     ``None`` or 0 means no limit and a negative ``n`` gives no jobs. The result has at
-    most ``n`` rows, so it is safe to broadcast.
+    most ``n`` rows, so it is broadcast when ``n`` is at most ``BROADCAST_JOB_LIMIT``;
+    larger limits are left to the planner.
     """
     if not n:
         return jobs
     if n < 0:
         return jobs.limit(0)
-    return F.broadcast(jobs.orderBy("job_prefix").limit(n))
+    first = jobs.orderBy("job_prefix").limit(n)
+    return F.broadcast(first) if n <= BROADCAST_JOB_LIMIT else first
 
 
 def job_image_counts(jobs: DataFrame, manifest: DataFrame) -> DataFrame:

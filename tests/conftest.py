@@ -13,8 +13,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from phototrace.session import build_session  # noqa: E402
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -22,6 +20,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from phototrace.session import build_session
+
     session = build_session("local[*]", app_name="phototrace-tests", **{"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
