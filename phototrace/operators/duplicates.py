@@ -138,15 +138,38 @@ def duplicate_clusters(compacted: DataFrame, threshold: int = 5, blocks: int | N
 
     One row per image in a component of two or more: ``image_name, cluster_id`` (the
     component's least name) and ``cluster_size``.
+
+    The image-pair graph is never built: a hash held by many images (a placeholder)
+    would make it quadratic. Instead every image links to a node for its original
+    value and to a node for each of its basic variant values, and an original-value
+    node links to a variant-value node when the two lie within ``threshold``. Variant
+    nodes without such a link are left out, so they cannot join the images holding
+    them. All holders of linked original and variant values are joined by real edges
+    (the pairs of a complete bipartite set minus self-pairs), and every real edge is
+    such a path, so the images of each component are exactly those of the pair graph.
+    The graph has one edge per image and hash plus one per near value pair.
     """
-    edges = variant_distance_pairs(compacted, threshold, blocks).select(
-        F.col("image_a").alias("src"), F.col("image_b").alias("dst")
+    basic = unpivot_hashes(compacted.where(F.col("image_name").isNotNull()), ["image_name"], BASIC_HASH_COLUMNS)
+    originals = basic.where(F.col("hash_key") == "original_hash")
+    pairs = hamming_value_pairs(originals.select("hash"), basic.select("hash"), threshold, blocks)
+    value_edges = pairs.select(
+        F.concat(F.lit("o:"), F.hex("left_hash")).alias("src"),
+        F.concat(F.lit("v:"), F.hex("right_hash")).alias("dst"),
+    )
+    linked = pairs.select(F.col("right_hash").alias("hash")).distinct()
+    image_node = F.concat(F.lit("i:"), F.col("image_name"))
+    to_originals = originals.select(image_node.alias("src"), F.concat(F.lit("o:"), F.hex("hash")).alias("dst"))
+    to_variants = basic.join(linked, "hash", "left_semi").select(
+        image_node.alias("src"), F.concat(F.lit("v:"), F.hex("hash")).alias("dst")
     )
-    comp = connected_components(edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(
-        F.col("node").alias("image_name"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
+    comp = connected_components(value_edges.unionByName(to_originals).unionByName(to_variants))
+    images = comp.where(F.col("node").startswith("i:")).select(
+        F.expr("substring(node, 3)").alias("image_name"), "component"
     )
+    sizes = images.groupBy("component").agg(
+        F.min("image_name").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
+    ).where(F.col("cluster_size") >= 2)
+    return images.join(sizes, "component").select("image_name", "cluster_id", F.col("cluster_size").cast("long"))
 
 
 def near_duplicate_pairs(compacted: DataFrame, threshold: int = 5, blocks: int | None = None) -> DataFrame:

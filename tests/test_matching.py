@@ -142,3 +142,44 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_duplicate_clusters_hot_hash_and_variant_only_values(spark):
+    # Made-up index rows: 40 images share one original (a hot placeholder), a chain of
+    # originals 3 bits apart, two images sharing only a flip value (no edge), and rows
+    # with invalid, empty or NULL hashes and a NULL name.
+    rows = [(f"hot{i:02d}", "9", "ffff0000ffff0000", "1111111111111111", "2222222222222222") for i in range(40)]
+    rows += [
+        ("c0", "1", "0000000000000000", "a0a0a0a0a0a0a0a0", "0f0f0f0f0f0f0f0f"),
+        ("c1", "1", "0000000000000007", "b0b0b0b0b0b0b0b0", "1f1f1f1f1f1f1f1f"),
+        ("c2", "2", "0000000000000038", "c0c0c0c0c0c0c0c0", "2f2f2f2f2f2f2f2f"),
+        ("m0", "3", "7777777777777777", "abcdefabcdefabcd", "3333333333333333"),
+        ("m1", "3", "6666666666666666", "abcdefabcdefabcd", "4444444444444444"),
+        ("f0", "4", "5555555555555555", "0000000000000007", None),
+        ("bad", "4", "zz", "ffff0000ffff0000", ""),
+        (None, "4", "8000000000000000", None, None),
+        ("lone", "5", "123456789abcdef0", "fedcba9876543210", "0fedcba987654321"),
+    ]
+    df = spark.createDataFrame(rows, "image_name string, job_number string, original_hash string, h_flip_hash string, v_flip_hash string")
+    got = {r.image_name: (r.cluster_id, r.cluster_size) for r in duplicates.duplicate_clusters(df, 5).collect()}
+
+    def value(text):
+        ok = text is not None and len(text) == 16 and all(ch in "0123456789abcdefABCDEF" for ch in text)
+        return int(text, 16) if ok else None
+
+    named = [r for r in rows if r[0] is not None]
+    orig = {r[0]: value(r[2]) for r in named}
+    variants = {r[0]: {v for v in map(value, r[2:]) if v is not None} for r in named}
+    edges = [
+        (a, b)
+        for a in orig
+        for b in variants
+        if a != b and orig[a] is not None and any(bin(orig[a] ^ v).count("1") <= 5 for v in variants[b])
+    ]
+    nodes = {n for e in edges for n in e}
+    want = union_find(nodes, edges)
+    sizes = Counter(want.values())
+    assert got == {n: (c, sizes[c]) for n, c in want.items()}
+    assert "m0" not in got and "lone" not in got
+    assert got["hot00"] == ("bad", 41)
+    assert got["c2"] == ("c0", 4) and got["f0"] == ("c0", 4)
