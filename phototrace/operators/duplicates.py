@@ -147,18 +147,41 @@ def duplicate_clusters(compacted: DataFrame, threshold: int = 5, blocks: int | N
     them. All holders of linked original and variant values are joined by real edges
     (the pairs of a complete bipartite set minus self-pairs), and every real edge is
     such a path, so the images of each component are exactly those of the pair graph.
-    The graph has one edge per image and hash plus one per near value pair.
+    A value pair whose only original holder and only variant holder are one image
+    stands for no edge and is dropped, so images without a partner never enter the
+    iterative rounds; the graph then has one edge per kept value pair plus one per
+    image and kept value.
     """
     basic = unpivot_hashes(compacted.where(F.col("image_name").isNotNull()), ["image_name"], BASIC_HASH_COLUMNS)
     originals = basic.where(F.col("hash_key") == "original_hash")
-    pairs = hamming_value_pairs(originals.select("hash"), basic.select("hash"), threshold, blocks)
+    is_original = F.col("hash_key") == "original_hash"
+    holders = basic.groupBy("hash").agg(
+        F.min(F.when(is_original, F.col("image_name"))).alias("o_min"),
+        F.max(F.when(is_original, F.col("image_name"))).alias("o_max"),
+        F.min("image_name").alias("v_min"),
+        F.max("image_name").alias("v_max"),
+    )
+    one_holder = (
+        (F.col("o_min") == F.col("o_max")) & (F.col("v_min") == F.col("v_max")) & (F.col("o_min") == F.col("v_min"))
+    )
+    pairs = (
+        hamming_value_pairs(originals.select("hash"), basic.select("hash"), threshold, blocks)
+        .join(holders.select(F.col("hash").alias("left_hash"), "o_min", "o_max"), "left_hash")
+        .join(holders.select(F.col("hash").alias("right_hash"), "v_min", "v_max"), "right_hash")
+        .where(~one_holder)
+        .select("left_hash", "right_hash")
+    )
+    pairs = _checkpoint(pairs)
     value_edges = pairs.select(
         F.concat(F.lit("o:"), F.hex("left_hash")).alias("src"),
         F.concat(F.lit("v:"), F.hex("right_hash")).alias("dst"),
     )
     linked = pairs.select(F.col("right_hash").alias("hash")).distinct()
     image_node = F.concat(F.lit("i:"), F.col("image_name"))
-    to_originals = originals.select(image_node.alias("src"), F.concat(F.lit("o:"), F.hex("hash")).alias("dst"))
+    kept_originals = pairs.select(F.col("left_hash").alias("hash")).distinct()
+    to_originals = originals.join(kept_originals, "hash", "left_semi").select(
+        image_node.alias("src"), F.concat(F.lit("o:"), F.hex("hash")).alias("dst")
+    )
     to_variants = basic.join(linked, "hash", "left_semi").select(
         image_node.alias("src"), F.concat(F.lit("v:"), F.hex("hash")).alias("dst")
     )
