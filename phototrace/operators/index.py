@@ -181,15 +181,21 @@ def original_hashes(compacted: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_groups(compacted: DataFrame) -> DataFrame:
-    """Images sharing exactly the same original hash, one row per shared value."""
+    """Images sharing exactly the same original hash, one row per shared value.
+
+    Values held by a single image (most of them at scale) are dropped by a count
+    aggregate, whose partial counts are all that cross its shuffle; names are
+    collected only for the shared values, whose rows a semi-join keeps.
+    """
+    hashes = original_hashes(compacted)
+    shared = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("images")).where(F.col("images") >= 2)
     return (
-        original_hashes(compacted)
+        hashes.join(shared.select("hash"), "hash", "left_semi")
         .groupBy("hash")
         .agg(
             F.count(F.lit(1)).alias("images"),
             F.array_sort(F.collect_list("image_name")).alias("image_names"),
         )
-        .where(F.col("images") >= 2)
         .select(hash_hex(F.col("hash")).alias("hash"), "images", "image_names")
     )
 

@@ -239,16 +239,19 @@ def same_bytes_objects(manifest: DataFrame) -> DataFrame:
     """Images stored more than once with identical bytes, found by content ETag alone.
 
     Only single-part ETags (32 hex digits) identify content; multipart and empty ones
-    are ignored. Counts and sizes aggregate map-side before the shuffle; the ``keys``
-    array is, by definition, as large as its group.
+    are ignored. ETags held by one key (most of them at scale) are dropped by a count
+    aggregate, whose partial counts are all that cross its shuffle; keys are collected
+    only for the shared ETags, whose rows a semi-join keeps. The ``keys`` array is, by
+    definition, as large as its group.
     """
-    single = manifest.where(F.col("etag").rlike("^[0-9a-fA-F]{32}$"))
+    single = manifest.where(F.col("etag").rlike("^[0-9a-fA-F]{32}$")).withColumn("etag", F.lower("etag"))
+    shared = single.groupBy("etag").agg(F.count(F.lit(1)).alias("objects")).where(F.col("objects") >= 2)
     return (
-        single.groupBy(F.lower("etag").alias("etag"))
+        single.join(shared.select("etag"), "etag", "left_semi")
+        .groupBy("etag")
         .agg(
             F.count(F.lit(1)).alias("objects"),
             F.sum("size").cast("long").alias("total_size"),
             F.array_sort(F.collect_list("key")).alias("keys"),
         )
-        .where(F.col("objects") >= 2)
     )
