@@ -90,17 +90,18 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the least node of its component.
 
     ``edges``: columns ``src, dst`` (any orderable type, no NULLs). Output:
-    ``node, component`` for every node that has at least one edge.
+    ``node, component`` for every node that has at least one edge. Rounds go on until
+    none changes an edge, so the labels are final whatever the length of a chain.
     """
     e = edges.select(
         F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
     ).where(F.col("u") != F.col("v")).distinct()
     e = _checkpoint(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: connect every larger neighbour of u to u's least neighbour.
         both = e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
             e.select(F.col("v").alias("a"), F.col("u").alias("b"))
