@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototrace.llm.arrow_text import array_of_lists, mixed, pieces, run_hashes, span_hashes, word_hashes
+from phototrace.llm.arrow_text import array_of_lists, distinct, mixed, pieces, run_hashes, span_hashes, word_hashes
 from phototrace.operators.duplicates import connected_components
 from phototrace.session import new_run_dir, ship_package
 
@@ -43,7 +43,7 @@ def word_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= words:
-            sets.append(np.unique(runs[a : b - words + 1]))
+            sets.append(distinct(runs[a : b - words + 1]))
         else:
             sets.append(span_hashes(hashes, np.array([a]), np.array([b])) if b > a else runs[:0])
     return sets
