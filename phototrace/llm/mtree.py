@@ -23,7 +23,7 @@ from phototrace.session import new_run_dir, ship_package
 
 PIVOTS = 256
 GROUP_ROWS = 8192
-PAGE_ROWS = 256
+PAGE_ROWS = 512
 FANOUT = 16
 QUERY_BLOCK = 4096
 LARGEST = 1 << 26
@@ -45,12 +45,16 @@ class Page(NamedTuple):
     to_own: np.ndarray
 
 
-def products(points: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Exact integer products; doubles do them where no sum can pass 2**53."""
+def exact_kind(points: np.ndarray, other: np.ndarray) -> type:
+    """The number type for exact products: doubles where no sum can pass 2**53."""
     reach = float(np.abs(points).max(initial=0)) * float(np.abs(other).max(initial=0)) * points.shape[-1]
-    if reach < 2**53:
-        return (points.astype(np.float64) @ other.astype(np.float64)).astype(np.int64)
-    return points @ other
+    return np.float64 if reach < 2**53 else np.int64
+
+
+def products(points: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Exact integer products."""
+    kind = exact_kind(points, other)
+    return (points.astype(kind) @ other.astype(kind)).astype(np.int64)
 
 
 class MTree:
@@ -73,11 +77,11 @@ class MTree:
         leaf = len(rows) <= PAGE_ROWS
         entries, shown, radii = self.ids[rows], rows, np.zeros(len(rows))
         if not leaf:
-            shown = self.random.choice(rows, FANOUT, replace=False)
+            shown = self.random.choice(rows, min(FANOUT, 2 * len(rows) // PAGE_ROWS), replace=False)
             away = np.stack([self._distances(rows, p) for p in shown])
             nearest = away.argmin(axis=0)
             if (nearest == nearest[0]).all():  # equal vectors: any even split will do
-                nearest = np.arange(len(rows)) % FANOUT
+                nearest = np.arange(len(rows)) % len(shown)
             used = np.unique(nearest)
             radii = np.array([away[i, nearest == i].max() for i in used])
             shown = shown[used]
@@ -90,9 +94,10 @@ class MTree:
 def search(pages: dict[int, Page], square: int, query: np.ndarray, own: int, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and products of the ``k`` best vectors of a tree, ties to smaller ids.
 
-    Vectors below the product ``floor`` need not be found. ``own`` is left out.
+    Vectors below the product ``floor`` need not be found. ``own`` is left out. Pages and query
+    are of one number type that is exact for their products.
     """
-    length = int(products(query[None], query)[0])
+    length = int(query @ query)
     slack = 1e-6 * (square**0.5 + length**0.5)
     ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -107,10 +112,14 @@ def search(pages: dict[int, Page], square: int, query: np.ndarray, own: int, k:
         page = pages[number]
         near = slice(None)
         if to_pivot is not None:
-            near = np.flatnonzero(np.abs(to_pivot - page.to_own) - page.radii <= reach())
-        entries, inner = page.entries[near], products(page.points[near], query)
+            possible = np.abs(to_pivot - page.to_own) - page.radii <= reach()
+            near = near if possible.all() else np.flatnonzero(possible)
+        entries, inner = page.entries[near], (page.points[near] @ query).astype(np.int64)
         if page.leaf:
-            good = (inner >= floor) & (entries != own)
+            good = np.flatnonzero(inner >= floor)
+            good = good[entries[good] != own]
+            if not len(good):
+                continue
             ids, scores = np.append(ids, entries[good]), np.append(scores, inner[good])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
@@ -196,13 +205,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     copies = pages.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def best(asking, table):
-        tree = {}
-        for row in table.to_pylist() if len(asking) else []:
-            points = np.array(row["points"], np.int64).reshape(-1, width)
-            tree[row["page"]] = Page(row["leaf"], np.array(row["entries"]), points, *(np.array(row[c]) for c in ("rest", "radii", "to_own")))
         found = [(np.zeros(0, np.int64),) * 3]
-        if tree:
-            for own, query, floor in zip(asking.column("query_id").to_pylist(), matrix(asking.column("vector"), width), asking.column("floor").to_pylist()):
+        if len(asking) and len(table):
+            asked_points = matrix(asking.column("vector"), width)
+            kind = exact_kind(np.append(table.column("points").combine_chunks().flatten().to_numpy(), asked_points).reshape(-1, width), asked_points)
+            tree = {}
+            for row in range(len(table)):
+                number, leaf, *arrays = (table.column(c)[row] for c in ("page", "leaf", "entries", "points", "rest", "radii", "to_own"))
+                entries, points, *others = (a.values.to_numpy() for a in arrays)
+                tree[number.as_py()] = Page(leaf.as_py(), entries, points.reshape(-1, width).astype(kind), *others)
+            for own, query, floor in zip(asking.column("query_id").to_pylist(), asked_points.astype(kind), asking.column("floor").to_pylist()):
                 ids, scores = search(tree, square, query, own, k, floor)
                 found.append((np.full(len(ids), own), ids, scores))
         return pa.table([np.concatenate(c) for c in zip(*found)], names=["query_id", "vec_id", "score"])
