@@ -70,20 +70,17 @@ def source_schedule(docs: DataFrame, weights: Mapping[str, float] | None, smooth
             ),
         ).alias("of")
     ).withColumn("period", F.aggregate("of", F.lit(0).cast("long"), lambda a, s: a + s["quota"]))
-    placed = numbered.where("period > 0").withColumn("plan", _earliest_deadline_first(F.col("of"), F.col("period")))
-    each = placed.select("period", "plan", F.explode("of").alias("s")).select(
-        "s.*",
-        "period",
-        F.expr("filter(transform(plan, (id, slot) -> if(id = s.id, slot, null)), slot -> slot is not null)").alias("slots"),
-    )
-    last = each.agg(F.max(slot_of(F.col("blocks") - 1)).alias("last"))
-    return each.crossJoin(F.broadcast(last)).select("source", "blocks", "quota", "period", "slots", (F.col("last") + 1).alias("total"))
+    planned = numbered.where("period > 0").withColumn("plan", _earliest_deadline_first(F.col("of"), F.col("period")))
+    # Each source's own slots in a period, and from them the slot of its last block.
+    own_slots = "filter(transform(plan, (id, slot) -> if(id = s.id, slot, null)), slot -> slot is not null)"
+    placed = planned.withColumn("of", F.expr(f"transform(of, s -> named_struct('s', s, 'slots', {own_slots}))"))
+    last = F.array_max(F.transform("of", lambda o: slot_of(o["s"]["blocks"] - 1, o["s"]["quota"], F.col("period"), o["slots"])))
+    return placed.select("period", (last + 1).alias("total"), F.explode("of").alias("o")).select("o.s.*", "period", "o.slots", "total").drop("id")
 
 
-def slot_of(number: Column) -> Column:
+def slot_of(number: Column, quota: Column, period: Column, slots: Column) -> Column:
     """The slot of a source's block number ``number``, counted on through all periods."""
-    quota = F.col("quota")
-    return F.floor(number / quota) * F.col("period") + F.get("slots", F.pmod(number, quota).cast("int"))
+    return F.floor(number / quota) * period + F.get(slots, F.pmod(number, quota).cast("int"))
 
 
 def mix_sources(
@@ -115,7 +112,7 @@ def mix_sources(
     drawn = F.xxhash64("doc_id", "text")
     block = F.floor(F.pmod(drawn, F.lit(1 << 32)) / float(1 << 32) * F.col("blocks"))
     uses = F.sequence(F.lit(0).cast("long"), F.floor((F.col("total") / F.col("period") + 1) * F.col("quota") / F.col("blocks")))
-    slots = F.filter(F.transform(uses, lambda use: slot_of(block + use * F.col("blocks"))), lambda slot: slot < F.col("total"))
+    slots = F.filter(F.transform(uses, lambda use: slot_of(block + use * F.col("blocks"), F.col("quota"), F.col("period"), F.col("slots"))), lambda slot: slot < F.col("total"))
     mixed = docs.join(schedule, F.col("source").eqNullSafe(F.col("mixed_source"))).select(*[docs[c] for c in docs.columns], F.explode(slots).alias("slot"))
     return mixed.orderBy("slot", drawn)
 

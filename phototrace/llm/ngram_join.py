@@ -126,10 +126,12 @@ def common_items(sets: list[np.ndarray]) -> np.ndarray:
 
 def links_below(rows: list[tuple], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Exact links among the texts below one node: ids, number of linked documents, least id reached."""
+    if len({row[2] for row in rows}) < len(rows):  # a repeated row is no second text
+        rows = list({(row[2], row[5]): row for row in rows}.values())
     block, tree, doc_id, copies, nodes, items = zip(*rows)
     ids, block = np.array(doc_id), np.array(block)
     nodes = np.frombuffer(b"".join(nodes), np.int64).reshape(len(rows), -1)
-    pairs = ~np.eye(len(rows), dtype=bool)
+    pairs = ids[:, None] != ids
     if block.min() != block.max():
         pairs &= block[:, None] != block
     for earlier in range(tree[0]):
@@ -186,8 +188,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     threshold is found with probability ``recall``, a closer one more surely; no link is false.
 
     A text without words, as a null one, links to none and is a class of its own. Texts of fewer than
-    ``words`` words link where they are equal. Rows that repeat an id all appear; they count as
-    copies if their texts are equal. A row without an id stands alone, with a null class.
+    ``words`` words link where they are equal. Rows that repeat an id all appear; equal texts count as
+    copies, and links of different texts under one id are added up. A row without an id
+    stands alone, with a null class.
     """
     spark = docs.sparkSession
     ship_package(spark)
