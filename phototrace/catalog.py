@@ -109,9 +109,9 @@ def filter_images(spark, d, bucket=BUCKET, root=ROOT):
 
 
 def with_job_number(spark, d, bucket=BUCKET, root=ROOT):
-    """Image keys with the job they belong to, however deep they lie."""
+    """Each image with the job it belongs to, however deep it lies: ``image_name, job_number``."""
     imgs = manifest.image_objects(_t(spark, d, "listing"), bucket, root).select("key")
-    return manifest.with_job_number(imgs, root).select("key", "job_number")
+    return manifest.with_job_number(imgs, root).select(F.col("key").alias("image_name"), "job_number")
 
 
 def read_sidecars(spark, d):
@@ -267,10 +267,10 @@ def convert_index_to_csv(spark, d):
 
 
 def write_table(spark, d):
-    """The compacted index written as CSV (chosen by suffix) and read back."""
-    out = f"{new_run_dir(spark, 'write')}/hash_index.csv"
-    tables.write_table(_compacted(spark, d), out)
-    return tables.read_csv(spark, out, HASH_INDEX_TEXT)
+    """The link index written as CSV (chosen by suffix) and read back unchanged."""
+    stored = _t(spark, d, "link_index")
+    out = tables.write_table(stored, f"{new_run_dir(spark, 'write')}/link_index.csv")
+    return tables.read_csv(spark, out, stored.schema)
 
 
 def append_table(spark, d):
@@ -288,17 +288,18 @@ def unpivot_hashes(spark, d):
     return index.unpivot_hashes(_t(spark, d, "hash_index"), ["image_name", "line_no"])
 
 
-def to_index_rows(spark, d, bucket=BUCKET, root=ROOT):
-    """Manifest images hashed (basic mode) and flattened into wide index rows."""
-    m = _manifest(spark, d, bucket, root)
-    fetched = incremental.fetch_from_table(m, _t(spark, d, "object_bytes"), bucket).drop("fetch_error")
-    hashed = images.hash_images(images.spread(fetched), images.BASIC).where(F.col("error").isNull())
-    return index.to_index_rows(hashed.withColumnRenamed("key", "image_name"), images.index_hash_columns(images.BASIC))
-
-
 def validate_index(spark, d):
-    """Every stored row with its problems and whether it is quarantined."""
-    return index.validate_index(_t(spark, d, "hash_index"))
+    """Stored rows with problems: ``line_no, image_name, problems``.
+
+    The whole rows go to a quarantine table in the run folder, all others to a clean one.
+    """
+    stored = _t(spark, d, "hash_index")
+    run = new_run_dir(spark, "validate")
+    checked = index.with_problems(stored)
+    sound = F.size("problems") == 0
+    checked.where(~sound).write.parquet(f"{run}/quarantine")
+    checked.where(sound).drop("problems").write.parquet(f"{run}/clean")
+    return spark.read.parquet(f"{run}/quarantine").select("line_no", "image_name", "problems")
 
 
 def mixed_recipe_rows(spark, d):
@@ -307,7 +308,7 @@ def mixed_recipe_rows(spark, d):
 
 
 def stale_index_rows(spark, d, bucket=BUCKET, root=ROOT):
-    """Index rows whose object changed or disappeared since it was hashed."""
+    """Images whose object changed or disappeared since it was hashed: ``image_name, line_no, status``."""
     objs = manifest.image_objects(_t(spark, d, "listing"), bucket, root)
     return index.stale_index_rows(_compacted(spark, d), objs, _t(spark, d, "seen_state"))
 

@@ -16,9 +16,10 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
-from phototrace.functions import codecs, perceptual, pixels
+from phototrace.functions import perceptual, pixels, rasters as coded
 from phototrace.session import default_parallelism, ship_package
 
 # Variant name -> transform of a gray raster. Every variant derives from the same
@@ -101,10 +102,12 @@ def _passthrough(df: DataFrame, drop: set[str]) -> list[StructField]:
     return [f for f in df.schema.fields if f.name not in drop]
 
 
-def _decode(content):
-    if content is None:
-        raise codecs.DecodeError("object not found")
-    return codecs.decode(content)
+def _with_rasters(df: DataFrame, content_col: str) -> DataFrame:
+    return df.withColumn(content_col, coded.decoded(df.sparkSession, F.col(content_col)))
+
+
+def _reason(exc: Exception) -> str:
+    return str(exc) if isinstance(exc, coded.DecodeError) else f"corrupt image data: {type(exc).__name__}"
 
 
 def hash_images(
@@ -156,7 +159,7 @@ def hash_images(
             taken = []
             for i, content in enumerate(contents):
                 try:
-                    img = _decode(content)
+                    img = coded.raster(content)
                     if gray_only and not pixels.is_gray(img):
                         continue
                     if size is not None:
@@ -168,17 +171,17 @@ def hash_images(
                     for c, h in zip(cols, values):
                         out[c].append(perceptual.to_hex(h, bits))
                     errors.append(None)
-                except codecs.DecodeError as exc:
+                except Exception as exc:  # whatever is wrong with one image, the others go on
                     for c in cols:
                         out[c].append(None)
-                    errors.append(str(exc))
+                    errors.append(_reason(exc))
                 taken.append(i)
             arrays = [table.column(n).take(taken) for n in keep_names]
             arrays += [pa.array(out[c], pa.string()) for c in cols] + [pa.array(errors, pa.string())]
             yield from pa.Table.from_arrays(arrays, names=out_names).to_batches()
 
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return _with_rasters(df, content_col).mapInArrow(run, schema)
 
 
 def decode_rasters(
@@ -212,7 +215,7 @@ def decode_rasters(
             rows = {k: [] for k in ("image_name", "width", "height", "pixels", "error")}
             for name, content in zip(names, contents):
                 try:
-                    img = _decode(content)
+                    img = coded.raster(content)
                     if gray_only and not pixels.is_gray(img):
                         continue
                     gray = pixels.normalize(img, *size) if size else pixels.to_gray(img)
@@ -221,16 +224,16 @@ def decode_rasters(
                     rows["width"].append(w)
                     rows["height"].append(h)
                     rows["error"].append(None)
-                except codecs.DecodeError as exc:
+                except Exception as exc:  # whatever is wrong with one image, the others go on
                     rows["pixels"].append(None)
                     rows["width"].append(None)
                     rows["height"].append(None)
-                    rows["error"].append(str(exc))
+                    rows["error"].append(_reason(exc))
                 rows["image_name"].append(name)
             yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
 
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return _with_rasters(df, content_col).mapInArrow(run, schema)
 
 
 def _raster(pixels_bytes: bytes, width: int, height: int) -> np.ndarray:
@@ -275,36 +278,23 @@ def expand_variants(rasters: DataFrame, variants: list[str]) -> DataFrame:
 
 
 def export_variants(variant_rows: DataFrame) -> DataFrame:
-    """Store each raster as a gray PNG and read it back: ``image_name, variant, png, pixels_back``."""
-    schema = StructType(
-        [
-            StructField("image_name", StringType()),
-            StructField("variant", StringType()),
-            StructField("png", BinaryType()),
-            StructField("pixels_back", BinaryType()),
-            StructField("width", IntegerType()),
-            StructField("height", IntegerType()),
-        ]
-    )
-    arrow_schema = _arrow_schema(schema)
+    """Store each raster as a gray PNG and read it back: ``image_name, variant, png, pixels_back, width, height``."""
+    schema = StructType([StructField("image_name", StringType()), StructField("variant", StringType()), StructField("png", BinaryType())])
 
     def run(batches):
         for batch in batches:
             d = batch.to_pydict()
-            rows = {k: [] for k in ("image_name", "variant", "png", "pixels_back", "width", "height")}
-            for name, var, w, h, px in zip(d["image_name"], d["variant"], d["width"], d["height"], d["pixels"]):
-                png = codecs.encode_png_gray(_raster(px, w, h))
-                back = codecs.decode(png)
-                rows["image_name"].append(name)
-                rows["variant"].append(var)
-                rows["png"].append(png)
-                rows["pixels_back"].append(back.tobytes())
-                rows["width"].append(int(back.shape[1]))
-                rows["height"].append(int(back.shape[0]))
-            yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
+            pngs = [coded.encode_png_gray(_raster(px, w, h)) for px, w, h in zip(d["pixels"], d["width"], d["height"])]
+            yield pa.RecordBatch.from_arrays([batch.column("image_name"), batch.column("variant"), pa.array(pngs, pa.binary())], names=schema.names)
 
     ship_package(variant_rows.sparkSession)
-    return variant_rows.select("image_name", "variant", "width", "height", "pixels").mapInArrow(run, schema)
+    stored = variant_rows.select("image_name", "variant", "width", "height", "pixels").mapInArrow(run, schema)
+    back = stored.withColumn("back", coded.decoded(variant_rows.sparkSession, F.col("png")))
+
+    def side(at: int):
+        return F.conv(F.hex(F.substring("back", at, 4)), 16, 10).cast("int")
+
+    return back.select("image_name", "variant", "png", F.expr("substring(back, 10)").alias("pixels_back"), side(2).alias("width"), side(6).alias("height"))
 
 
 def _arrow_schema(schema: StructType) -> pa.Schema:
@@ -333,12 +323,12 @@ def decode_errors(df: DataFrame, content_col: str = "content") -> DataFrame:
             errors = []
             for content in table.column(content_col).to_pylist():
                 try:
-                    _decode(content)
+                    coded.raster(content)
                     errors.append(None)
-                except codecs.DecodeError as exc:
-                    errors.append(str(exc))
+                except Exception as exc:  # whatever is wrong with one image, the others go on
+                    errors.append(_reason(exc))
             arrays = [table.column(n) for n in names] + [pa.array(errors, pa.string())]
             yield from pa.Table.from_arrays(arrays, names=names + ["error"]).to_batches()
 
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return _with_rasters(df, content_col).mapInArrow(run, schema)

@@ -66,22 +66,6 @@ def index_keys(index: DataFrame) -> DataFrame:
     )
 
 
-def to_index_rows(hashed: DataFrame, hash_cols: list[str]) -> DataFrame:
-    """Flatten hashed images into wide index rows with a fixed column order.
-
-    Order: ``image_name, job_number, job_id, job_url`` then ``hash_cols`` in the order
-    given (index order comes from ``images.index_hash_columns``). A missing job id or
-    URL is written as the empty string.
-    """
-    return hashed.select(
-        F.col("image_name"),
-        F.col("job_number"),
-        F.coalesce(F.col("job_id"), F.lit("")).alias("job_id"),
-        F.coalesce(F.col("job_url"), F.lit("")).alias("job_url"),
-        *[F.col(c) for c in hash_cols],
-    )
-
-
 def unpivot_hashes(df: DataFrame, id_cols: list[str], hash_cols: list[str] | None = None) -> DataFrame:
     """One row per row and ``_hash`` column holding a valid hash.
 
@@ -125,52 +109,44 @@ def mixed_recipe_rows(compacted: DataFrame) -> DataFrame:
     )
 
 
-def validate_index(index: DataFrame) -> DataFrame:
-    """Check every stored row and name what is wrong with it.
+def with_problems(index: DataFrame) -> DataFrame:
+    """Add ``problems`` to every stored row: sorted codes, none for a sound row.
 
-    Output: the row plus ``problems`` (array of reasons, empty when the row is good)
-    and ``quarantined`` (true when any reason applies). Reasons: empty name, a basic
-    hash missing, a hash that is present but not 16 hex digits, a job URL that is not
-    a single-line http(s) URL.
+    ``empty_name``; ``bad_hex:<column>`` for a hash that is not exactly 16 hex digits, an
+    empty one included; ``missing_hash:<column>`` for a basic hash that is NULL; ``url_break``
+    for a job URL with a line break.
     """
-    checks = [
-        (F.col("image_name").isNull() | (F.col("image_name") == ""), "empty image_name"),
-    ]
-    for c in BASIC_HASH_COLUMNS:
-        checks.append((F.col(c).isNull() | (F.col(c) == ""), f"missing {c}"))
-    for c in hash_columns(index):
-        checks.append(
-            (F.col(c).isNotNull() & (F.col(c) != "") & ~is_hash_text(F.col(c)), f"bad {c}")
-        )
-    url = F.col("job_url")
-    checks.append(
-        (
-            url.isNotNull() & (url != "") & ~url.rlike("^https?://[^\\s]+$"),
-            "broken job_url",
-        )
-    )
-    problems = F.filter(
-        F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]), lambda x: x.isNotNull()
-    )
-    return index.withColumn("problems", problems).withColumn("quarantined", F.size("problems") > 0)
+    checks = [(F.coalesce("image_name", F.lit("")) == "", "empty_name"), (F.col("job_url").rlike("[\r\n]"), "url_break")]
+    checks += [(F.col(c).isNotNull() & ~is_hash_text(F.col(c)), f"bad_hex:{c}") for c in hash_columns(index)]
+    checks += [(F.col(c).isNull(), f"missing_hash:{c}") for c in BASIC_HASH_COLUMNS]
+    found = F.array(*[F.when(wrong, F.lit(code)) for wrong, code in checks])
+    return index.withColumn("problems", F.array_sort(F.filter(found, lambda code: code.isNotNull())))
+
+
+def flatten_hashes(records: DataFrame, hash_names: list[str]) -> DataFrame:
+    """Wide index rows from ``image_name, job_number, job_id, job_url, hashes``.
+
+    ``hashes`` maps hash names to text. There is one column ``<name>_hash`` per name, in the order
+    given, NULL where an image lacks that hash. NULL job fields become empty strings.
+    """
+    fields = [F.coalesce(c, F.lit("")).alias(c) for c in ("job_number", "job_id", "job_url")]
+    return records.select("image_name", *fields, *[F.try_element_at("hashes", F.lit(n)).alias(f"{n}_hash") for n in hash_names])
 
 
 def stale_index_rows(compacted: DataFrame, objects: DataFrame, seen: DataFrame) -> DataFrame:
     """Index rows whose object changed since it was hashed, or is no longer listed.
 
     ``objects`` is the current image listing (``key, etag``), ``seen`` the state of
-    hashed ETags (``key, etag``). Output: the index row's name and job plus ``status``
-    (``deleted`` or ``changed``) and the listed and hashed ETags.
+    hashed ETags (``key, etag``). Output: ``image_name, line_no, status``. An image is ``deleted``
+    when it is not listed, and ``changed`` when its listed ETag is not the one in ``seen``; an
+    image that ``seen`` lacks counts as changed.
     """
-    listed = objects.select(F.col("key").alias("image_name"), F.col("etag").alias("listed_etag"))
+    listed = objects.select(F.col("key").alias("image_name"), F.col("etag").alias("listed_etag"), F.lit(True).alias("listed"))
     hashed = seen.select(F.col("key").alias("image_name"), F.col("etag").alias("hashed_etag"))
-    rows = compacted.select("image_name", "job_number").join(listed, "image_name", "left").join(
-        hashed, "image_name", "left"
-    )
-    status = F.when(F.col("listed_etag").isNull(), "deleted").when(
-        F.col("hashed_etag").isNotNull() & (F.col("hashed_etag") != F.col("listed_etag")), "changed"
-    )
-    return rows.withColumn("status", status).where(F.col("status").isNotNull())
+    rows = compacted.select("image_name", "line_no").join(listed, "image_name", "left").join(hashed, "image_name", "left")
+    same = F.coalesce(F.col("listed_etag") == F.col("hashed_etag"), F.lit(False))
+    status = F.when(F.col("listed").isNull(), "deleted").when(~same, "changed")
+    return rows.select("image_name", "line_no", status.alias("status")).where("status is not null")
 
 
 def original_hashes(compacted: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ imgs AS (
     AND (ends_with(lower(key), '.png') OR ends_with(lower(key), '.jpg') OR ends_with(lower(key), '.jpeg') OR ends_with(lower(key), '.bmp') OR ends_with(lower(key), '.gif'))
 ),
 r AS (
-  SELECT c.image_name, c.job_number, imgs.etag AS listed_etag, s.etag AS hashed_etag,
+  SELECT c.image_name, c.line_no,
          CASE WHEN imgs.key IS NULL THEN 'deleted'
-              WHEN s.etag IS NOT NULL AND s.etag <> imgs.etag THEN 'changed' END AS status
+              WHEN s.etag IS DISTINCT FROM imgs.etag THEN 'changed' END AS status
   FROM c LEFT JOIN imgs ON imgs.key = c.image_name LEFT JOIN seen_state s ON s.key = c.image_name
 )
 SELECT * FROM r WHERE status IS NOT NULL

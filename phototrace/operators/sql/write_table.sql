@@ -1,5 +1,2 @@
--- The compacted index, as text after a CSV round trip.
-SELECT * EXCLUDE (rn) REPLACE (line_no::VARCHAR AS line_no) FROM (
-  SELECT *, row_number() OVER (PARTITION BY image_name ORDER BY line_no DESC) AS rn
-  FROM hash_index WHERE image_name IS NOT NULL
-) WHERE rn = 1
+-- The link index as it is stored, repeats included.
+SELECT image_name, presigned_url, generated_at, expires_at FROM link_index

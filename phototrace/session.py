@@ -60,6 +60,19 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def store_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file into a new folder of the shared work folder and return its path."""
+    sc = spark.sparkContext
+    target = f"{work_root(spark)}/phototrace/code-{uuid.uuid4().hex[:12]}/{name}"
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        out.write(bytearray(content))
+    finally:
+        out.close()
+    return target
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -78,13 +91,6 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for f in sorted(pkg.rglob("*.py")):
             zf.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
-    target = f"{work_root(spark)}/phototrace/code-{uuid.uuid4().hex[:12]}/phototrace.zip"
-    jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
-    try:
-        out.write(bytearray(buf.getvalue()))
-    finally:
-        out.close()
+    target = store_file(spark, "phototrace.zip", buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)

@@ -101,14 +101,20 @@ def read_index(spark: SparkSession, path: str, schema: StructType = schemas.HASH
 
 
 def write_table(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` as CSV or Parquet by its suffix. Returns the format used."""
+    """Replace a table by ``df``, as CSV or Parquet by the suffix of its path.
+
+    Any suffix but ``.csv``, ``.parquet`` and ``.pq`` (in any case) is replaced by ``.csv``. Returns the
+    path written.
+    """
+    stem, suffix = os.path.splitext(path)
+    path = path if suffix.lower() in (".csv", ".parquet", ".pq") else f"{stem}.csv"
     fmt = format_of(path)
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.parquet(path)
-    return fmt
+    return path
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -152,6 +158,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
+    """A stored table as a file stream, whether it is one file or a folder of part files."""
+    path = table_path(folder, name)
+    fs, hpath = _hadoop_path(spark, path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(folder)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))

@@ -66,16 +66,6 @@ def run_file_stream(spark: SparkSession, source: DataFrame, run_dir: str, handle
     query.awaitTermination()
 
 
-def listing_stream(spark: SparkSession, folder: str, pattern: str = "listing*.parquet") -> DataFrame:
-    """Listing rows as they land in ``folder`` (one file per trigger)."""
-    return (
-        spark.readStream.schema(LISTING)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
-
-
 _CHANGED_SCHEMA = "key string, etag string, job_number string, batch_id long"
 
 
@@ -166,7 +156,7 @@ def stream_changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-changed")
     changed_object_updates(
         spark,
-        listing_stream(spark, tables_dir),
+        tables.stream_table(spark, tables_dir, "listing", LISTING),
         tables.read_table(spark, tables_dir, "sidecars"),
         tables.read_table(spark, tables_dir, "seen_state"),
         run,
@@ -183,7 +173,7 @@ def stream_index_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     settings = IndexSettings(bucket=c.BUCKET, root=c.ROOT)
     index_updates(
         spark,
-        listing_stream(spark, tables_dir),
+        tables.stream_table(spark, tables_dir, "listing", LISTING),
         tables.read_table(spark, tables_dir, "sidecars"),
         tables.read_table(spark, tables_dir, "object_bytes"),
         tables.read_table(spark, tables_dir, "seen_state"),
@@ -197,12 +187,7 @@ def stream_link_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links issued for index keys as they stream in, merged into the link index."""
     c = _catalog()
     run = new_run_dir(spark, "stream-links")
-    keys = (
-        spark.readStream.schema(HASH_INDEX)
-        .option("pathGlobFilter", "hash_index*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    keys = tables.stream_table(spark, tables_dir, "hash_index", HASH_INDEX)
     link_updates(spark, keys, tables.read_table(spark, tables_dir, "link_state"), c.AS_OF, c.link_settings(), run)
     issued = _read_committed(spark, run, LINK_INDEX)
     return link_ops.merge_links(tables.read_table(spark, tables_dir, "link_index"), issued)

@@ -43,7 +43,7 @@ EXPECTED = {
     "compact_hash_index": INDEX_TEXT,
     "sorted_export": INDEX_TEXT,
     "read_index": INDEX_TEXT,
-    "write_table": INDEX_TEXT,
+    "write_table": ["image_name", "presigned_url", "generated_at", "expires_at"],
     "job_metadata": ["job_number", "job_url", "job_id"],
     "image_manifest": MANIFEST,
     "limit_jobs": MANIFEST,
@@ -72,9 +72,8 @@ EXPECTED = {
     "upsert_link_state": ["key", "url", "generated_at", "expires_at"],
     "drop_non_content": ["key", "job_number"],
     "filter_images": ["key", "job_number"],
-    "with_job_number": ["key", "job_number"],
+    "with_job_number": ["image_name", "job_number"],
     "parse_job_data": ["job_number", "job_url", "job_id"],
-    "to_index_rows": BASIC_INDEX,
     "index_keys": ["image_name"],
     "unpivot_hashes": ["image_name", "line_no", "hash_key", "hash"],
     "score_matches": ["image_name", "line_no", "distance", "similarity", "match_level"],
@@ -91,7 +90,8 @@ EXPECTED = {
     "stream_changed_objects": ["key", "etag", "job_number"],
     "stream_index_updates": BASIC_INDEX,
     "stream_link_refresh": LINKS,
-    "stale_index_rows": ["image_name", "job_number", "listed_etag", "hashed_etag", "status"],
+    "stale_index_rows": ["image_name", "line_no", "status"],
+    "validate_index": ["line_no", "image_name", "problems"],
     "match_image_folder": MATCHES,
 }
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from phototrace import catalog
-from phototrace.functions import codecs
+from tests import plain_codecs as codecs
 
 
 def stored_gray(folder: str) -> dict[str, np.ndarray]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phototrace.functions import codecs
+from tests import plain_codecs as codecs
 from phototrace.plans import indexing, runs
 from phototrace.plans.links import LinkSettings
 from phototrace.schemas import HASH_INDEX, LINK_INDEX, LINK_STATE, LISTING, OBJECT_BYTES, SEEN_STATE, SIDECARS

@@ -9,7 +9,8 @@ import zlib
 import numpy as np
 import pytest
 
-from phototrace.functions import codecs, perceptual, pixels
+from phototrace.functions import perceptual, pixels
+from tests import plain_codecs as codecs
 
 
 def md5_cells(family: int, mirror: bool = False) -> np.ndarray:

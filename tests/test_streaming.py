@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from phototrace import catalog
 from phototrace.schemas import LISTING, SEEN_STATE, SIDECARS
 from phototrace.session import work_root
+from phototrace.sources.tables import read_table, stream_table
 from phototrace.streaming import updates
 
 B, ROOT = "bucket-a", "root/"
@@ -15,13 +17,15 @@ T = datetime(2024, 1, 1)
 
 def write_listing(spark, folder, name, rows):
     df = spark.createDataFrame([(B, k, f'"{e}"', 1, T) for k, e in rows], LISTING).coalesce(1)
-    df.write.parquet(f"{folder}/{name}.tmp")
-    # Move the finished part file into the watched folder under a listing name.
+    written = f"{folder}-written/{name}"
+    df.write.parquet(written)
+    # Move the finished part file into the table's folder.
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.tmp")
+    src_dir = jvm.org.apache.hadoop.fs.Path(written)
     fs = src_dir.getFileSystem(conf)
     part = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")][0]
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
     fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet"))
 
 
@@ -31,22 +35,30 @@ def emitted(spark, run):
 
 def test_changes_emitted_once_across_restarts(spark):
     base = f"{work_root(spark)}/tests/stream-{uuid.uuid4().hex}"
-    src, run = f"{base}/in", f"{base}/run"
+    src, run = f"{base}/listing.parquet", f"{base}/run"
     sidecars = spark.createDataFrame([], SIDECARS)
     seen = spark.createDataFrame([(f"{ROOT}j/a.jpg", "A")], SEEN_STATE)
 
     write_listing(spark, src, "listing-1", [(f"{ROOT}j/a.jpg", "A"), (f"{ROOT}j/b.jpg", "B")])
-    updates.changed_object_updates(spark, updates.listing_stream(spark, src), sidecars, seen, run, B, ROOT)
+    updates.changed_object_updates(spark, stream_table(spark, base, "listing", LISTING), sidecars, seen, run, B, ROOT)
     first = emitted(spark, run)
     assert [(k, e) for k, e, _ in first] == [(f"{ROOT}j/b.jpg", "B")]
 
     # Restart with nothing new: nothing more is emitted.
-    updates.changed_object_updates(spark, updates.listing_stream(spark, src), sidecars, seen, run, B, ROOT)
+    updates.changed_object_updates(spark, stream_table(spark, base, "listing", LISTING), sidecars, seen, run, B, ROOT)
     assert emitted(spark, run) == first
 
     # A later page repeats b unchanged, changes a, and adds c.
     write_listing(spark, src, "listing-2", [(f"{ROOT}j/b.jpg", "B"), (f"{ROOT}j/a.jpg", "A2"), (f"{ROOT}j/c.png", "C")])
-    updates.changed_object_updates(spark, updates.listing_stream(spark, src), sidecars, seen, run, B, ROOT)
+    updates.changed_object_updates(spark, stream_table(spark, base, "listing", LISTING), sidecars, seen, run, B, ROOT)
     pairs = [(k, e) for k, e, _ in emitted(spark, run)]
     assert sorted(pairs) == sorted([(f"{ROOT}j/b.jpg", "B"), (f"{ROOT}j/a.jpg", "A2"), (f"{ROOT}j/c.png", "C")])
     assert len(updates.committed_batches(spark, run)) == 2
+
+
+def test_a_table_of_several_files_streams_whole(spark, sf0001, tmp_path):
+    for name in ("listing", "sidecars", "seen_state"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    whole = {tuple(r) for r in catalog.changed_objects(spark, str(tmp_path)).select("key", "etag", "job_number").collect()}
+    streamed = [tuple(r) for r in updates.stream_changed_objects(spark, str(tmp_path)).collect()]
+    assert whole and set(streamed) == whole and len(streamed) == len(whole)
