@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_SOURCES = 10_000
@@ -70,12 +70,13 @@ def source_schedule(docs: DataFrame, weights: Mapping[str, float] | None, smooth
             ),
         ).alias("of")
     ).withColumn("period", F.aggregate("of", F.lit(0).cast("long"), lambda a, s: a + s["quota"]))
-    planned = numbered.where("period > 0").withColumn("plan", _earliest_deadline_first(F.col("of"), F.col("period")))
-    # Each source's own slots in a period, and from them the slot of its last block.
-    own_slots = "filter(transform(plan, (id, slot) -> if(id = s.id, slot, null)), slot -> slot is not null)"
-    placed = planned.withColumn("of", F.expr(f"transform(of, s -> named_struct('s', s, 'slots', {own_slots}))"))
-    last = F.array_max(F.transform("of", lambda o: slot_of(o["s"]["blocks"] - 1, o["s"]["quota"], F.col("period"), o["slots"])))
-    return placed.select("period", (last + 1).alias("total"), F.explode("of").alias("o")).select("o.s.*", "period", "o.slots", "total").drop("id")
+    # Written down, since the optimizer would otherwise repeat these sums inside the schedule.
+    numbered = numbered.where("period > 0").checkpoint()
+    places = numbered.select(F.posexplode(_earliest_deadline_first(F.col("of"), F.col("period"))).alias("slot", "id"))
+    own = places.groupBy("id").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    placed = numbered.select("period", F.explode("of").alias("s")).select("s.*", "period").join(own, "id")
+    last = slot_of(F.col("blocks") - 1, F.col("quota"), F.col("period"), F.col("slots"))
+    return placed.withColumn("total", F.max(last).over(Window.partitionBy("period")) + 1).drop("id")
 
 
 def slot_of(number: Column, quota: Column, period: Column, slots: Column) -> Column:
