@@ -79,9 +79,8 @@ def _inputs(spark, d) -> indexing.IndexInputs:
 
 
 def _stored_images(spark, d) -> DataFrame:
-    """Stored image bytes as ``image_name, content``, spread for per-image work."""
-    stored = _t(spark, d, "object_bytes").select(F.col("key").alias("image_name"), "content")
-    return images.spread(stored)
+    """Stored image bytes as ``image_name, content``, worked on where they are read."""
+    return _t(spark, d, "object_bytes").select(F.col("key").alias("image_name"), "content")
 
 
 # ---------------------------------------------------------------- listing and manifest
@@ -383,17 +382,16 @@ def best_match_per_probe(spark, d, threshold=THRESHOLD):
     return matching.best_match_per_probe(hamming_join(spark, d, threshold))
 
 
-def match_image_folder(spark, d, bucket=BUCKET, root=ROOT, threshold=THRESHOLD):
-    """Legacy flow: images lying directly in the job folders are expanded into eleven
-    variants, average-hashed, and matched against the stored legacy table."""
-    imgs = manifest.image_objects(_t(spark, d, "listing"), bucket, root)
-    shallow = imgs.where(F.size(F.split(F.substring(F.col("key"), len(root) + 1, 1 << 30), "/")) == 2)
-    fetched = incremental.fetch_from_table(shallow, _t(spark, d, "object_bytes"), bucket).drop("fetch_error")
-    hashed = images.hash_images(images.spread(fetched), images.LEGACY, "ahash")
-    probe = hashed.where(F.col("error").isNull()).select(
-        F.col("key").alias("filepath"), F.substring_index("key", "/", -1).alias("filename"),
-        *[images.hash_column(v) for v in images.LEGACY],
-    )
+def match_image_folder(spark, d, threshold=THRESHOLD):
+    """Photo files of the job folders on disk, matched against the stored legacy table.
+
+    Every file named like an image is expanded into eleven variants and average-hashed where
+    it is read, so only hashes leave the task. Files that are no images have no match.
+    """
+    named = F.lower(F.substring_index("filepath", ".", -1)).isin([e.lstrip(".") for e in listing_src.DEFAULT_IMAGE_EXTENSIONS])
+    files = _t(spark, d, "folder_images").where(named)
+    hashed = images.hash_images(files, images.LEGACY, "ahash").where(F.col("error").isNull())
+    probe = hashed.select("filepath", F.substring_index("filepath", "/", -1).alias("filename"), *[images.hash_column(v) for v in images.LEGACY])
     _, stored = _legacy_sides(spark, d)
     return matching.hamming_join(probe, stored, threshold)
 

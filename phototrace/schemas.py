@@ -64,7 +64,10 @@ LEGACY_HASHES = StructType(
 )
 FETCH_FAILURES = StructType(_text("image_name", "job_number", "error"))
 
+FOLDER_IMAGES = StructType([StructField("filepath", StringType()), StructField("content", BinaryType())])
+
 TABLES = {
+    "folder_images": FOLDER_IMAGES,
     "listing": LISTING,
     "sidecars": SIDECARS,
     "object_bytes": OBJECT_BYTES,

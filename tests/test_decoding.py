@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from phototrace import catalog
 from phototrace.functions.rasters import encode_png_gray
 from phototrace.operators.images import decode_rasters, hash_images
 
@@ -45,3 +46,10 @@ def test_damaged_images_become_failures(spark, blocks):
     assert len(found) == len(rows)
     for name, r in found.items():
         assert (r.error is None) == name.endswith("whole") and (r.original_hash is None) == (r.error is not None), name
+
+
+def test_photo_files_on_disk_match_their_stored_copies(spark, sf0001):
+    found = catalog.match_image_folder(spark, sf0001).collect()
+    assert len({r.test_filepath for r in found}) >= 5
+    assert {r.db_filepath.split("/")[3] for r in found} == {"reference"}
+    assert min(r.distance for r in found) == 0 and max(r.distance for r in found) <= catalog.THRESHOLD
