@@ -63,7 +63,7 @@ class MTree:
     def __init__(self, ids: np.ndarray, points: np.ndarray, square: int):
         self.ids, self.points, self.square = ids, points, square
         self.rest = np.sqrt(np.maximum(0, square - (points * points).sum(axis=1)).astype(np.float64))
-        self.pages: list[Page] = []
+        self.pages: list[Page | None] = []
         self.random = np.random.default_rng(len(ids))
         self._add(np.arange(len(ids)), None)
 
@@ -73,7 +73,7 @@ class MTree:
 
     def _add(self, rows: np.ndarray, pivot: int | None) -> int:
         number = len(self.pages)
-        self.pages.append(None)  # type: ignore[arg-type]
+        self.pages.append(None)  # filled in when its children are there
         leaf = len(rows) <= PAGE_ROWS
         entries, shown, radii = self.ids[rows], rows, np.zeros(len(rows))
         if not leaf:

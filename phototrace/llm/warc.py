@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phototrace.session import new_run_dir, ship_package
@@ -55,7 +55,10 @@ def write_archives(captures: DataFrame, folder: str, archive_records: int = ARCH
     characters and blanks in a URL are percent-encoded, as header lines cannot hold them.
     """
     line = "\r\n"
-    lines = lambda *parts: F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+
+    def lines(*parts: str | Column) -> Column:
+        return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+
     revisit = F.col("refers_to").isNotNull()
     http = lines("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: ", F.col("payload_bytes").cast("string"), line * 2)
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))
