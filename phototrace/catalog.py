@@ -83,6 +83,13 @@ def _stored_images(spark, d) -> DataFrame:
     return _t(spark, d, "object_bytes").select(F.col("key").alias("image_name"), "content")
 
 
+def _stored_once(spark, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new run folder and read back, so that what follows may read it twice."""
+    path = f"{new_run_dir(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- listing and manifest
 
 
@@ -219,7 +226,7 @@ def route_failures(spark, d, bucket=BUCKET, root=ROOT):
 
 def upsert_seen(spark, d, bucket=BUCKET, root=ROOT):
     """The seen state after recording every image processed in this run."""
-    processed = processed_objects(spark, d, bucket, root)
+    processed = _stored_once(spark, processed_objects(spark, d, bucket, root), "processed")
     return incremental.upsert_seen(_t(spark, d, "seen_state"), processed)
 
 
@@ -333,8 +340,7 @@ def cross_job_duplicates(spark, d, threshold=THRESHOLD):
 
 
 def job_duplicate_report(spark, d, threshold=THRESHOLD):
-    c = _compacted(spark, d)
-    return duplicates.job_duplicate_report(c, duplicates.cross_job_duplicates(c, threshold))
+    return duplicates.job_duplicate_report(_compacted(spark, d), threshold)
 
 
 def duplicate_clusters(spark, d, threshold=THRESHOLD):
@@ -379,7 +385,7 @@ def exact_hash_join(spark, d):
 
 
 def best_match_per_probe(spark, d, threshold=THRESHOLD):
-    return matching.best_match_per_probe(hamming_join(spark, d, threshold))
+    return matching.best_match_per_probe(*_legacy_sides(spark, d), threshold)
 
 
 def match_image_folder(spark, d, threshold=THRESHOLD):
@@ -393,7 +399,7 @@ def match_image_folder(spark, d, threshold=THRESHOLD):
     hashed = images.hash_images(files, images.LEGACY, "ahash").where(F.col("error").isNull())
     probe = hashed.select("filepath", F.substring_index("filepath", "/", -1).alias("filename"), *[images.hash_column(v) for v in images.LEGACY])
     _, stored = _legacy_sides(spark, d)
-    return matching.hamming_join(probe, stored, threshold)
+    return matching.hamming_join(_stored_once(spark, probe, "folder-hashes"), stored, threshold)
 
 
 def match_new_images_to_index(spark, d, bucket=BUCKET, root=ROOT, threshold=THRESHOLD):
@@ -402,7 +408,8 @@ def match_new_images_to_index(spark, d, bucket=BUCKET, root=ROOT, threshold=THRE
     hashed = images.hash_images(images.spread(fetched), images.BASIC).where(F.col("error").isNull())
     probe = hashed.select(F.col("key").alias("image_name"), "job_number", *[images.hash_column(v) for v in images.BASIC])
     stored = _compacted(spark, d).select("image_name", "job_number", *[c for c in _t(spark, d, "hash_index").columns if c.endswith("_hash")])
-    return matching.hamming_join(probe, stored, threshold, ("image_name", "job_number"), ("image_name", "job_number"))
+    ids = ("image_name", "job_number")
+    return matching.hamming_join(_stored_once(spark, probe, "new-hashes"), stored, threshold, ids, ids)
 
 
 # ---------------------------------------------------------------- image variants and hashes
@@ -545,7 +552,8 @@ def merge_links(spark, d):
 
 def upsert_link_state(spark, d, as_of=AS_OF, bucket=BUCKET):
     """Link state after recording the links issued for every due key."""
-    return links.upsert_link_state(_t(spark, d, "link_state"), sign_links(spark, d, as_of, bucket))
+    issued = _stored_once(spark, sign_links(spark, d, as_of, bucket), "issued")
+    return links.upsert_link_state(_t(spark, d, "link_state"), issued)
 
 
 def carry_over_links(spark, d):

@@ -72,13 +72,26 @@ def cross_job_duplicates(compacted: DataFrame, threshold: int = 5, blocks: int |
     return variant_distance_pairs(compacted, threshold, blocks).where(F.col("job_a") != F.col("job_b"))
 
 
-def job_duplicate_report(compacted: DataFrame, cross_pairs: DataFrame) -> DataFrame:
-    """Per job: its image count and how many of them have a duplicate in another job."""
+def job_duplicate_report(compacted: DataFrame, threshold: int = 5, blocks: int | None = None) -> DataFrame:
+    """Per job: its image count and how many of them have a duplicate in another job.
+
+    Counts the images of :func:`cross_job_duplicates` without its pairs. For each hash value
+    the least and greatest job among the holders of near values are enough: an image has a
+    duplicate elsewhere exactly if one of the two is not its own job.
+    """
     images = compacted.groupBy("job_number").agg(F.count(F.lit(1)).alias("images"))
-    sides = cross_pairs.select(F.col("image_a").alias("image_name"), F.col("job_a").alias("job_number")).unionByName(
-        cross_pairs.select(F.col("image_b").alias("image_name"), F.col("job_b").alias("job_number"))
-    )
-    dup = sides.distinct().groupBy("job_number").agg(F.count(F.lit(1)).alias("duplicated"))
+    basic = unpivot_hashes(compacted.where(F.col("image_name").isNotNull()), ["image_name", "job_number"], BASIC_HASH_COLUMNS)
+    originals = basic.where(F.col("hash_key") == "original_hash")
+    pairs = _checkpoint(hamming_value_pairs(originals.select("hash"), basic.select("hash"), threshold, blocks))
+
+    def with_partner(holders: DataFrame, own: str, others: DataFrame, other: str) -> DataFrame:
+        jobs = others.groupBy(F.col("hash").alias(other)).agg(F.min("job_number").alias("least"), F.max("job_number").alias("greatest"))
+        near = pairs.join(jobs, other).groupBy(F.col(own).alias("hash")).agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+        elsewhere = (F.col("least") != F.col("job_number")) | (F.col("greatest") != F.col("job_number"))
+        return holders.join(near, "hash").where(elsewhere).select("image_name", "job_number")
+
+    found = with_partner(originals, "left_hash", basic, "right_hash").unionByName(with_partner(basic, "right_hash", originals, "left_hash"))
+    dup = found.distinct().groupBy("job_number").agg(F.count(F.lit(1)).alias("duplicated"))
     return images.join(dup, "job_number", "left").select(
         "job_number",
         F.col("images").cast("long"),

@@ -25,7 +25,7 @@ import logging
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ from phototrace.operators.incremental import changed_objects, fetch_from_table,
 from phototrace.operators.index import keep_latest
 from phototrace.operators.manifest import image_manifest
 from phototrace.schemas import FETCH_FAILURES, INDEX_META_COLUMNS
+from phototrace.session import default_parallelism
+from phototrace.sources.state import latest_run, record_run
 from phototrace.sources.store import fetch_from_store
 from phototrace.sources.tables import append_table, list_folders, marker_exists, read_csv_log
 
@@ -95,6 +97,11 @@ def hash_todo(todo: DataFrame, stored: DataFrame | None, settings: IndexSettings
     else:
         fetched = fetch_from_table(todo, stored, settings.bucket)
         fetched = spread(fetched, rows, settings.images_per_partition)
+    return hash_fetched(fetched, settings)
+
+
+def hash_fetched(fetched: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Index columns, ETag and error of images whose bytes are at hand."""
     hashed = hash_images(
         fetched,
         variants_for(settings.mode),
@@ -144,6 +151,12 @@ def _manifest_and_todo(spark: SparkSession, inputs: IndexInputs, settings: Index
     return manifest, changed_objects(manifest, seen)
 
 
+def continued(spark: SparkSession, inputs: IndexInputs, home: str) -> IndexInputs:
+    """The inputs with the index and seen state of the latest run recorded in ``home``, if any."""
+    latest = latest_run(spark, home)
+    return replace(inputs, **{name: spark.read.parquet(path) for name, path in latest.items()})
+
+
 def build_index(
     spark: SparkSession,
     inputs: IndexInputs,
@@ -151,8 +164,15 @@ def build_index(
     run_dir: str,
     failure_log: str | None = None,
     full_rebuild: bool = False,
+    home: str | None = None,
 ) -> RunResult:
-    """One incremental run (or a full rebuild that ignores stored state and index)."""
+    """One incremental run (or a full rebuild that ignores stored state and index).
+
+    With ``home``, a folder that all runs share, the run goes on from the index and state
+    that the latest run recorded there, and records its own once both are written.
+    """
+    if home is not None:
+        inputs = continued(spark, inputs, home)
     seen = inputs.seen_state.limit(0) if full_rebuild else inputs.seen_state
     manifest, todo = _manifest_and_todo(spark, inputs, settings, seen, run_dir)
     todo_path = f"{run_dir}/todo"
@@ -186,6 +206,8 @@ def build_index(
     new_seen.write.mode("errorifexists").parquet(seen_path)
     if old is not None:
         counts["duplicates_removed"] = old.count() + counts["written"] - spark.read.parquet(index_path).count()
+    if home is not None:
+        record_run(spark, home, {"hash_index": index_path, "seen_state": seen_path})
     log.info(
         "index run: discovered %d, to do %d, succeeded %d, failed %d",
         counts["discovered"], counts["todo"], counts["succeeded"], counts["failed"],
@@ -200,6 +222,10 @@ def read_failure_log(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- resumable runs
 
 
+# Each slice under way holds a driver thread.
+MAX_PARALLEL_SLICES = 256
+
+
 class StopRequested(RuntimeError):
     """Raised to stop a resumable run after a number of slices (used to test restarts)."""
 
@@ -234,7 +260,7 @@ def build_index_resumable(
     settings: IndexSettings,
     run_dir: str,
     slice_size: int = 500,
-    parallel_slices: int = 4,
+    parallel_slices: int | None = None,
     stop_after: int | None = None,
 ) -> RunResult:
     """An incremental run that commits per slice and resumes where it stopped.
@@ -242,6 +268,10 @@ def build_index_resumable(
     Call it again with the same ``run_dir`` after a stop: committed slices are read
     back, their images count as done, and only the rest is hashed. Each slice commit
     holds index rows, failure rows and state rows together (one dataset, one marker).
+
+    The to-do images are stored by slice first, with their bytes unless these come from a
+    live store. A slice then reads its own folder only, in one task, and as many slices
+    run at once as the cluster has cores (or ``parallel_slices``).
     """
     done = committed_slices(spark, run_dir)
     committed = spark.read.parquet(*done) if done else None
@@ -252,28 +282,28 @@ def build_index_resumable(
     if committed is not None:
         todo = todo.join(committed.select(F.col("image_name").alias("key")), "key", "left_anti")
     todo_path = f"{attempt_dir}/todo"
-    n_raw = todo.cache().count()
-    _slice_todo(todo, n_raw, slice_size).write.mode("errorifexists").parquet(todo_path)
-    todo.unpersist()
-    todo = spark.read.parquet(todo_path)
-    slices = [r["slice"] for r in todo.select("slice").distinct().orderBy("slice").collect()]
-
-    stop = {"left": stop_after}
-
-    def commit(slice_id: str) -> None:
-        part = todo.where(F.col("slice") == slice_id).drop("slice")
-        rows = part.count()
-        out = f"{run_dir}/commits/slice-{attempt}-{slice_id}"
-        hash_todo(part, inputs.object_bytes, settings, rows, inputs.store_uri).write.mode("errorifexists").parquet(out)
+    todo.write.mode("errorifexists").parquet(f"{attempt_dir}/keys")
+    todo = spark.read.parquet(f"{attempt_dir}/keys")
+    sliced = _slice_todo(todo, todo.count(), slice_size)
+    if inputs.store_uri is None:
+        sliced = fetch_from_table(sliced, inputs.object_bytes, settings.bucket)
+    columns_of_slice = sliced.drop("slice").schema
+    sliced.repartition("slice").write.partitionBy("slice").mode("errorifexists").parquet(todo_path)
+    slices = list_folders(spark, todo_path)
+
+    def commit(folder: str) -> None:
+        part = spark.read.schema(columns_of_slice).parquet(folder).coalesce(1)
+        fetched = part if inputs.store_uri is None else fetch_from_store(part, inputs.store_uri)
+        out = f"{run_dir}/commits/slice-{attempt}-{folder.rpartition('=')[2]}"
+        hash_fetched(fetched, settings).write.mode("errorifexists").parquet(out)
 
     if stop_after is not None:
-        for s in slices:
-            if stop["left"] == 0:
-                raise StopRequested(f"stopped after {stop_after} slices")
-            commit(s)
-            stop["left"] -= 1
+        for folder in slices[:stop_after]:
+            commit(folder)
+        if len(slices) > stop_after:
+            raise StopRequested(f"stopped after {stop_after} slices")
     else:
-        with ThreadPoolExecutor(max_workers=max(1, parallel_slices)) as pool:
+        with ThreadPoolExecutor(parallel_slices or min(MAX_PARALLEL_SLICES, default_parallelism(spark))) as pool:
             list(pool.map(commit, slices))
 
     done = committed_slices(spark, run_dir)

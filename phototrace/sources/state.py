@@ -12,12 +12,15 @@ exploded into rows on executors.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from phototrace.schemas import LINK_STATE, SEEN_STATE
-from phototrace.sources.tables import marker_exists, path_exists
+from phototrace.sources.tables import list_folders, marker_exists, path_exists
 
 _LINK_ENTRY = StructType([StructField(n, StringType()) for n in ("url", "generated_at", "expires_at")])
 
@@ -28,6 +31,23 @@ def save_state(state: DataFrame, path: str) -> str:
     return path
 
 
+def record_run(spark: SparkSession, home: str, tables: dict[str, str]) -> None:
+    """Note in ``home`` which tables a finished run left, by name and path.
+
+    The tables become current together: a run that stops before this leaves no record.
+    """
+    record = spark.createDataFrame(list(tables.items()), "name string, path string").coalesce(1)
+    record.write.parquet(f"{home}/runs/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_run(spark: SparkSession, home: str) -> dict[str, str]:
+    """The tables of the latest run recorded in ``home``; none before the first run."""
+    for folder in reversed(list_folders(spark, f"{home}/runs")):
+        if marker_exists(spark, folder):
+            return {r["name"]: r["path"] for r in spark.read.parquet(folder).collect()}
+    return {}
+
+
 def _load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not path_exists(spark, path) or not marker_exists(spark, path):
         return spark.createDataFrame([], schema)

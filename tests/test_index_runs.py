@@ -196,3 +196,17 @@ def test_compact_index_merge_matches_full_merge(spark):
         return sorted(tuple(r) for r in spark.read.parquet(path).collect())
 
     assert rows(full.index_path) == rows(quick.index_path) and len(rows(quick.index_path)) == 6
+
+
+def test_runs_that_share_a_home_go_on_from_the_latest(spark):
+    objects = {f"{ROOT}j1/p{i}.png": (f"e{i}", png(70 + i)) for i in range(4)}
+    home = run_dir(spark)
+    first = indexing.build_index(spark, store(spark, dict(list(objects.items())[:3])), SETTINGS, run_dir(spark), home=home)
+    assert first.counts["todo"] == 3
+    # A record without its marker is one of a run that stopped while writing it.
+    torn = f"{home}/runs/{'9' * 20}-torn"
+    spark.createDataFrame([("hash_index", "nowhere")], "name string, path string").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(torn)
+    second = indexing.build_index(spark, store(spark, objects), SETTINGS, run_dir(spark), home=home)
+    assert second.counts["todo"] == 1
+    assert spark.read.parquet(second.index_path).count() == 4
+    assert not indexing.build_index(spark, store(spark, objects), SETTINGS, run_dir(spark), home=home).wrote
