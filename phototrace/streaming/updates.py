@@ -4,9 +4,10 @@ Listing exports (or index appends) land as Parquet files in a folder; a file str
 reads them and ``foreachBatch`` processes each micro-batch against state kept as
 tables, not in the stream's memory, so state never grows inside an executor:
 
-* every batch writes one commit folder ``batches/batch-<id>`` whose ``_SUCCESS``
+* every batch writes one commit folder ``batches/batch-<id>-<attempt>`` whose ``_SUCCESS``
   marker makes it count; a batch id that is replayed after a restart finds its marker
-  and is skipped, so each image is emitted and hashed once;
+  and is skipped, so each image is emitted and hashed once, and what an attempt left
+  that was stopped while writing is passed over;
 * the stream checkpoint lives in the shared work folder, so a restarted query resumes
   after the last committed batch.
 
@@ -23,18 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phototrace.operators import links as link_ops
-from phototrace.operators.incremental import changed_objects
+from phototrace.operators.incremental import changed_objects, route_failures, upsert_seen
 from phototrace.operators.index import keep_latest
 from phototrace.operators.manifest import image_manifest
 from phototrace.plans.indexing import IndexSettings, hash_todo, output_columns
 from phototrace.schemas import HASH_INDEX, LINK_INDEX, LISTING
 from phototrace.session import new_run_dir
 from phototrace.sources import tables
-from phototrace.sources.tables import list_folders, marker_exists, path_exists
+from phototrace.sources.tables import list_folders, marker_exists
 
 
-def _batch_dir(run_dir: str, batch_id: int) -> str:
-    return f"{run_dir}/batches/batch-{batch_id:08d}"
+def _attempt(batch_id: int) -> str:
+    return f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_batches(spark: SparkSession, run_dir: str) -> list[str]:
@@ -52,10 +53,9 @@ def run_file_stream(spark: SparkSession, source: DataFrame, run_dir: str, handle
     """Drive ``handle(batch_df, batch_id, out_dir)`` over a file stream until caught up."""
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        out = _batch_dir(run_dir, batch_id)
-        if path_exists(spark, out) and marker_exists(spark, out):
+        if any(f"/batch-{batch_id:08d}-" in folder for folder in committed_batches(spark, run_dir)):
             return
-        handle(batch_df, batch_id, out)
+        handle(batch_df, batch_id, f"{run_dir}/batches/{_attempt(batch_id)}")
 
     query = (
         source.writeStream.foreachBatch(each)
@@ -92,7 +92,12 @@ def index_updates(
     run_dir: str,
     settings: IndexSettings,
 ) -> None:
-    """Hash every new or changed image of the streamed listing once per ETag."""
+    """Hash every new or changed image of the streamed listing once per ETag.
+
+    Failures are appended to ``fetch_failures.csv`` in ``run_dir`` before their batch counts, so a
+    replayed batch may log them again but none is lost.
+    """
+
     def handle(batch_df: DataFrame, batch_id: int, out: str) -> None:
         manifest = image_manifest(batch_df, sidecars, settings.bucket, settings.root)
         done = committed_batches(spark, run_dir)
@@ -100,11 +105,15 @@ def index_updates(
         if done:
             emitted = spark.read.parquet(*done).select(F.col("image_name").alias("key"), "etag")
             todo = todo.join(emitted, ["key", "etag"], "left_anti")
-        todo_path = f"{run_dir}/todo/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        todo_path = f"{run_dir}/todo/{_attempt(batch_id)}"
         todo.write.parquet(todo_path)
         todo = spark.read.parquet(todo_path)
         hashed = hash_todo(todo, object_bytes, settings, todo.count())
-        hashed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(out)
+        hashed_path = f"{run_dir}/hashed/{_attempt(batch_id)}"
+        hashed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(hashed_path)
+        hashed = spark.read.parquet(hashed_path)
+        tables.append_table(route_failures(hashed), f"{run_dir}/fetch_failures.csv")
+        hashed.write.parquet(out)
 
     run_file_stream(spark, listing_rows, run_dir, handle)
 
@@ -123,6 +132,15 @@ def final_index(spark: SparkSession, stored: DataFrame, run_dir: str, mode: str
     return keep_latest(both, "image_name", F.struct(F.col("_p"), F.col("_o"))).select(*columns)
 
 
+def final_state(spark: SparkSession, seen: DataFrame, run_dir: str) -> DataFrame:
+    """Seen state after every committed batch: the latest ETag of each image that was hashed."""
+    done = committed_batches(spark, run_dir)
+    if not done:
+        return seen.select("key", "etag")
+    hashed = spark.read.parquet(*done).where("error is null and etag != ''")
+    return upsert_seen(seen, keep_latest(hashed.select(F.col("image_name").alias("key"), "etag", "batch_id"), "key", "batch_id"))
+
+
 def link_updates(
     spark: SparkSession, keys_stream: DataFrame, link_state: DataFrame, as_of: datetime, settings, run_dir: str
 ) -> None:
@@ -180,6 +198,7 @@ def stream_index_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
         run,
         settings,
     )
+    final_state(spark, tables.read_table(spark, tables_dir, "seen_state"), run).write.parquet(f"{run}/seen_state")
     return final_index(spark, tables.read_table(spark, tables_dir, "hash_index"), run)
 
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+import numpy as np
+
 from phototrace import catalog
-from phototrace.schemas import LISTING, SEEN_STATE, SIDECARS
+from phototrace.plans.indexing import IndexSettings, read_failure_log
+from phototrace.schemas import LISTING, OBJECT_BYTES, SEEN_STATE, SIDECARS
 from phototrace.session import work_root
 from phototrace.sources.tables import read_table, stream_table
 from phototrace.streaming import updates
+from tests import plain_codecs
 
 B, ROOT = "bucket-a", "root/"
 T = datetime(2024, 1, 1)
@@ -62,3 +66,21 @@ def test_a_table_of_several_files_streams_whole(spark, sf0001, tmp_path):
     whole = {tuple(r) for r in catalog.changed_objects(spark, str(tmp_path)).select("key", "etag", "job_number").collect()}
     streamed = [tuple(r) for r in updates.stream_changed_objects(spark, str(tmp_path)).collect()]
     assert whole and set(streamed) == whole and len(streamed) == len(whole)
+
+
+def test_index_stream_logs_failures_and_passes_over_torn_batches(spark):
+    base = f"{work_root(spark)}/tests/stream-{uuid.uuid4().hex}"
+    run, good, bad = f"{base}/run", f"{ROOT}j/good.png", f"{ROOT}j/bad.png"
+    write_listing(spark, f"{base}/listing.parquet", "listing-1", [(good, "G"), (bad, "X")])
+    stored = [(B, good, "G", bytearray(plain_codecs.encode_png_gray(np.eye(16, dtype=np.uint8) * 200))), (B, bad, "X", bytearray(b"no image"))]
+    # What an attempt leaves that was stopped before its marker.
+    torn = spark.createDataFrame([(1,)], "x int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    torn.parquet(f"{run}/batches/batch-00000000-torn")
+    seen = spark.createDataFrame([(good, "old"), ("other", "O")], SEEN_STATE)
+    updates.index_updates(
+        spark, stream_table(spark, base, "listing", LISTING), spark.createDataFrame([], SIDECARS),
+        spark.createDataFrame(stored, OBJECT_BYTES), seen, run, IndexSettings(bucket=B, root=ROOT),
+    )
+    assert {tuple(r) for r in updates.final_state(spark, seen, run).collect()} == {(good, "G"), ("other", "O")}
+    failures = read_failure_log(spark, f"{run}/fetch_failures.csv").collect()
+    assert [r.image_name for r in failures] == [bad] and failures[0].error
