@@ -5,117 +5,106 @@ at slot floor(n / w) and must be placed before slot ceil((n + 1) / w). Every slo
 released block with the earliest deadline. As the weights add up to 1, all deadlines hold,
 and at any slot each source is less than one block away from its share.
 
-Weights are whole numbers of slots in a period. The schedule of one period is made once and
-repeats, so the place of any block is arithmetic on its number.
+The schedule depends on the sources' weights and sizes only. It is made in one pass, a slot
+per block, and stored piece by piece; the documents themselves are numbered and placed in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+import itertools
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BROADCAST_SOURCES = 10_000
-
-
-def _earliest_deadline_first(sources: Column, period: Column) -> Column:
-    """The source number that each slot of a period goes to.
+from phototrace.session import new_run_dir
 
-    ``sources``: array of struct<id, quota>; the quotas add up to ``period``.
-    """
-    start = F.struct(
-        F.transform(sources, lambda s: F.struct(s["id"].alias("id"), s["quota"].alias("quota"), F.lit(0).cast("long").alias("placed"))).alias("sources"),
-        F.array().cast("array<int>").alias("slots"),
-    )
-
-    def place(state: Column, slot: Column) -> Column:
-        released = F.filter(state["sources"], lambda s: (s["placed"] < s["quota"]) & (s["placed"] * period <= slot * s["quota"]))
-        due = F.transform(released, lambda s: F.struct(F.ceil((s["placed"] + 1) * period / s["quota"]).alias("deadline"), s["id"].alias("id")))
-        chosen = F.array_min(due)["id"]
-        return F.struct(
-            F.transform(
-                state["sources"],
-                lambda s: F.struct(s["id"].alias("id"), s["quota"].alias("quota"), (s["placed"] + F.when(s["id"] == chosen, 1).otherwise(0)).alias("placed")),
-            ).alias("sources"),
-            F.concat(state["slots"], F.array(chosen)).alias("slots"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), start, place, lambda state: state["slots"])
+BROADCAST_SOURCES = 10_000
+PART_DOCS = 1000
+STORED_SLOTS = 1_000_000
 
 
-def source_schedule(docs: DataFrame, weights: Mapping[str, float] | None, smoothing: float, block_docs: int, resolution: int) -> DataFrame:
-    """One row per source with a positive weight: ``source, blocks, quota, period, slots, total``.
+def earliest_deadline_first(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """The source and its block number for each slot, until every source has placed all its blocks.
 
-    ``slots`` are the source's places within a period. ``total`` is the number of slots until
-    every source has placed each of its blocks at least once.
+    A source that runs out goes on counting. Whole numbers keep releases and deadlines exact.
     """
-    counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    if weights is None:
-        weight = F.pow(F.col("n").cast("double"), F.lit(smoothing))
-    else:
-        given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.create_map().cast("map<string,double>")
-        weight = F.coalesce(F.try_element_at(given, F.coalesce("source", F.lit(""))).cast("double"), F.lit(0.0))
-    wanted = counts.withColumn("weight", weight).where("weight > 0")
-    # One row holds all sources; there are as many as the corpus has feeds, not documents.
-    together = wanted.agg(F.sum("weight").alias("sum"), F.sort_array(F.collect_list(F.struct("source", "n", "weight"))).alias("of"))
-    numbered = together.select(
-        F.transform(
-            "of",
-            lambda s, i: F.struct(
-                i.alias("id"),
-                s["source"].alias("source"),
-                F.ceil(s["n"] / block_docs).alias("blocks"),
-                F.greatest(F.lit(1).cast("long"), F.round(s["weight"] / F.col("sum") * resolution).cast("long")).alias("quota"),
-            ),
-        ).alias("of")
-    ).withColumn("period", F.aggregate("of", F.lit(0).cast("long"), lambda a, s: a + s["quota"]))
-    # Written down, since the optimizer would otherwise repeat these sums inside the schedule.
-    numbered = numbered.where("period > 0").checkpoint()
-    places = numbered.select(F.posexplode(_earliest_deadline_first(F.col("of"), F.col("period"))).alias("slot", "id"))
-    own = places.groupBy("id").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    placed = numbered.select("period", F.explode("of").alias("s")).select("s.*", "period").join(own, "id")
-    last = slot_of(F.col("blocks") - 1, F.col("quota"), F.col("period"), F.col("slots"))
-    return placed.withColumn("total", F.max(last).over(Window.partitionBy("period")) + 1).drop("id")
-
-
-def slot_of(number: Column, quota: Column, period: Column, slots: Column) -> Column:
-    """The slot of a source's block number ``number``, counted on through all periods."""
-    return F.floor(number / quota) * period + F.get(slots, F.pmod(number, quota).cast("int"))
-
-
-def mix_sources(
-    docs: DataFrame,
-    weights: Mapping[str, float] | None = None,
-    smoothing: float = 0.9,
-    block_docs: int = 16,
-    resolution: int = 1000,
-) -> DataFrame:
+    largest = max(weights, default=1)
+    shares = [max(1, int(w / largest * (1 << 60))) for w in weights]
+    whole = sum(shares)
+    waiting = [(0, -(-whole // share), i) for i, share in enumerate(shares)]
+    released: list[tuple[int, int]] = []
+    placed = [0] * len(shares)
+    unfinished = len(shares)
+    slot = 0
+    while unfinished:
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(released, heapq.heappop(waiting)[1:])
+        i = heapq.heappop(released)[1]
+        yield i, placed[i]
+        placed[i] += 1
+        unfinished -= placed[i] == blocks[i]
+        heapq.heappush(waiting, (placed[i] * whole // shares[i], -(-(placed[i] + 1) * whole // shares[i]), i))
+        slot += 1
+
+
+def _store_schedule(spark: SparkSession, weights: list[float], blocks: list[int]) -> DataFrame:
+    """One row per slot: ``id, block, slot``; a source that runs out begins anew with block 0."""
+    folder = new_run_dir(spark, "mixture")
+    slots = earliest_deadline_first(weights, blocks)
+    at = 0
+    while piece := list(itertools.islice(slots, STORED_SLOTS)):
+        columns = [pa.array([i for i, _ in piece], pa.int32()), pa.array([n % blocks[i] for i, n in piece], pa.int64()), pa.array(range(at, at + len(piece)), pa.int64())]
+        spark.createDataFrame(pa.table(columns, names=["id", "block", "slot"])).write.mode("append").parquet(folder)
+        at += len(piece)
+    return spark.read.schema("id int, block long, slot long").parquet(folder)
+
+
+def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.9, block_docs: int = 16) -> DataFrame:
     """The documents in the order of the mixture, with the column ``slot`` added.
 
     ``weights`` gives the share of each source; sources without one get no slot. If it is
     None, shares follow document counts to the power ``smoothing``, which lifts small
-    sources. Shares are rounded to 1 / ``resolution``, but no source falls to zero.
+    sources.
 
     A source that runs out begins anew, until every source has been used in full: each
     document of a weighted source appears at least once, and more often where its source
-    is smaller than its share. A document's block follows from a hash of its id and text, so
-    a block holds ``block_docs`` documents on average and needs no numbering of the source.
+    is smaller than its share. Documents are dealt by a hash of id and text into blocks of
+    ``block_docs``; only the last block of a source may hold fewer.
 
     A null source is a source of its own, which weights name "". Repeated rows are all kept;
     null or empty texts are documents like others; an empty table gives no rows. Further
     columns pass unchanged, but one named ``slot`` is replaced.
     """
+    spark = docs.sparkSession
     docs = docs.drop("slot")
-    schedule = source_schedule(docs, weights, smoothing, block_docs, resolution).withColumnRenamed("source", "mixed_source").checkpoint()
-    if schedule.count() <= BROADCAST_SOURCES:
-        schedule = F.broadcast(schedule)
+    # One row per source; there are as many as the corpus has feeds, not documents.
+    sizes = [(r.source, r.n) for r in docs.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()]
+    sizes.sort(key=lambda s: (s[0] is not None, s[0]))
+    wanted = [(source, n, float(n) ** smoothing if weights is None else float(weights.get(source or "", 0))) for source, n in sizes]
+    wanted = [s for s in wanted if s[2] > 0]
+    schedule = _store_schedule(spark, [w for *_, w in wanted], [-(-n // block_docs) for _, n, _ in wanted]) if wanted else spark.createDataFrame([], "id int, block long, slot long")
+    sources = spark.createDataFrame([(i, source, -(-n // PART_DOCS)) for i, (source, n, _) in enumerate(wanted)], "id int, mixed_source string, parts long")
+    if len(wanted) <= BROADCAST_SOURCES:
+        sources = F.broadcast(sources)
+
+    # A document's number in its source: those in earlier parts, and those before it in its own part.
     drawn = F.xxhash64("doc_id", "text")
-    block = F.floor(F.pmod(drawn, F.lit(1 << 32)) / float(1 << 32) * F.col("blocks"))
-    uses = F.sequence(F.lit(0).cast("long"), F.floor((F.col("total") / F.col("period") + 1) * F.col("quota") / F.col("blocks")))
-    slots = F.filter(F.transform(uses, lambda use: slot_of(block + use * F.col("blocks"), F.col("quota"), F.col("period"), F.col("slots"))), lambda slot: slot < F.col("total"))
-    mixed = docs.join(schedule, F.col("source").eqNullSafe(F.col("mixed_source"))).select(*[docs[c] for c in docs.columns], F.explode(slots).alias("slot"))
-    return mixed.orderBy("slot", drawn)
+    dealt = docs.join(sources, F.col("source").eqNullSafe(F.col("mixed_source"))).select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "id", F.pmod(drawn, "parts").alias("part"), drawn.alias("drawn")
+    )
+    earlier = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("id", "part").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    held = F.sequence(F.floor(F.col("before") / block_docs), F.floor((F.col("before") + F.col("n") - 1) / block_docs))
+    slots = schedule.groupBy("id", "block").agg(F.collect_list("slot").alias("slots"))
+    places = parts.select("id", "part", "before", F.explode(held).alias("block")).join(slots, ["id", "block"])
+    places = places.groupBy("id", "part", "before").agg(F.sort_array(F.collect_list(F.struct("block", "slots"))).alias("places"))
+    numbered = dealt.withColumn("number", F.row_number().over(Window.partitionBy("id", "part").orderBy("drawn")) - 1)
+    own = F.floor((F.col("before") + F.col("number")) / block_docs) - F.floor(F.col("before") / block_docs)
+    mixed = numbered.join(places, ["id", "part"]).select("doc", "drawn", F.explode(F.get("places", own.cast("int"))["slots"]).alias("slot"))
+    return mixed.orderBy("slot", "drawn").select("doc.*", "slot")
 
 
 def document_mixture(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from phototrace.llm.chat import rotate_perspectives
-from phototrace.llm.mixing import mix_sources
+from phototrace.llm.mixing import earliest_deadline_first, mix_sources
 from phototrace.llm.quality import classify
 from phototrace.llm.warc import archive_captures, merged, url_key
 from tests.llm.conftest import SCHEMA, made_up_text
@@ -48,6 +48,28 @@ def test_every_prefix_of_a_mixture_keeps_to_the_weights(spark):
     assert [r.slot for r in rows] == sorted(r.slot for r in rows)
 
 
+def test_blocks_are_full_and_numbered_once(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "'t' as text", "'en' as lang", "if(id % 10 < 7, 'large', 'small') as source", "0L as n_chars")
+    rows = mix_sources(docs, {"large": 0.7003, "small": 0.2997}, block_docs=8).collect()
+    held = Counter(r.slot for r in rows)
+    assert set(held) == set(range(max(held) + 1))
+    # 3500 and 1500 documents: the last block of each source has four.
+    assert set(held.values()) == {4, 8}
+    assert {r.doc_id for r in rows} == set(range(5000))
+
+
+def test_long_schedules_do_not_drift():
+    for weights in ([0.49996, 0.49994, 0.0001], [0.5, *[0.5 / 1500] * 1500], [0.61803, 0.2, 0.1, 0.08197]):
+        placed = [0] * len(weights)
+        for slot, (source, number) in enumerate(earliest_deadline_first(weights, [int(20_000 * w) for w in weights]), 1):
+            assert number == placed[source]
+            placed[source] += 1
+            assert abs(placed[source] - weights[source] * slot) < 1 + 1e-9
+            if slot % 500 == 0:
+                assert all(abs(n - w * slot) < 1 + 1e-9 for n, w in zip(placed, weights))
+        assert slot > 19_000
+
+
 def test_mixtures_of_odd_documents(odd_docs, no_docs):
     whole = Counter((r.doc_id, r.text) for r in odd_docs.collect())
     mixed = Counter((r.doc_id, r.text) for r in mix_sources(odd_docs.withColumnRenamed("lang", "slot")).collect())
