@@ -47,10 +47,16 @@ def order_by_mixture(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its text again."""
+    """The token ids of each document, and whether they decode to its text again.
+
+    Readers of Parquet may return its files in any order. ``position`` is the place that a
+    document has in the stored files, so sorting by it gives the order of the mixture.
+    """
     tokenizer = tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = encode_and_decode(docs.select("doc_id", "source", "text"), tokenizer)
-    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    number = [F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("int") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    position = F.struct(number[0].alias("part"), number[1].alias("file"), F.col("_metadata.row_index").alias("row"))
+    encoded = encode_and_decode(docs.select("doc_id", "source", "text", position.alias("position")), tokenizer)
+    return encoded.select("position", "doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [

@@ -129,3 +129,12 @@ def test_pipeline_keeps_the_columns_of_documents(spark, odd_docs, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
     ids = {r.doc_id for r in kept}
     assert all(r.lossless for r in kept) and 0 in ids and not ids & {1, 2, 7}
+
+
+def test_token_ids_keep_the_order_of_the_mixture(spark, tmp_path):
+    # Later files are larger, and readers take large files first.
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('ab ', int(id)) as text", "'en' as lang", "'s' as source", "0L as n_chars")
+    docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.encode_texts(spark, spark.read.parquet(str(tmp_path / "docs")), str(tmp_path))
+    assert [r.doc_id for r in found.select("doc_id", "position").collect()] != list(range(3000))
+    assert [r.doc_id for r in found.orderBy("position").select("doc_id").collect()] == list(range(3000))
