@@ -91,6 +91,7 @@ class BytePairCodec:
         self.token_bytes = {i: bytes(to_byte[c] for c in token) for token, i in vocab.items()}
         self.token_bytes |= {i: text.encode() for text, i in self.special.items()}
         self.cache: dict[str, bytes] = {}
+        self.separate: set[str] = set()  # chunks that begin with one blank and a visible character
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as 32-bit integers end to end; no word may be empty.
@@ -164,7 +165,8 @@ class BytePairCodec:
         if CUT in text:
             return [text]
         chunks = text.replace(" ", CUT + " ").split(CUT)
-        if any(c[1:2].isspace() or len(c) < 2 for c in set(chunks[1:]).difference(self.cache)):
+        new = set(chunks[1:]).difference(self.separate)
+        if any(c[1:2].isspace() or len(c) < 2 for c in new):
             joined = chunks[:1]
             for chunk in chunks[1:]:
                 if len(chunk) < 2 or chunk[1].isspace():
@@ -172,6 +174,7 @@ class BytePairCodec:
                 else:
                     joined.append(chunk)
             return joined
+        self.separate |= new
         return chunks
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -193,6 +196,7 @@ class BytePairCodec:
         encoded = [np.frombuffer(b"".join(map(self.cache.__getitem__, chunks)), np.int32) for chunks in cut]
         if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
+            self.separate.clear()
         return encoded
 
     def decode(self, ids: np.ndarray) -> str:

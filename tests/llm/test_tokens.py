@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from phototrace.llm.bpe import codec_of, encode_and_decode, encoding_digests, tokenizer_text
+from phototrace.llm.bpe import BytePairCodec, codec_of, encode_and_decode, encoding_digests, tokenizer_text
 from phototrace.llm.token_counts import count_tokens, counter_of, token_report
 
 PIECES = st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "the", "ing", "aaaa", "É", "é", "Σς", "İ", "½", "中", "😀", "'ll", "'S", "12", "!", "<|endoftext|>", "", "_"]), max_size=14).map("".join)
@@ -33,6 +33,13 @@ def test_ids_text_and_counts_equal_the_library(text):
     assert counter_of(definition).count([text]) == [len(library.encode(text, add_special_tokens=False).ids)]
 
 
+def test_runs_of_blanks_do_not_depend_on_earlier_texts(tokenizers_dir):
+    definition, library = load(tokenizers_dir, "byte_bpe_50k.json")
+    codec = BytePairCodec(definition)
+    for text in (" \xa0 word", "x y", "x \xa0 \xa0 y"):
+        assert codec.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_any_ids_decode_as_the_library_does(tokenizers_dir):
     definition, library = load(tokenizers_dir, "byte_bpe_50k.json")
     ids = np.random.default_rng(0).integers(0, 50257, 500)
