@@ -124,15 +124,18 @@ def common_items(sets: list[np.ndarray]) -> np.ndarray:
     return common.astype(np.float64)
 
 
-def links_below(rows: list[tuple], threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Exact links among the texts below one node: ids, number of linked documents, least id reached."""
+def links_below(rows: list[tuple], threshold: float, across: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exact links among the texts below one node: ids, number of linked documents, least id reached.
+
+    With ``across`` only texts of different blocks are compared.
+    """
     if len({row[2] for row in rows}) < len(rows):  # a repeated row is no second text
         rows = list({(row[2], row[5]): row for row in rows}.values())
     block, tree, doc_id, copies, nodes, items = zip(*rows)
     ids, block = np.array(doc_id), np.array(block)
     nodes = np.frombuffer(b"".join(nodes), np.int64).reshape(len(rows), -1)
     pairs = ids[:, None] != ids
-    if block.min() != block.max():
+    if across:
         pairs &= block[:, None] != block
     for earlier in range(tree[0]):
         pairs &= nodes[:, None, earlier] != nodes[None, :, earlier]
@@ -162,12 +165,12 @@ def _compare(places: DataFrame, threshold: float) -> DataFrame:
             for node, left, right, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if (node, left, right) != at:
                     if len(held) > 1:
-                        out.append(links_below(held, threshold))
+                        out.append(links_below(held, threshold, at[1] != at[2]))
                     held, at = [], (node, left, right)
                 held.append(row)
             yield from flush(out)
         if len(held) > 1:
-            out.append(links_below(held, threshold))
+            out.append(links_below(held, threshold, at[1] != at[2]))
         yield from flush(out)
 
     def flush(out: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:

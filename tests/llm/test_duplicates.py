@@ -68,6 +68,14 @@ def test_crowded_nodes_are_compared_in_blocks(copies, monkeypatch):
     check_links(copies)
 
 
+def test_few_long_texts_leave_blocks_empty(spark, monkeypatch):
+    monkeypatch.setattr("phototrace.llm.ngram_join.BLOCK_SEQUENCES", 150)
+    base = made_up_text(7, 300)
+    for ids in ((0, 1), (2, 3, 4)):
+        texts = [" ".join([*base[:290], *made_up_text(50 + i, 4)]) for i in ids]
+        check_links(spark.createDataFrame([(i, t, "en", "s", 0) for i, t in zip(ids, texts)], SCHEMA))
+
+
 def test_prefix_is_as_long_as_recall_allows():
     assert prefix_length(0.8, 0.9995) == 4
     assert prefix_length(0.95, 0.9995) > 4
