@@ -174,8 +174,11 @@ def _bounded(index: DataFrame, questions: Questions, weights: np.ndarray, collec
     return index.select("doc_ids", "sizes", "places", "slices").mapInArrow(run, "item_id long, doc_id long, bound double").where("doc_id is not null")
 
 
-def _scored(docs: DataFrame, wanted: DataFrame, questions: Questions, weights: np.ndarray, collection: Collection) -> DataFrame:
-    """The exact scores above 0 of the wanted pairs of question and document."""
+def _scored(docs: DataFrame, wanted: DataFrame, path: str, questions: Questions, weights: np.ndarray, collection: Collection) -> DataFrame:
+    """The exact scores above 0 of the wanted pairs of question and document.
+
+    The pairs are stored in ``path`` first: Spark then knows their size, and sends them to the texts if they are few.
+    """
     row_of = {item: row for row, item in enumerate(questions.ids.tolist())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +191,8 @@ def _scored(docs: DataFrame, wanted: DataFrame, questions: Questions, weights: n
                 out += [(item, doc_id, int(questions.asked[row_of[item], here].astype(np.int64) @ gain)) for item in items]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["item_id", "doc_id", "score"])
 
-    pairs = wanted.groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
+    wanted.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")).write.parquet(path)
+    pairs = docs.sparkSession.read.schema("doc_id long, items array<long>").parquet(path)
     found = docs.select(F.col("doc_id").cast("long"), "text").join(pairs, "doc_id").mapInArrow(run, "item_id long, doc_id long, score long")
     return found.where("score > 0").groupBy("item_id", "doc_id").agg(F.max("score").alias("score"))
 
@@ -233,12 +237,12 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
         known = (questions, weights, collection)
         # A first look at the highest bounds gives for each item a score that the k-th best reaches.
         highest = _first(_bounded(index, *known, np.ones(len(questions.ids)), k), k, "bound")
-        reached = _first(_scored(docs, highest, *known), k, "score").where(F.col("rank") == k).toArrow()
+        reached = _first(_scored(docs, highest, f"{folder}/highest-{group}", *known), k, "score").where(F.col("rank") == k).toArrow()
         least = np.ones(len(questions.ids))
         row_of = {item: row for row, item in enumerate(questions.ids.tolist())}
         for item, score in zip(reached.column("item_id").to_pylist(), reached.column("score").to_pylist()):
             least[row_of[item]] = score
-        best = _first(_scored(docs, _bounded(index, *known, least, None), *known), k, "score")
+        best = _first(_scored(docs, _bounded(index, *known, least, None), f"{folder}/possible-{group}", *known), k, "score")
         written.append(f"{folder}/found-{group}")
         best.select("item_id", "rank", "doc_id", "score").write.parquet(written[-1])
     return spark.read.schema(empty.schema).parquet(*written)
