@@ -13,7 +13,7 @@ from phototrace.operators.key_filter import possible_rows
 def test_wanted_rows_pass(spark, monkeypatch, most):
     monkeypatch.setattr(key_filter, "MOST_BITS", most)
     rows = spark.range(20_000).select(F.concat(F.lit("photo "), "id").alias("key"), F.col("id").alias("size.px"), F.lit(b"x").alias("content"))
-    rows = rows.unionByName(spark.createDataFrame([(None, 1, b"y")], rows.schema))
+    rows = rows.unionByName(spark.createDataFrame([(None, 1, b"y")], "key string, `size.px` long, content binary"))
     wanted = rows.where("`size.px` % 7 = 0").select("key", F.lit(1).alias("content"))
     found = possible_rows(rows, "key", wanted)
     assert found.columns == rows.columns
