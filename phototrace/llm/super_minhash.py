@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from phototrace.llm.arrow_text import array_of_lists, mixed, pieces, span_hashes
 from phototrace.llm.ngram_join import word_sets
 from phototrace.operators.duplicates import connected_components
+from phototrace.operators.key_filter import possible_rows
 from phototrace.session import new_run_dir, ship_package
 
 WORDS = 4
@@ -124,8 +125,11 @@ def joined_texts(ids: np.ndarray, joined: np.ndarray, sets: list[np.ndarray], pe
     return links
 
 
-def _verified(docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare the texts that ``doc_id, first, chunk, other, joined`` puts together: links ``src, dst``."""
+def _verified(docs: DataFrame, places: DataFrame, path: str, words: int, percent: int) -> DataFrame:
+    """Compare the texts that ``doc_id, first, chunk, other, joined`` puts together: links ``src, dst``.
+
+    The places of each text are kept in ``path``, a new folder.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", 1 << 19):
@@ -163,8 +167,11 @@ def _verified(docs: DataFrame, places: DataFrame, words: int, percent: int) -> D
         finish()
         yield from found()
 
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "chunk", "other", "joined")).alias("places"))
-    sets = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").mapInArrow(place, PLACED)
+    placed = places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "chunk", "other", "joined")).alias("places"))
+    placed.write.parquet(path)
+    wanted = docs.sparkSession.read.schema(placed.schema).parquet(path)
+    texts = possible_rows(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", wanted)
+    sets = texts.join(wanted, "doc_id").mapInArrow(place, PLACED)
     keys = ["first", "chunk", "other"]
     return sets.repartition(*keys).sortWithinPartitions(*keys, "doc_id").mapInArrow(compare, "src long, dst long")
 
@@ -204,7 +211,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, words: int = W
     nowhere = F.lit(-1).cast("long").alias("other")
     own = members.where("text_id != first").select(F.col("text_id").alias("doc_id"), "first", "chunk", nowhere)
     heads = members.where("text_id = first").select(F.col("text_id").alias("doc_id"), "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), nowhere)
-    links = stored(_verified(docs, own.unionByName(heads).withColumn("joined", F.col("doc_id")), words, percent), "links")
+    links = stored(_verified(docs, own.unionByName(heads).withColumn("joined", F.col("doc_id")), f"{folder}/places", words, percent), "links")
     components = connected_components(links)
 
     crowded = members.where("chunks > 1")
@@ -219,7 +226,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, words: int = W
         every = [F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(to) for n, to in (("packs", "other"), ("chunks", "chunk"))]
         all_texts = known.join(packs, "first").select(F.col("text_id").alias("doc_id"), "first", "chunk", every[0], "joined")
         strays = apart.join(packs, "first").select(F.col("text_id").alias("doc_id"), "first", every[1], F.pmod(F.xxhash64("text_id"), F.col("packs")).alias("other"), "joined")
-        more = stored(_verified(docs, all_texts.unionByName(strays).distinct(), words, percent), "more-links")
+        more = stored(_verified(docs, all_texts.unionByName(strays).distinct(), f"{folder}/more-places", words, percent), "more-links")
         components = connected_components(links.unionByName(more))
 
     named = texts.join(components.withColumnRenamed("node", "text_id"), "text_id", "left").select(*of_set, F.coalesce("component", "text_id").alias("component_id"))
