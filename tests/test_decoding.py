@@ -41,11 +41,12 @@ def test_damaged_images_become_failures(spark, blocks):
     rows = [("empty", b""), ("gone", None), ("page", b"<error/>")]
     for kind in ("png", "jpg", "bmp", "gif"):
         whole = encoded(spark, blocks, kind)
-        rows += [(f"{kind} {size}", whole[:size]) for size in (12, 25, 60)] + [(f"{kind} whole", whole)]
+        cuts = [12, 25, 60, *(len(whole) * share // 100 for share in (30, 50, 75, 90, 97))]
+        rows += [(f"{kind} {size}", whole[:size]) for size in cuts] + [(f"{kind} whole", whole)]
     found = {r.image_name: r for r in hash_images(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(found) == len(rows)
-    for name, r in found.items():
-        assert (r.error is None) == name.endswith("whole") and (r.original_hash is None) == (r.error is not None), name
+    assert {name for name, r in found.items() if r.error is None} == {f"{kind} whole" for kind in ("png", "jpg", "bmp", "gif")}
+    assert all((r.original_hash is None) == (r.error is not None) for r in found.values())
 
 
 def test_photo_files_on_disk_match_their_stored_copies(spark, sf0001):
