@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from phototrace.functions.hashes import parse_hash
 from phototrace.operators import duplicates, images, incremental, index, links, manifest, matching
+from phototrace.operators.key_filter import possible_rows
 from phototrace.plans import indexing, runs
 from phototrace.plans import links as link_plans
 from phototrace.schemas import HASH_INDEX_TEXT
@@ -75,12 +76,14 @@ def _inputs(spark, d) -> indexing.IndexInputs:
         object_bytes=_t(spark, d, "object_bytes"),
         seen_state=_t(spark, d, "seen_state"),
         hash_index=_t(spark, d, "hash_index"),
+        fetch_failures=_t(spark, d, "fetch_failures"),
     )
 
 
 def _stored_images(spark, d) -> DataFrame:
-    """Stored image bytes as ``image_name, content``, worked on where they are read."""
-    return _t(spark, d, "object_bytes").select(F.col("key").alias("image_name"), "content")
+    """Stored image bytes as ``image_name, content``, worked on where they are read unless the table is small."""
+    stored = _t(spark, d, "object_bytes").select(F.col("key").alias("image_name"), "content")
+    return images.widely_read(stored, stored, "image_name")
 
 
 def _stored_once(spark, df: DataFrame, label: str) -> DataFrame:
@@ -186,21 +189,26 @@ def changed_objects(spark, d, bucket=BUCKET, root=ROOT):
     return incremental.changed_objects(_manifest(spark, d, bucket, root), _t(spark, d, "seen_state")).select("key", "etag", "job_number")
 
 
-def _fetched(spark, d, bucket=BUCKET, root=ROOT):
+def _todo(spark, d, bucket=BUCKET, root=ROOT):
     todo = incremental.changed_objects(_manifest(spark, d, bucket, root), _t(spark, d, "seen_state"))
-    return incremental.fetch_from_table(todo, _t(spark, d, "object_bytes"), bucket)
+    return _stored_once(spark, todo, "todo")
 
 
 def fetch_content(spark, d, bucket=BUCKET, root=ROOT):
     """Stored bytes of every image that needs hashing; missing bytes are marked."""
-    return _fetched(spark, d, bucket, root).select(
+    return incremental.fetch_from_table(_todo(spark, d, bucket, root), _t(spark, d, "object_bytes"), bucket).select(
         F.col("key").alias("image_name"), "job_number", "content", F.col("fetch_error").alias("error")
     )
 
 
 def _decoded(spark, d, bucket=BUCKET, root=ROOT):
-    fetched = _fetched(spark, d, bucket, root).drop("fetch_error")
-    return images.decode_errors(images.spread(fetched))
+    """The to-do images with ``error``: null where the stored bytes decode. Bytes are decoded where they are read."""
+    todo = _todo(spark, d, bucket, root)
+    objects = incremental.stored_objects(_t(spark, d, "object_bytes"), bucket)
+    read = images.widely_read(possible_rows(objects, "key", todo), objects, "key")
+    checked = images.decode_errors(read).dropDuplicates(["key"]).withColumn("found", F.lit(True))
+    missing = F.when(F.col("found").isNull(), "object not found: no stored bytes for key")
+    return todo.join(checked, "key", "left").withColumn("error", F.coalesce(missing, F.col("error"))).drop("found")
 
 
 def processed_objects(spark, d, bucket=BUCKET, root=ROOT):
@@ -289,6 +297,15 @@ def append_table(spark, d):
     return tables.read_csv_log(spark, log_path, existing.schema)
 
 
+def to_index_rows(spark, d):
+    """Wide index rows from one map of hashes per image, as a hashing job reports them."""
+    latest = _compacted(spark, d)
+    names = [c.removesuffix("_hash") for c in index.hash_columns(latest)]
+    entries = F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"{n}_hash").alias("text")) for n in names])
+    hashes = F.map_from_entries(F.filter(entries, lambda e: e["text"].isNotNull()))
+    return index.flatten_hashes(latest.select("image_name", "job_number", "job_id", "job_url", hashes.alias("hashes")), names)
+
+
 def unpivot_hashes(spark, d):
     """One row per stored index row and valid hash column."""
     return index.unpivot_hashes(_t(spark, d, "hash_index"), ["image_name", "line_no"])
@@ -404,9 +421,9 @@ def match_image_folder(spark, d, threshold=THRESHOLD):
 
 def match_new_images_to_index(spark, d, bucket=BUCKET, root=ROOT, threshold=THRESHOLD):
     """Hash this run's new or changed images and match them against the stored index."""
-    fetched = _fetched(spark, d, bucket, root).drop("fetch_error")
-    hashed = images.hash_images(images.spread(fetched), images.BASIC).where(F.col("error").isNull())
-    probe = hashed.select(F.col("key").alias("image_name"), "job_number", *[images.hash_column(v) for v in images.BASIC])
+    settings = indexing.IndexSettings(bucket=bucket, root=root)
+    hashed = indexing.hash_todo(_todo(spark, d, bucket, root), _t(spark, d, "object_bytes"), settings, f"{new_run_dir(spark, 'new-images')}/slices")
+    probe = hashed.where("error is null").select("image_name", "job_number", *[images.hash_column(v) for v in images.BASIC])
     stored = _compacted(spark, d).select("image_name", "job_number", *[c for c in _t(spark, d, "hash_index").columns if c.endswith("_hash")])
     ids = ("image_name", "job_number")
     return matching.hamming_join(_stored_once(spark, probe, "new-hashes"), stored, threshold, ids, ids)
@@ -488,11 +505,9 @@ def ahash_images(spark, d):
 
 def _build(spark, d, mode, full_rebuild=False, bucket=BUCKET, root=ROOT):
     run = new_run_dir(spark, f"build-{mode}")
-    log_path = f"{run}/fetch_failures.csv"
-    tables.append_table(_t(spark, d, "fetch_failures"), log_path)
     settings = indexing.IndexSettings(bucket=bucket, root=root, mode=mode)
     inputs = _inputs(spark, d)
-    result = indexing.build_index(spark, inputs, settings, run, log_path, full_rebuild=full_rebuild)
+    result = indexing.build_index(spark, inputs, settings, run, f"{run}/fetch_failures.csv", full_rebuild=full_rebuild)
     return result, runs.current_index(spark, inputs, settings, result)
 
 
@@ -512,11 +527,11 @@ def rebuild_hash_index(spark, d, bucket=BUCKET, root=ROOT):
 
 
 def resume_hash_index(spark, d, bucket=BUCKET, root=ROOT, slice_size=500):
-    """Incremental run committed in slices of at most ``slice_size`` images."""
+    """Incremental run that stores its hashes in slices of at most ``slice_size`` images, to go on from after a stop."""
     run = new_run_dir(spark, "resume")
-    settings = indexing.IndexSettings(bucket=bucket, root=root, mode="basic")
+    settings = indexing.IndexSettings(bucket=bucket, root=root, mode="basic", slice_size=slice_size)
     inputs = _inputs(spark, d)
-    result = indexing.build_index_resumable(spark, inputs, settings, run, slice_size=slice_size)
+    result = indexing.build_index(spark, inputs, settings, run, f"{run}/fetch_failures.csv")
     return runs.current_index(spark, inputs, settings, result)
 
 
@@ -573,11 +588,9 @@ def refresh_links(spark, d, as_of=AS_OF, bucket=BUCKET):
 
 def _main_run(spark, d, as_of=AS_OF, bucket=BUCKET, root=ROOT):
     run = new_run_dir(spark, "main")
-    log_path = f"{run}/fetch_failures.csv"
-    tables.append_table(_t(spark, d, "fetch_failures"), log_path)
     return runs.run_index_and_links(
         spark, _inputs(spark, d), indexing.IndexSettings(bucket=bucket, root=root), _t(spark, d, "link_state"),
-        _t(spark, d, "link_index"), as_of, link_settings(bucket), run, log_path,
+        _t(spark, d, "link_index"), as_of, link_settings(bucket), run, f"{run}/fetch_failures.csv",
     )
 
 

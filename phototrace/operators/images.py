@@ -5,8 +5,8 @@ columnar batches (bounded by ``spark.sql.execution.arrow.maxRecordsPerBatch``) a
 return the same way. Decoding and every variant of one image are computed in the same
 task, so pixels never cross a shuffle; only hash text leaves the task.
 
-Hashing is CPU-bound and its cost follows the number of images rather than their
-compressed bytes, so inputs are spread over partitions by row count first.
+Images are worked on where they are read. Only a table with fewer splits than there are cores
+is dealt out anew, and such a table is small.
 """
 
 from __future__ import annotations
@@ -98,6 +98,15 @@ def spread(df: DataFrame, rows: int | None = None, rows_per_partition: int = 100
     return df.repartition(n)
 
 
+def widely_read(rows: DataFrame, scanned: DataFrame, key: str) -> DataFrame:
+    """``rows`` of the table ``scanned``, dealt out by ``key`` if fewer tasks read the table than there are cores.
+
+    A split holds 128 MB at most, so only a small table is ever shuffled for the sake of idle cores.
+    """
+    cores = default_parallelism(rows.sparkSession)
+    return rows if scanned.rdd.getNumPartitions() >= cores else rows.repartition(2 * cores, key)
+
+
 def _passthrough(df: DataFrame, drop: set[str]) -> list[StructField]:
     return [f for f in df.schema.fields if f.name not in drop]
 

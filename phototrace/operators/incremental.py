@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phototrace.operators.key_filter import possible_rows
+
 
 def changed_objects(manifest: DataFrame, seen: DataFrame) -> DataFrame:
     """Manifest images that are new or whose ETag differs from the stored state.
@@ -24,6 +26,12 @@ def changed_objects(manifest: DataFrame, seen: DataFrame) -> DataFrame:
     return manifest.join(state, cond, "left_anti")
 
 
+def stored_objects(stored: DataFrame, bucket: str | None = None) -> DataFrame:
+    """``key, content`` of the objects of one bucket."""
+    objects = stored.where(F.col("bucket") == bucket) if bucket is not None and "bucket" in stored.columns else stored
+    return objects.select("key", "content")
+
+
 def fetch_from_table(todo: DataFrame, stored: DataFrame, bucket: str | None = None) -> DataFrame:
     """Attach the stored bytes of each to-do image (``content``) and an error text.
 
@@ -31,20 +39,15 @@ def fetch_from_table(todo: DataFrame, stored: DataFrame, bucket: str | None = No
     stored bytes gets NULL content and ``fetch_error``; an empty object gets empty
     content.
 
-    The bytes are found with an inner join of the to-do keys, which Spark may
-    broadcast when the key list is small, so the bytes table is scanned rather than
-    shuffled; only the bytes of to-do images then travel to the to-do rows.
+    A bitmap of the to-do keys leaves the other images out where the table is scanned.
+    The rest meet their rows in an inner join, which moves no bytes if the to-do list is small
+    enough to be sent to them.
     """
-    objects = stored
-    if bucket is not None and "bucket" in stored.columns:
-        objects = objects.where(F.col("bucket") == bucket)
-    objects = objects.select(F.col("key").alias("_key"), "content")
-    keys = todo.select(F.col("key").alias("_key")).distinct()
-    found = keys.join(objects, "_key")
-    joined = todo.join(found, todo["key"] == found["_key"], "left").drop("_key")
-    return joined.withColumn(
-        "fetch_error", F.when(F.col("content").isNull(), F.lit("object not found: no stored bytes for key"))
-    )
+    objects = stored_objects(stored, bucket)
+    found = todo.join(possible_rows(objects, "key", todo), "key").withColumn("fetch_error", F.lit(None).cast("string"))
+    missing = todo.join(objects.select("key"), "key", "left_anti")
+    gone = F.lit("object not found: no stored bytes for key")
+    return found.unionByName(missing.withColumn("content", F.lit(None).cast("binary")).withColumn("fetch_error", gone))
 
 
 def processed_objects(hashed: DataFrame) -> DataFrame:

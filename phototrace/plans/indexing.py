@@ -1,10 +1,11 @@
 """Build and update the hash index.
 
-A run lists the images of every job, keeps those that are new or changed since the
-stored state, fetches and hashes them in one stage (decode, variants and hashes stay
-in the task that fetched the bytes), then commits:
+A run lists the images of every job and keeps those that are new or changed since the
+stored state. Their bytes are hashed in the tasks that read them, so only hash text is
+ever shuffled, and each task stores its hashes as it ends. A run that is started again
+in the same folder takes these over and hashes only what is missing. It then writes:
 
-* the hashed batch (successes and failures together, one write, one ``_SUCCESS``),
+* the batch: one row per to-do image, with its hashes or an error,
 * failure rows appended to the failure log,
 * the de-duplicated index: one row per image, a new row beating stored ones and,
   among stored rows, the largest ``line_no`` winning,
@@ -14,31 +15,28 @@ Nothing is written when no image is to do. Every output goes to a new folder; no
 input path is ever overwritten, because a plan reading a path it overwrites would
 destroy its own input.
 
-The resumable variant commits in slices of bounded size. Each slice is one write
-whose ``_SUCCESS`` marker makes it count; a restarted run reads the committed slices,
-treats their images as done and hashes only the rest.
+Runs that share a state folder add their batch to its log instead (see ``state_log``).
 """
 
 from __future__ import annotations
 
 import logging
-import math
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from phototrace.operators.images import hash_images, index_hash_columns, spread, variants_for
-from phototrace.operators.incremental import changed_objects, fetch_from_table, route_failures, upsert_seen
+from phototrace.operators.images import hash_images, index_hash_columns, spread, variants_for, widely_read
+from phototrace.operators.incremental import changed_objects, route_failures, stored_objects, upsert_seen
 from phototrace.operators.index import keep_latest
+from phototrace.operators.key_filter import possible_rows
 from phototrace.operators.manifest import image_manifest
 from phototrace.schemas import FETCH_FAILURES, INDEX_META_COLUMNS
-from phototrace.session import default_parallelism
-from phototrace.sources.state import latest_run, record_run
+from phototrace.sources.state_log import StateLog
 from phototrace.sources.store import fetch_from_store
-from phototrace.sources.tables import append_table, list_folders, marker_exists, read_csv_log
+from phototrace.sources.tables import append_table, list_folders, path_exists, read_csv_log
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +50,8 @@ class IndexInputs:
     object_bytes: DataFrame | None
     seen_state: DataFrame
     hash_index: DataFrame | None = None
+    # Failures of earlier runs, which a new failure log begins with.
+    fetch_failures: DataFrame | None = None
     # When set, image bytes are read from this store (a pyarrow filesystem URI) inside
     # the hashing task instead of being joined from ``object_bytes``.
     store_uri: str | None = None
@@ -65,7 +65,8 @@ class IndexSettings:
     size: tuple[int, int] = (256, 256)
     algorithm: str = "phash"
     max_jobs: int | None = None
-    images_per_partition: int = 500
+    # Most images in one stored slice of hashes; a live store is read in tasks of about this many.
+    slice_size: int = 500
     # True when the stored index already holds one row per image (the output of an
     # earlier run). New rows then replace old ones with an anti-join on the new keys
     # instead of re-aggregating the whole index.
@@ -77,7 +78,7 @@ class RunResult:
     wrote: bool
     index_path: str | None
     seen_path: str | None
-    batch_path: str | None
+    batch: DataFrame | None
     counts: dict = field(default_factory=dict)
 
 
@@ -85,39 +86,47 @@ def output_columns(mode: str) -> list[str]:
     return INDEX_META_COLUMNS + index_hash_columns(variants_for(mode))
 
 
-def hash_todo(todo: DataFrame, stored: DataFrame | None, settings: IndexSettings, rows: int, store_uri: str | None = None) -> DataFrame:
-    """Fetch and hash the to-do images: one row each with hashes or an error.
+def stored_slices(spark: SparkSession, folder: str, settings: IndexSettings) -> DataFrame:
+    """What all attempts have hashed: ``key``, hash columns and ``error``. A slice counts once its task has ended."""
+    schema = StructType([StructField(n, StringType()) for n in ("key", *index_hash_columns(variants_for(settings.mode)), "error")])
+    attempts = list_folders(spark, folder)
+    return spark.read.schema(schema).parquet(*attempts) if attempts else spark.createDataFrame([], schema)
 
-    With a table of stored bytes the fetch is a join, and the joined rows are then
-    spread for hashing. With a live store the small key rows are spread first and
-    each task reads and hashes its own images, so no image bytes are shuffled.
+
+def hash_todo(todo: DataFrame, stored: DataFrame | None, settings: IndexSettings, folder: str, store_uri: str | None = None) -> DataFrame:
+    """Hash the to-do images: one row each with index columns, ETag, and hashes or an error.
+
+    ``todo`` is a stored table. With a table of stored bytes, a bitmap of the to-do keys picks the images where the
+    table is scanned, and a few others with them, which an exact join on the hash text leaves out.
+    With a live store the keys are dealt out and each task reads its own images.
+
+    One job writes all hashes to ``folder``, in slices that stay when the job is stopped. Images in slices of an
+    earlier attempt are not hashed again.
     """
+    spark = todo.sparkSession
+    left = todo.select("key")
+    if list_folders(spark, folder):
+        left = left.join(stored_slices(spark, folder, settings), "key", "left_anti")
     if store_uri is not None:
-        fetched = fetch_from_store(spread(todo, rows, settings.images_per_partition), store_uri)
+        content = fetch_from_store(spread(left, rows_per_partition=settings.slice_size), store_uri)
     else:
-        fetched = fetch_from_table(todo, stored, settings.bucket)
-        fetched = spread(fetched, rows, settings.images_per_partition)
-    return hash_fetched(fetched, settings)
-
-
-def hash_fetched(fetched: DataFrame, settings: IndexSettings) -> DataFrame:
-    """Index columns, ETag and error of images whose bytes are at hand."""
-    hashed = hash_images(
-        fetched,
-        variants_for(settings.mode),
-        settings.algorithm,
-        settings.size,
-        "lanczos",
-        content_col="content",
-    )
-    return hashed.select(
+        objects = stored_objects(stored, settings.bucket)
+        content = widely_read(possible_rows(objects, "key", left), objects, "key").withColumn("fetch_error", F.lit(None).cast("string"))
+    columns = index_hash_columns(variants_for(settings.mode))
+    hashed = hash_images(content, variants_for(settings.mode), settings.algorithm, settings.size)
+    # With version 2 of the committer a task's files are final as soon as it ends.
+    writer = hashed.select("key", *columns, F.coalesce("fetch_error", "error").alias("error")).write.option("maxRecordsPerFile", settings.slice_size)
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{folder}/{uuid.uuid4().hex}")
+
+    found = stored_slices(spark, folder, settings).dropDuplicates(["key"]).withColumn("found", F.lit(True))
+    return todo.join(found, "key", "left").select(
         F.col("key").alias("image_name"),
         "job_number",
         F.coalesce(F.col("job_id"), F.lit("")).alias("job_id"),
         F.coalesce(F.col("job_url"), F.lit("")).alias("job_url"),
         "etag",
-        *index_hash_columns(variants_for(settings.mode)),
-        F.coalesce(F.col("fetch_error"), F.col("error")).alias("error"),
+        *columns,
+        F.when(F.col("found").isNull(), "object not found: no stored bytes for key").otherwise(F.col("error")).alias("error"),
     )
 
 
@@ -143,18 +152,30 @@ def merge_index(old_index: DataFrame | None, new_rows: DataFrame, columns: list[
     return latest.select(*columns)
 
 
-def _manifest_and_todo(spark: SparkSession, inputs: IndexInputs, settings: IndexSettings, seen: DataFrame, run_dir: str):
-    manifest = image_manifest(inputs.listing, inputs.sidecars, settings.bucket, settings.root, max_jobs=settings.max_jobs)
-    manifest_path = f"{run_dir}/manifest"
-    manifest.write.mode("errorifexists").parquet(manifest_path)
-    manifest = spark.read.parquet(manifest_path)
-    return manifest, changed_objects(manifest, seen)
-
+def hash_changed(spark: SparkSession, inputs: IndexInputs, settings: IndexSettings, run_dir: str, seen: DataFrame, only: str | None = None) -> tuple[dict, DataFrame | None]:
+    """Hash what is new or changed against ``seen``: the counts of the run, and its batch if there was anything to do.
 
-def continued(spark: SparkSession, inputs: IndexInputs, home: str) -> IndexInputs:
-    """The inputs with the index and seen state of the latest run recorded in ``home``, if any."""
-    latest = latest_run(spark, home)
-    return replace(inputs, **{name: spark.read.parquet(path) for name, path in latest.items()})
+    ``only`` is a condition on the columns of the image manifest, for a run over some of the images.
+    """
+    manifest = image_manifest(inputs.listing, inputs.sidecars, settings.bucket, settings.root, max_jobs=settings.max_jobs)
+    manifest = (manifest.where(only) if only else manifest).persist()
+    attempt = f"{run_dir}/attempt-{uuid.uuid4().hex[:8]}"
+    try:
+        todo = changed_objects(manifest, seen)
+        counts = {"discovered": manifest.count(), "todo": todo.count(), "succeeded": 0, "failed": 0, "written": 0}
+        if not counts["todo"]:
+            log.info("index run: nothing to do (%d images discovered)", counts["discovered"])
+            return counts, None
+        todo.write.parquet(f"{attempt}/todo")
+    finally:
+        manifest.unpersist()
+    todo = spark.read.schema(todo.schema).parquet(f"{attempt}/todo")
+    hash_todo(todo, inputs.object_bytes, settings, f"{run_dir}/slices", inputs.store_uri).write.parquet(f"{attempt}/batch")
+    batch = spark.read.parquet(f"{attempt}/batch")
+    counts["failed"] = route_failures(batch).count()
+    counts["succeeded"] = counts["written"] = counts["todo"] - counts["failed"]
+    log.info("index run: discovered %(discovered)d, to do %(todo)d, succeeded %(succeeded)d, failed %(failed)d", counts)
+    return counts, batch
 
 
 def build_index(
@@ -164,173 +185,43 @@ def build_index(
     run_dir: str,
     failure_log: str | None = None,
     full_rebuild: bool = False,
-    home: str | None = None,
 ) -> RunResult:
     """One incremental run (or a full rebuild that ignores stored state and index).
 
-    With ``home``, a folder that all runs share, the run goes on from the index and state
-    that the latest run recorded there, and records its own once both are written.
+    ``run_dir`` belongs to this run. After a stop, the same call goes on with what the stopped one left there.
     """
-    if home is not None:
-        inputs = continued(spark, inputs, home)
     seen = inputs.seen_state.limit(0) if full_rebuild else inputs.seen_state
-    manifest, todo = _manifest_and_todo(spark, inputs, settings, seen, run_dir)
-    todo_path = f"{run_dir}/todo"
-    todo.write.mode("errorifexists").parquet(todo_path)
-    todo = spark.read.parquet(todo_path)
-    counts = {"discovered": manifest.count(), "todo": todo.count()}
-    if counts["todo"] == 0:
-        counts.update(succeeded=0, failed=0, written=0)
-        log.info("index run: nothing to do (%d images discovered)", counts["discovered"])
+    counts, batch = hash_changed(spark, inputs, settings, run_dir, seen)
+    if batch is None:
         return RunResult(False, None, None, None, counts)
-
-    batch_path = f"{run_dir}/batch"
-    hash_todo(todo, inputs.object_bytes, settings, counts["todo"], inputs.store_uri).write.mode("errorifexists").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    failures = route_failures(batch)
-    counts["failed"] = failures.count()
-    counts["succeeded"] = counts["todo"] - counts["failed"]
-    counts["written"] = counts["succeeded"]
     if failure_log is not None and counts["failed"]:
-        append_table(failures, failure_log)
+        if inputs.fetch_failures is not None and not path_exists(spark, failure_log):
+            append_table(inputs.fetch_failures, failure_log)
+        append_table(route_failures(batch), failure_log)
 
-    columns = output_columns(settings.mode)
+    out = f"{run_dir}/result-{uuid.uuid4().hex[:8]}"
     old = None if full_rebuild else inputs.hash_index
-    final = merge_index(old, batch.where(F.col("error").isNull()), columns, settings.index_is_compact)
-    index_path = f"{run_dir}/index"
-    final.write.mode("errorifexists").parquet(index_path)
-
+    final = merge_index(old, batch.where(F.col("error").isNull()), output_columns(settings.mode), settings.index_is_compact)
+    final.write.parquet(f"{out}/index")
     processed = batch.where(F.col("error").isNull() & (F.col("etag") != "")).select(F.col("image_name").alias("key"), "etag")
-    new_seen = processed if full_rebuild else upsert_seen(inputs.seen_state, processed)
-    seen_path = f"{run_dir}/seen_state"
-    new_seen.write.mode("errorifexists").parquet(seen_path)
+    (processed if full_rebuild else upsert_seen(inputs.seen_state, processed)).write.parquet(f"{out}/seen_state")
     if old is not None:
-        counts["duplicates_removed"] = old.count() + counts["written"] - spark.read.parquet(index_path).count()
-    if home is not None:
-        record_run(spark, home, {"hash_index": index_path, "seen_state": seen_path})
-    log.info(
-        "index run: discovered %d, to do %d, succeeded %d, failed %d",
-        counts["discovered"], counts["todo"], counts["succeeded"], counts["failed"],
-    )
-    return RunResult(True, index_path, seen_path, batch_path, counts)
-
-
-def read_failure_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_log(spark, path, FETCH_FAILURES) if path.lower().endswith(".csv") else spark.read.schema(FETCH_FAILURES).parquet(path)
-
-
-# ---------------------------------------------------------------- resumable runs
-
-
-# Each slice under way holds a driver thread.
-MAX_PARALLEL_SLICES = 256
-
-
-class StopRequested(RuntimeError):
-    """Raised to stop a resumable run after a number of slices (used to test restarts)."""
+        counts["duplicates_removed"] = old.count() + counts["written"] - spark.read.parquet(f"{out}/index").count()
+    return RunResult(True, f"{out}/index", f"{out}/seen_state", batch, counts)
 
 
-def committed_slices(spark: SparkSession, run_dir: str) -> list[str]:
-    """Commit folders of a run that carry their ``_SUCCESS`` marker."""
-    return [p for p in list_folders(spark, f"{run_dir}/commits") if marker_exists(spark, p)]
+def run_on_state(spark: SparkSession, state: StateLog, inputs: IndexInputs, settings: IndexSettings, run_dir: str, only: str | None = None) -> dict:
+    """One incremental run on a state folder that other runs share; returns its counts.
 
-
-def _slice_todo(todo: DataFrame, n: int, slice_size: int) -> DataFrame:
-    """Assign slices of at most ``slice_size`` images without a global sort.
-
-    Keys are hashed into buckets of about half a slice, then numbered within their
-    bucket; each bucket is small, so no task ever holds more than a few slices.
-    """
-    from pyspark.sql import Window
-
-    buckets = max(1, math.ceil(n / max(1, slice_size // 2)))
-    b = F.pmod(F.xxhash64("key"), F.lit(buckets))
-    w = Window.partitionBy("_b").orderBy("key")
-    rn = F.row_number().over(w) - 1
-    return (
-        todo.withColumn("_b", b)
-        .withColumn("slice", F.concat_ws("-", F.col("_b").cast("string"), F.floor(rn / slice_size).cast("string")))
-        .drop("_b")
-    )
-
-
-def build_index_resumable(
-    spark: SparkSession,
-    inputs: IndexInputs,
-    settings: IndexSettings,
-    run_dir: str,
-    slice_size: int = 500,
-    parallel_slices: int | None = None,
-    stop_after: int | None = None,
-) -> RunResult:
-    """An incremental run that commits per slice and resumes where it stopped.
-
-    Call it again with the same ``run_dir`` after a stop: committed slices are read
-    back, their images count as done, and only the rest is hashed. Each slice commit
-    holds index rows, failure rows and state rows together (one dataset, one marker).
-
-    The to-do images are stored by slice first, with their bytes unless these come from a
-    live store. A slice then reads its own folder only, in one task, and as many slices
-    run at once as the cluster has cores (or ``parallel_slices``).
+    Index, seen state and failures are those that the latest runs left in the folder. What this run finds out becomes
+    current there in one step, beside whatever other runs have added meanwhile.
     """
-    done = committed_slices(spark, run_dir)
-    committed = spark.read.parquet(*done) if done else None
-    seen = inputs.seen_state
-    attempt = uuid.uuid4().hex[:8]
-    attempt_dir = f"{run_dir}/attempt-{attempt}"
-    manifest, todo = _manifest_and_todo(spark, inputs, settings, seen, attempt_dir)
-    if committed is not None:
-        todo = todo.join(committed.select(F.col("image_name").alias("key")), "key", "left_anti")
-    todo_path = f"{attempt_dir}/todo"
-    todo.write.mode("errorifexists").parquet(f"{attempt_dir}/keys")
-    todo = spark.read.parquet(f"{attempt_dir}/keys")
-    sliced = _slice_todo(todo, todo.count(), slice_size)
-    if inputs.store_uri is None:
-        sliced = fetch_from_table(sliced, inputs.object_bytes, settings.bucket)
-    columns_of_slice = sliced.drop("slice").schema
-    sliced.repartition("slice").write.partitionBy("slice").mode("errorifexists").parquet(todo_path)
-    slices = list_folders(spark, todo_path)
-
-    def commit(folder: str) -> None:
-        part = spark.read.schema(columns_of_slice).parquet(folder).coalesce(1)
-        fetched = part if inputs.store_uri is None else fetch_from_store(part, inputs.store_uri)
-        out = f"{run_dir}/commits/slice-{attempt}-{folder.rpartition('=')[2]}"
-        hash_fetched(fetched, settings).write.mode("errorifexists").parquet(out)
-
-    if stop_after is not None:
-        for folder in slices[:stop_after]:
-            commit(folder)
-        if len(slices) > stop_after:
-            raise StopRequested(f"stopped after {stop_after} slices")
-    else:
-        with ThreadPoolExecutor(parallel_slices or min(MAX_PARALLEL_SLICES, default_parallelism(spark))) as pool:
-            list(pool.map(commit, slices))
+    counts, batch = hash_changed(spark, inputs, settings, run_dir, state.read().seen_state(), only)
+    if batch is not None:
+        state.add_batch(batch)
+        state.tidy()
+    return counts
 
-    done = committed_slices(spark, run_dir)
-    counts = {"discovered": manifest.count(), "slices": len(done)}
-    if not done:
-        counts.update(todo=0, succeeded=0, failed=0, written=0)
-        return RunResult(False, None, None, None, counts)
-    batch = spark.read.parquet(*done)
-    columns = output_columns(settings.mode)
-    final = merge_index(inputs.hash_index, batch.where(F.col("error").isNull()), columns, settings.index_is_compact)
-    final_dir = f"{run_dir}/final-{attempt}"
-    index_path = f"{final_dir}/index"
-    final.write.mode("errorifexists").parquet(index_path)
-    processed = batch.where(F.col("error").isNull() & (F.col("etag") != "")).select(F.col("image_name").alias("key"), "etag")
-    seen_path = f"{final_dir}/seen_state"
-    upsert_seen(inputs.seen_state, processed).write.mode("errorifexists").parquet(seen_path)
-    counts["todo"] = batch.count()
-    counts["failed"] = batch.where(F.col("error").isNotNull()).count()
-    counts["succeeded"] = counts["written"] = counts["todo"] - counts["failed"]
-    return RunResult(True, index_path, seen_path, f"{run_dir}/commits", counts)
 
-
-
-
-def resumable_failures(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Failure rows committed by the slices of a resumable run (the run's failure log)."""
-    done = committed_slices(spark, run_dir)
-    if not done:
-        return spark.createDataFrame([], FETCH_FAILURES)
-    return route_failures(spark.read.parquet(*done))
+def read_failure_log(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_log(spark, path, FETCH_FAILURES) if path.lower().endswith(".csv") else spark.read.schema(FETCH_FAILURES).parquet(path)

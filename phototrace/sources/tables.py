@@ -9,7 +9,9 @@ NULL.
 from __future__ import annotations
 
 import os
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -120,19 +122,14 @@ def write_table(df: DataFrame, path: str) -> str:
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a log table, never rewriting old rows.
 
-    Each append adds part files. A CSV log gets exactly one header line: the append that
-    creates the log first writes a header-only text part, and every batch, the first
-    included, is appended as header-less CSV parts. Read it back with
-    :func:`read_csv_log`.
+    Each append adds part files. A CSV log gets exactly one header line, in ``header.csv``, which
+    the append that creates the log writes; the parts have none. In the order of their names the files make up
+    one ordinary CSV text. Read it back with :func:`read_csv_log`.
     """
     spark = df.sparkSession
     fmt = format_of(path)
     if fmt == "csv":
-        if not _path_exists(spark, path):
-            header = ",".join(_csv_field(c) for c in df.columns)
-            spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode(
-                "append"
-            ).text(path)
+        create_file(spark, f"{path}/header.csv", (",".join(_csv_field(c) for c in df.columns) + "\n").encode())
         opts = {**CSV_WRITE_OPTIONS, "header": "false"}
         df.write.mode("append").options(**opts).csv(path)
     else:
@@ -147,7 +144,7 @@ def _csv_field(name: str) -> str:
 
 def read_csv_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV log written by :func:`append_table` (data parts carry no header)."""
-    opts = {**CSV_READ_OPTIONS, "header": "false", "pathGlobFilter": "*.csv"}
+    opts = {**CSV_READ_OPTIONS, "header": "false", "pathGlobFilter": "part-*.csv"}
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
@@ -189,6 +186,52 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files of ``folder`` in order, without hidden ones (none when it does not exist)."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file."""
+    fs, hpath = _hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Create a small file whole, or return False if there is one already; of two callers one succeeds.
+
+    The content is written under a hidden name, which a rename then makes final.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, hpath = _hadoop_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    hidden = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}-{uuid.uuid4().hex}")
+    stream = fs.create(hidden, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), conf).rename(hidden, hpath, options)
+    except Py4JJavaError as error:
+        fs.delete(hidden, False)
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True
+
+
 def convert_format(spark: SparkSession, source: str, target: str) -> int:
     """Rewrite a Parquet table as CSV (or the reverse) and return the row count written."""
     df = spark.read.parquet(source) if format_of(source) == "parquet" else read_csv(

@@ -108,7 +108,7 @@ def index_updates(
         todo_path = f"{run_dir}/todo/{_attempt(batch_id)}"
         todo.write.parquet(todo_path)
         todo = spark.read.parquet(todo_path)
-        hashed = hash_todo(todo, object_bytes, settings, todo.count())
+        hashed = hash_todo(todo, object_bytes, settings, f"{todo_path}-slices")
         hashed_path = f"{run_dir}/hashed/{_attempt(batch_id)}"
         hashed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(hashed_path)
         hashed = spark.read.parquet(hashed_path)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from phototrace.operators.images import widely_read
+from phototrace.operators.incremental import stored_objects
+from phototrace.operators.key_filter import possible_rows
+from phototrace.sources.tables import path_exists
 from tests import plain_codecs as codecs
 from phototrace.plans import indexing, runs
 from phototrace.plans.links import LinkSettings
@@ -124,27 +129,47 @@ def test_only_failures_still_refresh_links(spark):
 
 
 def test_resume_after_stop_equals_uninterrupted_run(spark):
-    objects = {f"{ROOT}j1/p{i:02d}.png": (f"e{i}", png(i)) for i in range(23)}
+    objects = {f"{ROOT}j1/p{i:02d}.png": (f"e{i}", png(i)) for i in range(60)}
     objects[f"{ROOT}j1/bad.png"] = ("z", b"junk")
     inputs = store(spark, objects)
     straight = indexing.build_index(spark, inputs, SETTINGS, run_dir(spark))
     want = sorted(tuple(r) for r in spark.read.parquet(straight.index_path).collect())
 
+    # The first attempt stops at one image, after other tasks have stored theirs.
+    settings, rd = replace(SETTINGS, slice_size=2), run_dir(spark)
+    stop = F.when(F.col("key").endswith("p17.png"), F.raise_error(F.lit("stopped")).cast("binary")).otherwise(F.col("content"))
+    parts = inputs.object_bytes.repartition(40, "key")
+    with pytest.raises(Exception, match="stopped"):
+        indexing.build_index(spark, replace(inputs, object_bytes=parts.withColumn("content", stop)), settings, rd)
+    before = {r.key for r in indexing.stored_slices(spark, f"{rd}/slices", settings).collect()}
+    assert 0 < len(before) < 61
+    # Stored images are not read again: their bytes are gone now.
+    resumed = indexing.build_index(spark, replace(inputs, object_bytes=parts.where(~F.col("key").isin(before))), settings, rd)
+    assert sorted(tuple(r) for r in spark.read.parquet(resumed.index_path).collect()) == want
+    assert resumed.counts["todo"] == 61 and resumed.counts["failed"] == 1
+    assert [r.image_name for r in resumed.batch.where("error is not null").collect()] == [f"{ROOT}j1/bad.png"]
+    sizes = indexing.stored_slices(spark, f"{rd}/slices", settings).groupBy("_metadata.file_path").count().collect()
+    assert max(r["count"] for r in sizes) <= 2
+
+
+def test_a_run_with_nothing_to_do_leaves_no_file(spark):
     rd = run_dir(spark)
-    with pytest.raises(indexing.StopRequested):
-        indexing.build_index_resumable(spark, inputs, SETTINGS, rd, slice_size=5, stop_after=2)
-    assert len(indexing.committed_slices(spark, rd)) == 2
-    # A commit folder without its marker does not count.
-    spark.createDataFrame([("x",)], "image_name string").write.parquet(f"{rd}/commits/slice-unfinished")
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{rd}/commits/slice-unfinished/_SUCCESS")
-    fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(fs_path, False)
-    resumed = indexing.build_index_resumable(spark, inputs, SETTINGS, rd, slice_size=5)
-    got = sorted(tuple(r) for r in spark.read.parquet(resumed.index_path).collect())
-    assert got == want
-    assert resumed.counts["todo"] == 24 and resumed.counts["failed"] == 1
-    assert [r.image_name for r in indexing.resumable_failures(spark, rd).collect()] == [f"{ROOT}j1/bad.png"]
-    sizes = [spark.read.parquet(p).count() for p in indexing.committed_slices(spark, rd)]
-    assert max(sizes) <= 5 and sum(sizes) == 24
+    inputs = store(spark, {f"{ROOT}j1/a.png": ("e1", png(1))}, seen=[(f"{ROOT}j1/a.png", "e1")])
+    assert indexing.build_index(spark, inputs, SETTINGS, rd, f"{rd}/failures.csv").counts["discovered"] == 1
+    assert not path_exists(spark, rd)
+
+
+def test_no_exchange_carries_image_bytes(spark, monkeypatch):
+    """Where a table is read by enough tasks, images are hashed in these, also in a full rebuild."""
+    objects = {f"{ROOT}j1/p{i}.png": (f"e{i}", png(i)) for i in range(9)}
+    inputs = store(spark, objects)
+    path = run_dir(spark)
+    inputs.object_bytes.repartition(12).write.parquet(path)
+    monkeypatch.setattr("phototrace.operators.images.default_parallelism", lambda _: 2)
+    objects = stored_objects(spark.read.parquet(path), B)
+    read = widely_read(possible_rows(objects, "key", inputs.listing), objects, "key")
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning(key" not in plan and "REPARTITION" not in plan
 
 
 def test_full_rebuild_ignores_state(spark):
@@ -196,17 +221,3 @@ def test_compact_index_merge_matches_full_merge(spark):
         return sorted(tuple(r) for r in spark.read.parquet(path).collect())
 
     assert rows(full.index_path) == rows(quick.index_path) and len(rows(quick.index_path)) == 6
-
-
-def test_runs_that_share_a_home_go_on_from_the_latest(spark):
-    objects = {f"{ROOT}j1/p{i}.png": (f"e{i}", png(70 + i)) for i in range(4)}
-    home = run_dir(spark)
-    first = indexing.build_index(spark, store(spark, dict(list(objects.items())[:3])), SETTINGS, run_dir(spark), home=home)
-    assert first.counts["todo"] == 3
-    # A record without its marker is one of a run that stopped while writing it.
-    torn = f"{home}/runs/{'9' * 20}-torn"
-    spark.createDataFrame([("hash_index", "nowhere")], "name string, path string").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(torn)
-    second = indexing.build_index(spark, store(spark, objects), SETTINGS, run_dir(spark), home=home)
-    assert second.counts["todo"] == 1
-    assert spark.read.parquet(second.index_path).count() == 4
-    assert not indexing.build_index(spark, store(spark, objects), SETTINGS, run_dir(spark), home=home).wrote
