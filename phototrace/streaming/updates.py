@@ -1,15 +1,17 @@
 """Keep the index and the links current from streams of listing rows or index keys.
 
 Listing exports (or index appends) land as Parquet files in a folder; a file stream
-reads them and ``foreachBatch`` processes each micro-batch against state kept as
-tables, not in the stream's memory, so state never grows inside an executor:
-
-* every batch writes one commit folder ``batches/batch-<id>-<attempt>`` whose ``_SUCCESS``
-  marker makes it count; a batch id that is replayed after a restart finds its marker
-  and is skipped, so each image is emitted and hashed once, and what an attempt left
-  that was stopped while writing is passed over;
-* the stream checkpoint lives in the shared work folder, so a restarted query resumes
-  after the last committed batch.
+reads them and ``foreachBatch`` processes each micro-batch against the state log in the
+stream's folder, so no state grows inside an executor:
+
+* what a micro-batch finds out becomes current in the log in one step, and the next one
+  starts from there: an image that returns to an earlier ETag is hashed again;
+* the log knows the last micro-batch that it holds, so one that is replayed after a restart is
+  skipped, and what a stopped attempt left behind is passed over;
+* the log puts many batches together in tables, so a micro-batch reads the present state and a
+  bounded number of changes, however long the stream has run;
+* the stream checkpoint lives in the same folder, so a restarted query resumes
+  after the last micro-batch.
 
 ``trigger(availableNow=True)`` processes everything present and stops, which suits
 scheduled runs; a continuously running query uses a processing-time trigger instead.
@@ -18,69 +20,76 @@ scheduled runs; a continuously running query uses a processing-time trigger inst
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phototrace import catalog
 from phototrace.operators import links as link_ops
-from phototrace.operators.incremental import changed_objects, route_failures, upsert_seen
+from phototrace.operators.incremental import changed_objects
 from phototrace.operators.index import keep_latest
 from phototrace.operators.manifest import image_manifest
 from phototrace.plans.indexing import IndexSettings, hash_todo, output_columns
-from phototrace.schemas import HASH_INDEX, LINK_INDEX, LISTING
+from phototrace.plans.links import LinkSettings
+from phototrace.schemas import HASH_INDEX, LISTING
 from phototrace.session import new_run_dir
 from phototrace.sources import tables
-from phototrace.sources.tables import list_folders, marker_exists
-
-
-def _attempt(batch_id: int) -> str:
-    return f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-
+from phototrace.sources.state_log import State, StateLog
 
-def committed_batches(spark: SparkSession, run_dir: str) -> list[str]:
-    return [p for p in list_folders(spark, f"{run_dir}/batches") if marker_exists(spark, p)]
+EMITTED = "key string, etag string, job_number string, batch_id long"
 
 
-def _read_committed(spark: SparkSession, run_dir: str, schema) -> DataFrame:
-    done = committed_batches(spark, run_dir)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*done)
+def stream_state(spark: SparkSession, run_dir: str, **start: DataFrame | str) -> StateLog:
+    """The state log of a stream; a new one begins with the tables given, as rows or as paths."""
+    log = StateLog(spark, f"{run_dir}/state")
+    if log.read().version < 0:
+        log.replace_tables(log.read(), **start)
+    return log
 
 
-def run_file_stream(spark: SparkSession, source: DataFrame, run_dir: str, handle) -> None:
-    """Drive ``handle(batch_df, batch_id, out_dir)`` over a file stream until caught up."""
+def run_file_stream(source: DataFrame, log: StateLog, run_dir: str, handle: Callable[[DataFrame, int, State], None]) -> None:
+    """Call ``handle`` with each new micro-batch, its number and the present state, until caught up."""
 
-    def each(batch_df: DataFrame, batch_id: int) -> None:
-        if any(f"/batch-{batch_id:08d}-" in folder for folder in committed_batches(spark, run_dir)):
-            return
-        handle(batch_df, batch_id, f"{run_dir}/batches/{_attempt(batch_id)}")
+    def each(rows: DataFrame, number: int) -> None:
+        state = log.read()
+        if number > state.micro_batch:
+            handle(rows, number, state)
+            log.tidy()
 
-    query = (
-        source.writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = source.writeStream.foreachBatch(each).option("checkpointLocation", f"{run_dir}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-_CHANGED_SCHEMA = "key string, etag string, job_number string, batch_id long"
+def _changed(rows: DataFrame, sidecars: DataFrame, state: State, bucket: str, root: str, path: str) -> DataFrame:
+    """The new or changed images of a micro-batch, stored below ``path``; of several versions of one the last modified."""
+    manifest = keep_latest(image_manifest(rows, sidecars, bucket, root), "key", F.struct("last_modified", "etag"))
+    todo = changed_objects(manifest, state.seen_state())
+    path = f"{path}/{uuid.uuid4().hex}"
+    todo.write.parquet(path)
+    return rows.sparkSession.read.schema(todo.schema).parquet(path)
 
 
 def changed_object_updates(
-    spark: SparkSession, listing_rows: DataFrame, sidecars: DataFrame, seen: DataFrame, run_dir: str, bucket: str, root: str
+    spark: SparkSession, listing_rows: DataFrame, sidecars: DataFrame, seen: DataFrame | str, run_dir: str, bucket: str, root: str
 ) -> None:
-    """Emit every new or changed image of the streamed listing once."""
+    """Emit every new or changed image of the streamed listing once; see :func:`emitted`."""
+    log = stream_state(spark, run_dir, seen_state=seen)
 
-    def handle(batch_df: DataFrame, batch_id: int, out: str) -> None:
-        manifest = image_manifest(batch_df, sidecars, bucket, root)
-        emitted = _read_committed(spark, run_dir, _CHANGED_SCHEMA).select("key", "etag")
-        fresh = changed_objects(manifest, seen).join(emitted, ["key", "etag"], "left_anti")
-        fresh.select("key", "etag", "job_number", F.lit(batch_id).cast("long").alias("batch_id")).write.parquet(out)
+    def handle(rows: DataFrame, number: int, state: State) -> None:
+        todo = _changed(rows, sidecars, state, bucket, root, f"{run_dir}/todo")
+        # The number of its micro-batch is part of the path, so a replay replaces what an attempt left there.
+        todo.select("key", "etag", "job_number", F.lit(number).cast("long").alias("batch_id")).write.mode("overwrite").parquet(f"{run_dir}/emitted/batch={number}")
+        log.add_batch(todo.withColumnRenamed("key", "image_name"), number)
 
-    run_file_stream(spark, listing_rows, run_dir, handle)
+    run_file_stream(listing_rows, log, run_dir, handle)
+
+
+def emitted(spark: SparkSession, run_dir: str) -> DataFrame:
+    """What :func:`changed_object_updates` has emitted: ``key, etag, job_number, batch_id``."""
+    folders = tables.list_folders(spark, f"{run_dir}/emitted")
+    return spark.read.schema(EMITTED).parquet(*folders) if folders else spark.createDataFrame([], EMITTED)
 
 
 def index_updates(
@@ -88,125 +97,69 @@ def index_updates(
     listing_rows: DataFrame,
     sidecars: DataFrame,
     object_bytes: DataFrame,
-    seen: DataFrame,
     run_dir: str,
     settings: IndexSettings,
-) -> None:
-    """Hash every new or changed image of the streamed listing once per ETag.
+    **start: DataFrame | str,
+) -> StateLog:
+    """Hash every new or changed image of the streamed listing, and return the log with index, failures and seen state.
 
-    Failures are appended to ``fetch_failures.csv`` in ``run_dir`` before their batch counts, so a
-    replayed batch may log them again but none is lost.
+    ``start`` are the tables that a new stream begins with: ``hash_index``, ``seen_state`` and ``fetch_failures``.
     """
+    log = stream_state(spark, run_dir, **start)
 
-    def handle(batch_df: DataFrame, batch_id: int, out: str) -> None:
-        manifest = image_manifest(batch_df, sidecars, settings.bucket, settings.root)
-        done = committed_batches(spark, run_dir)
-        todo = changed_objects(manifest, seen)
-        if done:
-            emitted = spark.read.parquet(*done).select(F.col("image_name").alias("key"), "etag")
-            todo = todo.join(emitted, ["key", "etag"], "left_anti")
-        todo_path = f"{run_dir}/todo/{_attempt(batch_id)}"
-        todo.write.parquet(todo_path)
-        todo = spark.read.parquet(todo_path)
-        hashed = hash_todo(todo, object_bytes, settings, f"{todo_path}-slices")
-        hashed_path = f"{run_dir}/hashed/{_attempt(batch_id)}"
-        hashed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(hashed_path)
-        hashed = spark.read.parquet(hashed_path)
-        tables.append_table(route_failures(hashed), f"{run_dir}/fetch_failures.csv")
-        hashed.write.parquet(out)
-
-    run_file_stream(spark, listing_rows, run_dir, handle)
-
-
-def final_index(spark: SparkSession, stored: DataFrame, run_dir: str, mode: str = "basic") -> DataFrame:
-    """Stored index plus every committed batch: one row per image, latest batch wins."""
-    columns = output_columns(mode)
-    old = stored.select(*columns, F.lit(0).alias("_p"), F.col("line_no").alias("_o"))
-    done = committed_batches(spark, run_dir)
-    both = old
-    if done:
-        new = spark.read.parquet(*done)
-        if "error" in new.columns:
-            new = new.where(F.col("error").isNull()).select(*columns, F.lit(1).alias("_p"), F.col("batch_id").alias("_o"))
-            both = old.unionByName(new)
-    return keep_latest(both, "image_name", F.struct(F.col("_p"), F.col("_o"))).select(*columns)
-
-
-def final_state(spark: SparkSession, seen: DataFrame, run_dir: str) -> DataFrame:
-    """Seen state after every committed batch: the latest ETag of each image that was hashed."""
-    done = committed_batches(spark, run_dir)
-    if not done:
-        return seen.select("key", "etag")
-    hashed = spark.read.parquet(*done).where("error is null and etag != ''")
-    return upsert_seen(seen, keep_latest(hashed.select(F.col("image_name").alias("key"), "etag", "batch_id"), "key", "batch_id"))
-
-
-def link_updates(
-    spark: SparkSession, keys_stream: DataFrame, link_state: DataFrame, as_of: datetime, settings, run_dir: str
-) -> None:
-    """Sign links for index keys as they arrive; each key is judged once per run."""
+    def handle(rows: DataFrame, number: int, state: State) -> None:
+        todo = _changed(rows, sidecars, state, settings.bucket, settings.root, f"{run_dir}/todo")
+        if not todo.isEmpty():
+            log.add_batch(hash_todo(todo, object_bytes, settings, f"{run_dir}/slices/{number}"), number)
 
-    def handle(batch_df: DataFrame, batch_id: int, out: str) -> None:
-        keys = link_ops.distinct_keys(batch_df)
-        issued = _read_committed(spark, run_dir, LINK_INDEX)
-        state = link_ops.upsert_link_state(link_state, issued.select(*[f.name for f in LINK_INDEX.fields]))
-        due = link_ops.links_due(keys, state, as_of, settings.expiry_days)
-        signed = link_ops.sign_links(
-            due, as_of, settings.expiry_days, settings.endpoint_url(), settings.region, settings.access_key, settings.secret_key
-        )
-        signed.write.parquet(out)
+    run_file_stream(listing_rows, log, run_dir, handle)
+    return log
 
-    run_file_stream(spark, keys_stream, run_dir, handle)
 
+def link_updates(spark: SparkSession, keys_stream: DataFrame, as_of: datetime, settings: LinkSettings, run_dir: str, **start: DataFrame | str) -> StateLog:
+    """Sign links for index keys as they arrive, each once, and return the log with link state and link index.
 
-# ---------------------------------------------------------------- runnable jobs
+    ``start`` are the tables that a new stream begins with: ``link_state`` and ``link_index``.
+    """
+    log = stream_state(spark, run_dir, **start)
+
+    def handle(rows: DataFrame, number: int, state: State) -> None:
+        due = link_ops.links_due(link_ops.distinct_keys(rows), state.link_state(), as_of, settings.expiry_days)
+        signed = link_ops.sign_links(due, as_of, settings.expiry_days, settings.endpoint_url(), settings.region, settings.access_key, settings.secret_key)
+        log.add_links(signed, number)
 
+    run_file_stream(keys_stream, log, run_dir, handle)
+    return log
+
+
+# ---------------------------------------------------------------- runnable jobs
 
-def _catalog():
-    from phototrace import catalog
 
-    return catalog
+def _paths(tables_dir: str, *names: str) -> dict[str, str]:
+    return {name: tables.table_path(tables_dir, name) for name in names}
 
 
 def stream_changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed images of the listing, read as a stream, each emitted once."""
-    c = _catalog()
     run = new_run_dir(spark, "stream-changed")
-    changed_object_updates(
-        spark,
-        tables.stream_table(spark, tables_dir, "listing", LISTING),
-        tables.read_table(spark, tables_dir, "sidecars"),
-        tables.read_table(spark, tables_dir, "seen_state"),
-        run,
-        c.BUCKET,
-        c.ROOT,
-    )
-    return _read_committed(spark, run, _CHANGED_SCHEMA).select("key", "etag", "job_number")
+    listing = tables.stream_table(spark, tables_dir, "listing", LISTING)
+    seen = tables.table_path(tables_dir, "seen_state")
+    changed_object_updates(spark, listing, tables.read_table(spark, tables_dir, "sidecars"), seen, run, catalog.BUCKET, catalog.ROOT)
+    return emitted(spark, run).select("key", "etag", "job_number")
 
 
 def stream_index_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index kept current from a listing stream; returns the resulting index."""
-    c = _catalog()
-    run = new_run_dir(spark, "stream-index")
-    settings = IndexSettings(bucket=c.BUCKET, root=c.ROOT)
-    index_updates(
-        spark,
-        tables.stream_table(spark, tables_dir, "listing", LISTING),
-        tables.read_table(spark, tables_dir, "sidecars"),
-        tables.read_table(spark, tables_dir, "object_bytes"),
-        tables.read_table(spark, tables_dir, "seen_state"),
-        run,
-        settings,
-    )
-    final_state(spark, tables.read_table(spark, tables_dir, "seen_state"), run).write.parquet(f"{run}/seen_state")
-    return final_index(spark, tables.read_table(spark, tables_dir, "hash_index"), run)
+    listing = tables.stream_table(spark, tables_dir, "listing", LISTING)
+    sidecars, objects = (tables.read_table(spark, tables_dir, name) for name in ("sidecars", "object_bytes"))
+    settings = IndexSettings(bucket=catalog.BUCKET, root=catalog.ROOT)
+    start = _paths(tables_dir, "hash_index", "seen_state", "fetch_failures")
+    log = index_updates(spark, listing, sidecars, objects, new_run_dir(spark, "stream-index"), settings, **start)
+    return log.read().hash_index().select(*output_columns(settings.mode))
 
 
 def stream_link_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links issued for index keys as they stream in, merged into the link index."""
-    c = _catalog()
-    run = new_run_dir(spark, "stream-links")
     keys = tables.stream_table(spark, tables_dir, "hash_index", HASH_INDEX)
-    link_updates(spark, keys, tables.read_table(spark, tables_dir, "link_state"), c.AS_OF, c.link_settings(), run)
-    issued = _read_committed(spark, run, LINK_INDEX)
-    return link_ops.merge_links(tables.read_table(spark, tables_dir, "link_index"), issued)
+    start = _paths(tables_dir, "link_state", "link_index")
+    return link_updates(spark, keys, catalog.AS_OF, catalog.link_settings(), new_run_dir(spark, "stream-links"), **start).read().link_index()

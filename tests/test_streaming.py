@@ -8,7 +8,7 @@ from datetime import datetime
 import numpy as np
 
 from phototrace import catalog
-from phototrace.plans.indexing import IndexSettings, read_failure_log
+from phototrace.plans.indexing import IndexSettings
 from phototrace.schemas import LISTING, OBJECT_BYTES, SEEN_STATE, SIDECARS
 from phototrace.session import work_root
 from phototrace.sources.tables import read_table, stream_table
@@ -34,7 +34,7 @@ def write_listing(spark, folder, name, rows):
 
 
 def emitted(spark, run):
-    return sorted((r.key, r.etag, r.batch_id) for r in updates._read_committed(spark, run, updates._CHANGED_SCHEMA).collect())
+    return sorted((r.key, r.etag, r.batch_id) for r in updates.emitted(spark, run).collect())
 
 
 def test_changes_emitted_once_across_restarts(spark):
@@ -57,7 +57,7 @@ def test_changes_emitted_once_across_restarts(spark):
     updates.changed_object_updates(spark, stream_table(spark, base, "listing", LISTING), sidecars, seen, run, B, ROOT)
     pairs = [(k, e) for k, e, _ in emitted(spark, run)]
     assert sorted(pairs) == sorted([(f"{ROOT}j/b.jpg", "B"), (f"{ROOT}j/a.jpg", "A2"), (f"{ROOT}j/c.png", "C")])
-    assert len(updates.committed_batches(spark, run)) == 2
+    assert len({number for _, _, number in emitted(spark, run)}) == 2
 
 
 def test_a_table_of_several_files_streams_whole(spark, sf0001, tmp_path):
@@ -68,19 +68,37 @@ def test_a_table_of_several_files_streams_whole(spark, sf0001, tmp_path):
     assert whole and set(streamed) == whole and len(streamed) == len(whole)
 
 
+def png(seed: int) -> bytearray:
+    cells = np.random.default_rng(seed).integers(0, 256, (8, 8), dtype=np.uint8)
+    return bytearray(plain_codecs.encode_png_gray(np.kron(cells, np.ones((4, 4), np.uint8))))
+
+
 def test_index_stream_logs_failures_and_passes_over_torn_batches(spark):
     base = f"{work_root(spark)}/tests/stream-{uuid.uuid4().hex}"
     run, good, bad = f"{base}/run", f"{ROOT}j/good.png", f"{ROOT}j/bad.png"
     write_listing(spark, f"{base}/listing.parquet", "listing-1", [(good, "G"), (bad, "X")])
-    stored = [(B, good, "G", bytearray(plain_codecs.encode_png_gray(np.eye(16, dtype=np.uint8) * 200))), (B, bad, "X", bytearray(b"no image"))]
-    # What an attempt leaves that was stopped before its marker.
-    torn = spark.createDataFrame([(1,)], "x int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    torn.parquet(f"{run}/batches/batch-00000000-torn")
+    stored = spark.createDataFrame([(B, good, "G", png(1)), (B, bad, "X", bytearray(b"no image"))], OBJECT_BYTES)
+    # What an attempt leaves that was stopped before its data became current.
+    spark.createDataFrame([(good, "torn")], "image_name string, etag string").write.parquet(f"{run}/state/data/torn")
     seen = spark.createDataFrame([(good, "old"), ("other", "O")], SEEN_STATE)
-    updates.index_updates(
-        spark, stream_table(spark, base, "listing", LISTING), spark.createDataFrame([], SIDECARS),
-        spark.createDataFrame(stored, OBJECT_BYTES), seen, run, IndexSettings(bucket=B, root=ROOT),
-    )
-    assert {tuple(r) for r in updates.final_state(spark, seen, run).collect()} == {(good, "G"), ("other", "O")}
-    failures = read_failure_log(spark, f"{run}/fetch_failures.csv").collect()
+    listing = stream_table(spark, base, "listing", LISTING)
+    log = updates.index_updates(spark, listing, spark.createDataFrame([], SIDECARS), stored, run, IndexSettings(bucket=B, root=ROOT), seen_state=seen)
+    assert {tuple(r) for r in log.read().seen_state().collect()} == {(good, "G"), ("other", "O")}
+    failures = log.read().fetch_failures().collect()
     assert [r.image_name for r in failures] == [bad] and failures[0].error
+
+
+def test_an_image_that_returns_to_an_old_etag_gets_its_old_hashes_back(spark, monkeypatch):
+    monkeypatch.setattr("phototrace.sources.state_log.MOST_BATCHES", 1)
+    base = f"{work_root(spark)}/tests/stream-{uuid.uuid4().hex}"
+    key, sidecars, hashes = f"{ROOT}j/a.png", spark.createDataFrame([], SIDECARS), []
+    for number, (etag, seed) in enumerate((("A", 1), ("B", 2), ("A", 1), ("A", 1))):
+        write_listing(spark, f"{base}/listing.parquet", f"listing-{number}", [(key, etag)])
+        stored = spark.createDataFrame([(B, key, etag, png(seed))], OBJECT_BYTES)
+        log = updates.index_updates(spark, stream_table(spark, base, "listing", LISTING), sidecars, stored, f"{base}/run", IndexSettings(bucket=B, root=ROOT))
+        hashes.append(log.read().hash_index().collect()[0].original_hash)
+        # However many micro-batches there were, the next one finds few to read.
+        assert len(log.read().batches) <= 1 and [tuple(r) for r in log.read().seen_state().collect()] == [(key, etag)]
+    assert hashes[0] == hashes[2] == hashes[3] != hashes[1]
+    # The last one changed nothing, and a replayed micro-batch is not added again.
+    assert log.read().micro_batch == 2
