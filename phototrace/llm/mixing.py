@@ -91,10 +91,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
         sources = F.broadcast(sources)
 
     # A document's number in its source: those in earlier parts, and those before it in its own part.
-    drawn = F.xxhash64("doc_id", "text")
-    dealt = docs.join(sources, F.col("source").eqNullSafe(F.col("mixed_source"))).select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "id", F.pmod(drawn, "parts").alias("part"), drawn.alias("drawn")
-    )
+    # Its own columns are kept apart, so that they may have any names.
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("drawn"))
+    dealt = packed.join(sources, F.col("doc.source").eqNullSafe(F.col("mixed_source"))).select("doc", "id", F.pmod("drawn", "parts").alias("part"), "drawn")
     earlier = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = dealt.groupBy("id", "part").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     held = F.sequence(F.floor(F.col("before") / block_docs), F.floor((F.col("before") + F.col("n") - 1) / block_docs))

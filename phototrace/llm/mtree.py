@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototrace.llm.vectors import finite, matrix, ranked
+from phototrace.llm.vectors import finite, matrix, one_each, ranked
 from phototrace.session import new_run_dir, ship_package
 
 PIVOTS = 256
@@ -26,7 +26,7 @@ GROUP_ROWS = 8192
 PAGE_ROWS = 512
 FANOUT = 16
 QUERY_BLOCK = 4096
-LARGEST = 1 << 26
+LONGS = np.iinfo(np.int64)
 PAGE = "pivot int, part int, page int, leaf boolean, entries array<long>, points array<long>, rest array<double>, radii array<double>, to_own array<double>"
 ARROW_PAGE = pa.schema(
     [("pivot", pa.int32()), ("part", pa.int32()), ("page", pa.int32()), ("leaf", pa.bool_()), ("entries", pa.list_(pa.int64())), ("points", pa.list_(pa.int64()))]
@@ -46,23 +46,33 @@ class Page(NamedTuple):
 
 
 def exact_kind(points: np.ndarray, other: np.ndarray) -> type:
-    """The number type for exact products: doubles where no sum can pass 2**53."""
-    reach = float(np.abs(points).max(initial=0)) * float(np.abs(other).max(initial=0)) * points.shape[-1]
-    return np.float64 if reach < 2**53 else np.int64
+    """The number type for exact products: doubles, longs, or Python's whole numbers where sums may pass 64 bits."""
+    reach = float(np.abs(points.astype(np.float64)).max(initial=0)) * float(np.abs(other.astype(np.float64)).max(initial=0)) * points.shape[-1]
+    return np.float64 if reach < 2**53 else np.int64 if reach < 2**62 else object
+
+
+def as_longs(inner: np.ndarray) -> np.ndarray:
+    return (np.clip(inner, LONGS.min, LONGS.max) if inner.dtype == object else inner).astype(np.int64)
 
 
 def products(points: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Exact integer products."""
+    """Exact integer products; those beyond 64 bits become the largest or least long."""
     kind = exact_kind(points, other)
-    return (points.astype(kind) @ other.astype(kind)).astype(np.int64)
+    return as_longs(points.astype(kind) @ other.astype(kind))
+
+
+def squares(points: np.ndarray) -> np.ndarray:
+    """Squared lengths, as doubles."""
+    points = points.astype(np.float64)
+    return (points * points).sum(axis=1)
 
 
 class MTree:
     """Builds the pages of one group of vectors; ``square`` is R^2."""
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, square: int):
+    def __init__(self, ids: np.ndarray, points: np.ndarray, square: float):
         self.ids, self.points, self.square = ids, points, square
-        self.rest = np.sqrt(np.maximum(0, square - (points * points).sum(axis=1)).astype(np.float64))
+        self.rest = np.sqrt(np.maximum(0, square - squares(points)))
         self.pages: list[Page | None] = []
         self.random = np.random.default_rng(len(ids))
         self._add(np.arange(len(ids)), None)
@@ -91,13 +101,13 @@ class MTree:
         return number
 
 
-def search(pages: dict[int, Page], square: int, query: np.ndarray, own: int, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
+def search(pages: dict[int, Page], square: float, query: np.ndarray, own: int, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and products of the ``k`` best vectors of a tree, ties to smaller ids.
 
     Vectors below the product ``floor`` need not be found. ``own`` is left out. Pages and query
     are of one number type that is exact for their products.
     """
-    length = int(query @ query)
+    length = float(query.astype(np.float64) @ query.astype(np.float64))
     slack = 1e-6 * (square**0.5 + length**0.5)
     ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -114,7 +124,7 @@ def search(pages: dict[int, Page], square: int, query: np.ndarray, own: int, k:
         if to_pivot is not None:
             possible = np.abs(to_pivot - page.to_own) - page.radii <= reach()
             near = near if possible.all() else np.flatnonzero(possible)
-        entries, inner = page.entries[near], (page.points[near] @ query).astype(np.int64)
+        entries, inner = page.entries[near], as_longs(page.points[near] @ query)
         if page.leaf:
             good = np.flatnonzero(inner >= floor)
             good = good[entries[good] != own]
@@ -126,7 +136,7 @@ def search(pages: dict[int, Page], square: int, query: np.ndarray, own: int, k:
             if len(ids) == k:
                 floor = max(floor, int(scores[-1]))
         else:
-            away = np.sqrt(np.maximum(0, length + square - 2 * inner))
+            away = np.sqrt(np.maximum(0, length + square - 2.0 * inner))
             for child, distance, radius in zip(entries.tolist(), away.tolist(), page.radii[near].tolist()):
                 heapq.heappush(waiting, (max(0.0, distance - radius), child, distance))
     return ids, scores
@@ -137,16 +147,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 
     Both tables have ``vec_id`` and ``vector`` (array of long). A query never finds its own id. Ties go to
     the smaller id; with fewer than ``k`` other vectors all are returned. Vectors that are null, empty, or
-    hold a null or a component beyond 2**26 take no part, nor do rows without an id.
+    hold a null take no part, nor do rows without an id. A product beyond 64 bits counts as the largest or least long.
     Vectors of unequal length are compared as if the shorter ended in zeros. Repeated
-    rows count once. Further columns are ignored.
+    rows count once, and of different vectors under one id the least does. Further columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "mtree")
-    usable = F.expr(f"vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null and abs(x) <= {LARGEST})")
-    vectors, queries = (t.select("vec_id", "vector").where(usable) for t in (vectors, queries))
-    norm = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)
+    usable = F.expr("vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null)")
+    vectors, queries = (one_each(t.select("vec_id", "vector").where(usable)) for t in (vectors, queries))
+    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     rows, width, square = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max(norm)).first()
     asked = queries.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     hits = "query_id long, vec_id long, score long"
@@ -160,7 +170,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     pivots = sample[: max(1, min(PIVOTS, len(sample), rows // GROUP_ROWS))]
 
     def away(points: np.ndarray) -> np.ndarray:
-        rest, other = (np.sqrt(np.maximum(0, square - (x * x).sum(axis=1)).astype(np.float64)) for x in (points, pivots))
+        rest, other = (np.sqrt(np.maximum(0, square - squares(x))) for x in (points, pivots))
         return np.sqrt(np.maximum(0, 2 * (square - products(points, pivots.T) - rest[:, None] * other)))
 
     def deal(batches):
@@ -188,10 +198,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
         """A row for each query and pivot whose group may hold one of its best vectors."""
         for batch in batches:
             ids, points = batch.column("vec_id").to_numpy(), matrix(batch.column("vector"), width)
-            known = np.where(ids[:, None] == sample_ids, np.iinfo(np.int64).min, products(points, sample.T))
-            floor = np.sort(known, axis=1)[:, -k] if known.shape[1] >= k else np.full(len(ids), np.iinfo(np.int64).min)
-            floor = np.maximum(floor, -(1 << 62))
-            length = (points * points).sum(axis=1)
+            known = np.where(ids[:, None] == sample_ids, LONGS.min, products(points, sample.T))
+            floor = np.sort(known, axis=1)[:, -k] if known.shape[1] >= k else np.full(len(ids), LONGS.min)
+            length = squares(points)
             distance = np.sqrt(np.maximum(0.0, (length + square)[:, None] - 2.0 * products(points, pivots.T)))
             limit = np.sqrt(np.maximum(0.0, length + square - 2.0 * floor)) + 1e-6 * (square**0.5 + np.sqrt(length))
             for pivot, (radius, n) in groups.items():

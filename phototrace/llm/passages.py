@@ -177,8 +177,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "passages")
-    docs = docs.drop("n_words", "n_removed", "row_key", "runs", "cuts")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    # Further columns are kept apart, so that they may have any names.
+    further = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    packed = [F.struct(*[F.col(f"`{c}`") for c in further]).alias("further")] if further else []
+    keyed = docs.select("doc_id", "text", *packed, F.xxhash64("doc_id", "text").alias("row_key"))
 
     runs_schema = "doc_id long, row_key long, anchor long, content long, at int, windows int"
     _runs(keyed.where("doc_id is not null"), window).write.parquet(f"{folder}/runs")
@@ -219,7 +221,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
         .groupBy("row_key")
         .agg(F.collect_list(F.struct((F.col("from") + F.col("at")).alias("at"), (F.col("from") + F.col("to")).alias("to"))).alias("cuts"))
     )
-    return _cut_words(keyed.join(cuts, "row_key", "left"))
+    columns = [F.col("further")[c].alias(c) if c in further else F.col(c) for c in docs.columns if c not in ("n_words", "n_removed")]
+    return _cut_words(keyed.join(cuts, "row_key", "left")).select(*columns, "n_words", "n_removed")
 
 
 def passage_digests(docs: DataFrame, window: int = 50) -> DataFrame:

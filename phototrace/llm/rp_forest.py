@@ -16,17 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototrace.llm.vectors import finite, matrix, ranked
+from phototrace.llm.vectors import finite, matrix, one_each, ranked
 from phototrace.session import new_run_dir, ship_package
 
 SAMPLE_ROWS = 50_000
 TREES = 10
-LEAF_ROWS = 200
-SHARE = 0.8
+LEAF_ROWS = 50
 LEAST_LEAVES = 4
+QUERY_ROWS = 256
 PART_ROWS = 16_384
 
 
+def share_searched(rows: int) -> float:
+    """The share of a table that a query is compared with, for a recall of about 0.93.
+
+    It falls as the table grows: neighbours come closer, while chance pairs stay as far as they are. The law was
+    measured on vectors without clusters, the hardest kind; others need less.
+    """
+    return min(1.0, 0.62 * (5000 / rows) ** 0.28)
+
+
 class Forest:
     """Split nodes of all trees in flat arrays; leaves have negative numbers from -1 down."""
 
@@ -64,12 +73,12 @@ class Forest:
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf of each point in each tree, one column per tree."""
-        high = points @ self.normals.T > self.medians
         children = np.array(self.children, np.int64).reshape(-1, 2)
         nodes = np.tile(np.array(self.roots), (len(points), 1))
         while (inner := nodes >= 0).any():
-            row = np.nonzero(inner)[0]
-            nodes[inner] = children[nodes[inner], high[row, nodes[inner]].astype(int)]
+            row, node = np.nonzero(inner)[0], nodes[inner]
+            high = np.einsum("ij,ij->i", points[row], self.normals[node]) > self.medians[node]
+            nodes[inner] = children[node, high.astype(int)]
         return nodes
 
     def leaves_for(self, points: np.ndarray, wanted: int) -> list[list[int]]:
@@ -107,23 +116,24 @@ def cosines(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,kj->ik", queries, points) / (lengths[0][:, None] * lengths[1])
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = TREES, share: float = SHARE) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = TREES, share: float | None = None) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id, rank, vec_id, score`` (the cosine).
 
     Both tables have ``vec_id`` and ``vector`` (array of float or double). Trees are fitted to ``SAMPLE_ROWS``
     vectors, drawn by a hash of their ids; all vectors are indexed. A query looks at the leaves that
     hold ``share`` times the rows of one tree, over all trees: the larger, the more neighbours
-    are found. At least ``LEAST_LEAVES`` leaves per tree are visited.
+    are found. It is that of :func:`share_searched` unless given. At least ``LEAST_LEAVES`` leaves per tree are visited.
 
     A query never finds its own id; ties go to the smaller id. Vectors that are null, empty, all zero or hold a
     null or non-finite component take no part, nor do rows without an id. Shorter vectors are
-    compared as if they ended in zeros; repeated rows count once; further columns are ignored.
+    compared as if they ended in zeros; repeated rows count once, and of different vectors under one id the
+    least does; further columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "forest")
     usable = F.col("vec_id").isNotNull() & finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
-    vectors, queries = (t.select("vec_id", "vector").where(usable) for t in (vectors, queries))
+    vectors, queries = (one_each(t.select("vec_id", "vector").where(usable)) for t in (vectors, queries))
     kind = vectors.schema["vector"].dataType.simpleString()
     rows, width = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     asked, query_width = queries.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
@@ -135,7 +145,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
     drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
     sample = unit(matrix(drawn.column("vector"), width))
     shared = spark.sparkContext.broadcast(Forest(sample, trees, LEAF_ROWS))
-    wanted = max(LEAST_LEAVES * trees, round(share * shared.value.leaves / trees))
+    wanted = max(LEAST_LEAVES * trees, round((share or share_searched(rows)) * shared.value.leaves / trees))
 
     def index(batches):
         for batch in batches:
@@ -144,7 +154,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
                 yield pa.RecordBatch.from_arrays([pa.array(leaf), *batch.columns], names=["leaf", "vec_id", "vector"])
 
     def visit(batches):
-        for batch in batches:
+        for batch in (b.slice(at, QUERY_ROWS) for b in batches for at in range(0, b.num_rows, QUERY_ROWS)):
             found = shared.value.leaves_for(unit(matrix(batch.column("vector"), width)), wanted)
             row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
             yield pa.RecordBatch.from_arrays([pa.array([leaf for f in found for leaf in f]), *(c.take(row) for c in batch.columns)], names=["leaf", "query_id", "vector"])

@@ -14,6 +14,11 @@ def finite(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
 
 
+def one_each(vectors: DataFrame) -> DataFrame:
+    """``vec_id, vector`` with one row per id: of several vectors under one id the least."""
+    return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """One row per vector; components that shorter vectors lack are zero."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -138,3 +138,10 @@ def test_token_ids_keep_the_order_of_the_mixture(spark, tmp_path):
     found = corpus_pipeline.encode_texts(spark, spark.read.parquet(str(tmp_path / "docs")), str(tmp_path))
     assert [r.doc_id for r in found.select("doc_id", "position").collect()] != list(range(3000))
     assert [r.doc_id for r in found.orderBy("position").select("doc_id").collect()] == list(range(3000))
+
+
+def test_mixture_keeps_columns_of_any_name(odd_docs):
+    named = odd_docs.selectExpr("*", "n_chars as id", "lang as parts", "lang as part", "n_chars as drawn", "lang as doc", "lang as `a.b`")
+    mixed = mix_sources(named)
+    assert mixed.columns == [*named.columns, "slot"]
+    assert {tuple(r) for r in mixed.drop("slot").collect()} == {tuple(r) for r in named.collect()}

@@ -134,3 +134,10 @@ def test_texts_without_repeats_stay_as_they_are(odd_docs, no_docs):
     after = remove_repeated_passages(odd_docs.withColumnRenamed("lang", "n_words")).where("n_removed = 0 and doc_id is not null").collect()
     assert len(after) > 8 and all(before[r.doc_id] == r.text for r in after)
     assert passage_digests(no_docs).count() == 0
+
+
+def test_further_columns_of_any_name_stay(odd_docs):
+    named = odd_docs.selectExpr("lang as runs", "doc_id", "text", "source as row_key", "n_chars as cuts", "n_chars as `further`", "lang as `a.b`")
+    left = remove_repeated_passages(named)
+    assert left.columns == [*named.columns, "n_words", "n_removed"]
+    assert Counter(tuple(r) for r in left.drop("text", "n_words", "n_removed").collect()) == Counter(tuple(r) for r in named.drop("text").collect())

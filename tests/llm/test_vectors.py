@@ -72,3 +72,42 @@ def test_few_or_no_vectors(spark):
     assert [r.vec_id for r in nearest_neighbours(close, close.where("vec_id = 0")).orderBy("rank").collect()] == [7, 50]
     for search, t in ((top_products, few), (nearest_neighbours, close)):
         assert search(t.where("false"), t).count() == search(t, t.where("false")).count() == 0
+
+
+def test_repeated_neighbours_leave_room_for_others(spark):
+    rows = [(0, [9, 1]), *[(1, [9, 2])] * 5, (2, [8, 1]), (3, [7, 1]), (4, [-5, 0])]
+    whole = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    assert [r.vec_id for r in top_products(whole, whole.where("vec_id = 0"), 3).orderBy("rank").collect()] == [1, 2, 3]
+    close = whole.withColumn("vector", F.col("vector").cast("array<double>"))
+    assert {r.vec_id for r in nearest_neighbours(close, close.where("vec_id = 0"), 3).collect()} == {1, 2, 3}
+
+
+def test_products_of_any_size_are_exact(spark):
+    random = np.random.default_rng(5)
+    reach = [3, 2**20, 2**29, 2**31 + 7, 2**40]
+    rows = [(i, [int(x) for x in random.integers(-reach[i % 5], reach[i % 5], 4)]) for i in range(200)]
+    whole = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found: dict[int, list] = {}
+    for r in top_products(whole, whole).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for query, vector in rows:
+        scores = [(-min(2**63 - 1, max(-(2**63), sum(a * b for a, b in zip(vector, other)))), i) for i, other in rows if i != query]
+        assert found[query] == [(i, -s) for s, i in sorted(scores)[:5]]
+
+
+def test_less_of_a_larger_table_is_searched():
+    """Vectors without clusters, whose neighbours are the hardest to find."""
+    shares = []
+    for size in (4_000, 50_000):
+        points = rp_forest.unit(np.random.default_rng(6).normal(size=(size, 32)))
+        forest = rp_forest.Forest(points, rp_forest.TREES, rp_forest.LEAF_ROWS)
+        leaves, asked = forest.leaf_of(points), range(0, size, size // 100)
+        wanted = round(rp_forest.share_searched(size) * forest.leaves / rp_forest.TREES)
+        hits, seen = 0, 0.0
+        for query, own in zip(asked, forest.leaves_for(points[list(asked)], wanted)):
+            reached = np.isin(leaves, own).any(axis=1)
+            hits += reached[np.argsort(-(points @ points[query]))[1:6]].sum()
+            seen += reached.mean() / len(asked)
+        assert hits >= 0.9 * 5 * len(asked)
+        shares.append(seen)
+    assert shares[1] < 0.35 and shares[1] < 0.7 * shares[0]
