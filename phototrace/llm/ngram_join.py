@@ -1,9 +1,8 @@
-"""Near-duplicate documents: a Jaccard self-join on word sequences through an LSH forest.
+"""Near-duplicate documents: a Jaccard self-join on word sequences through bands of MinHash values.
 
-Each text is the set of its five-word sequences. A forest of MinHash signatures keeps one
-label per tree; texts whose labels share a prefix hang below one node of that tree's sorted
-prefix trie. Prefixes are shortened from the full label until even a pair that is only just
-similar enough meets in some tree with the target probability. Every pair below a common node is
+Each text is the set of its five-word sequences. A signature has one label per tree, and texts whose
+labels begin alike meet below one node. How much of a label has to agree follows from the target: a pair that
+is only just similar enough meets in some tree with the wanted probability. Every pair below a common node is
 then compared exactly, in the first tree where it meets, so no pair counts twice.
 """
 
