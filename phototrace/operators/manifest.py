@@ -25,7 +25,7 @@ def drop_non_content(objects: DataFrame) -> DataFrame:
     """Drop sidecars, folder placeholders and macOS metadata (case-sensitive tests).
 
     A key goes when it ends with ``url.txt`` or ``job_data.txt`` (so ``old_url_x.txt``
-    goes too), ends with ``/``, contains ``/__MACOSX/``, or its base name starts with
+    stays), ends with ``/``, contains ``/__MACOSX/``, or its base name starts with
     ``._``.
     """
     key = F.col("key")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from phototrace.functions import perceptual, pixels
+from phototrace.operators.images import VARIANTS
 from tests import plain_codecs as codecs
 
 
@@ -235,3 +236,25 @@ def test_wider_hashes():
     assert len(perceptual.to_hex(wide, 256)) == 64
     assert len(perceptual.to_hex(perceptual.ahash(g, hash_size=12), 144)) == 36
     assert perceptual.phash(g) == perceptual.phash(g, hash_size=8)
+
+
+def centre_of_light(gray: np.ndarray) -> tuple[float, float]:
+    """Row and column of what is brighter than mid gray, counted from the middle of the raster."""
+    light = np.maximum(gray.astype(float) - 128, 0)
+    rows, columns = np.indices(gray.shape)
+    return tuple((light * at).sum() / light.sum() - (side - 1) / 2 for at, side in zip((rows, columns), gray.shape))
+
+
+def test_rotation_turns_counter_clockwise_and_zoom_moves_outwards():
+    spot = np.full((64, 64), 128, np.uint8)
+    spot[30:34, 50:54] = 255  # right of the middle, 20 pixels away
+    row, column = centre_of_light(spot)
+    assert (row, column) == (0, 20)
+    for name, sign in (("rot_5", -1), ("rot_-5", 1)):
+        row, column = centre_of_light(VARIANTS[name](spot))
+        assert abs(row - sign * 20 * np.sin(np.radians(5))) < 0.2 and abs(column - 20 * np.cos(np.radians(5))) < 0.2
+    for name, kept in (("zoom_10", 57), ("zoomed_5_percent", 60)):  # of 64 pixels, from the offset (64 - kept) // 2
+        row, column = centre_of_light(VARIANTS[name](spot))
+        first = (64 - kept) // 2
+        for found, place in ((row, 31.5), (column, 51.5)):
+            assert abs(found - ((place - first + 0.5) * 64 / kept - 0.5 - 31.5)) < 0.2
