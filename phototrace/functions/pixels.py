@@ -23,13 +23,6 @@ def to_gray(img: np.ndarray) -> np.ndarray:
     return luma.astype(np.uint8)
 
 
-def is_gray(img: np.ndarray) -> bool:
-    """True when the raster has one channel or equal red, green and blue everywhere."""
-    if img.ndim == 2:
-        return True
-    return bool(np.array_equal(img[:, :, 0], img[:, :, 1]) and np.array_equal(img[:, :, 1], img[:, :, 2]))
-
-
 def _bicubic(x: np.ndarray) -> np.ndarray:
     a = -0.5
     x = np.abs(x)

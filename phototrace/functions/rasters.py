@@ -46,19 +46,22 @@ def _compiled(spark: SparkSession) -> bytes:
         return jar.read_bytes()
 
 
-def decoded(spark: SparkSession, content: Column) -> Column:
-    """The raster of an encoded image, or the reason why there is none; see :func:`raster`."""
+def decoded(spark: SparkSession, content: Column, size: tuple[int, int] | None = None) -> Column:
+    """The raster of an encoded image, or the reason why there is none; see :func:`raster`.
+
+    Images of more pixels than ``size`` (width, height) are resized to it (bicubic) before they leave the JVM.
+    """
     application = spark.sparkContext.applicationId
     if application not in _ADDED:
         jar = store_file(spark, "decoder.jar", _compiled(spark))
         spark.sql(f"ADD JAR '{jar}'")
         _ADDED.add(application)
     spark.udf.registerJavaFunction("decode_image", CLASS, BinaryType())
-    return F.call_function("decode_image", content)
+    return F.call_function("decode_image", content, *[F.lit(side) for side in size or (0, 0)])
 
 
 def raster(decoded_bytes: bytes) -> np.ndarray:
-    """``uint8`` samples of shape (h, w) for gray or (h, w, 3) for colour.
+    """``uint8`` samples: (h, w) where red, green and blue are equal everywhere, else (h, w, 3).
 
     Raises :class:`DecodeError` where the content was no image.
     """

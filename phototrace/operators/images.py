@@ -111,8 +111,8 @@ def _passthrough(df: DataFrame, drop: set[str]) -> list[StructField]:
     return [f for f in df.schema.fields if f.name not in drop]
 
 
-def _with_rasters(df: DataFrame, content_col: str) -> DataFrame:
-    return df.withColumn(content_col, coded.decoded(df.sparkSession, F.col(content_col)))
+def _with_rasters(df: DataFrame, content_col: str, size: tuple[int, int] | None) -> DataFrame:
+    return df.withColumn(content_col, coded.decoded(df.sparkSession, F.col(content_col), size))
 
 
 def _reason(exc: Exception) -> str:
@@ -169,7 +169,7 @@ def hash_images(
             for i, content in enumerate(contents):
                 try:
                     img = coded.raster(content)
-                    if gray_only and not pixels.is_gray(img):
+                    if gray_only and img.ndim == 3:
                         continue
                     if size is not None:
                         gray = pixels.normalize(img, size[0], size[1])
@@ -190,7 +190,7 @@ def hash_images(
             yield from pa.Table.from_arrays(arrays, names=out_names).to_batches()
 
     ship_package(df.sparkSession)
-    return _with_rasters(df, content_col).mapInArrow(run, schema)
+    return _with_rasters(df, content_col, size).mapInArrow(run, schema)
 
 
 def decode_rasters(
@@ -225,7 +225,7 @@ def decode_rasters(
             for name, content in zip(names, contents):
                 try:
                     img = coded.raster(content)
-                    if gray_only and not pixels.is_gray(img):
+                    if gray_only and img.ndim == 3:
                         continue
                     gray = pixels.normalize(img, *size) if size else pixels.to_gray(img)
                     h, w = gray.shape
@@ -242,7 +242,7 @@ def decode_rasters(
             yield pa.RecordBatch.from_pydict(rows, schema=arrow_schema)
 
     ship_package(df.sparkSession)
-    return _with_rasters(df, content_col).mapInArrow(run, schema)
+    return _with_rasters(df, content_col, size).mapInArrow(run, schema)
 
 
 def _raster(pixels_bytes: bytes, width: int, height: int) -> np.ndarray:
@@ -321,23 +321,7 @@ def _arrow_schema(schema: StructType) -> pa.Schema:
 
 def decode_errors(df: DataFrame, content_col: str = "content") -> DataFrame:
     """The input columns except ``content_col`` plus ``error``: NULL when the bytes
-    decode as an image, else why not. Pixels never leave the task."""
-    keep = _passthrough(df, {content_col})
-    names = [f.name for f in keep]
-    schema = StructType(keep + [StructField("error", StringType())])
-
-    def run(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            errors = []
-            for content in table.column(content_col).to_pylist():
-                try:
-                    coded.raster(content)
-                    errors.append(None)
-                except Exception as exc:  # whatever is wrong with one image, the others go on
-                    errors.append(_reason(exc))
-            arrays = [table.column(n) for n in names] + [pa.array(errors, pa.string())]
-            yield from pa.Table.from_arrays(arrays, names=names + ["error"]).to_batches()
-
-    ship_package(df.sparkSession)
-    return _with_rasters(df, content_col).mapInArrow(run, schema)
+    decode as an image, else why not. Pixels never leave the JVM."""
+    found = coded.decoded(df.sparkSession, F.col(content_col), (1, 1))
+    reason = F.when(F.hex(F.substring(found, 1, 1)) == "00", F.decode(F.substring(found, 2, 1000), "UTF-8"))
+    return df.withColumn("error", reason).drop(content_col)
