@@ -10,6 +10,7 @@ Words not met before take these steps together, as the rows of a matrix.
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -73,6 +74,32 @@ class PairRanks:
         return found
 
 
+def merge_long(parts: list[int], ranks: dict[int, int], merged: np.ndarray) -> list[int]:
+    """The same merges for one long word, in time that hardly grows faster than the word.
+
+    A queue gives the pairs by rank, then place; parts are linked to their neighbours.
+    ``ranks`` is keyed by the left id shifted by 20 bits, plus the right id.
+    """
+    end = len(parts)
+    before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+    queue = [(ranks[pair], i) for i in range(end - 1) if (pair := parts[i] << 20 | parts[i + 1]) in ranks]
+    heapq.heapify(queue)
+    while queue:
+        rank, at = heapq.heappop(queue)
+        right = after[at]
+        # A pair is out of date if one of its parts has merged since.
+        if parts[at] < 0 or right == end or ranks.get(parts[at] << 20 | parts[right]) != rank:
+            continue
+        parts[at], parts[right] = int(merged[rank]), -1
+        after[at] = after[right]
+        if after[at] < end:
+            before[after[at]] = at
+        for left in (before[at], at):
+            if left >= 0 and after[left] < end and (pair := parts[left] << 20 | parts[after[left]]) in ranks:
+                heapq.heappush(queue, (ranks[pair], left))
+    return [part for part in parts if part >= 0]
+
+
 class BytePairCodec:
     """Encoder and decoder of one byte-level vocabulary, given as its JSON text."""
 
@@ -86,7 +113,8 @@ class BytePairCodec:
         for char, byte in to_byte.items():
             self.byte_ids[byte] = vocab[char]
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"]]
-        self.ranks = PairRanks(np.array([vocab[a] << 20 | vocab[b] for a, b in merges]))
+        pairs = [vocab[a] << 20 | vocab[b] for a, b in merges]
+        self.ranks, self.rank_of = PairRanks(np.array(pairs)), {pair: rank for rank, pair in enumerate(pairs)}
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int32)
         self.token_bytes = {i: bytes(to_byte[c] for c in token) for token, i in vocab.items()}
         self.token_bytes |= {i: text.encode() for text, i in self.special.items()}
@@ -105,7 +133,8 @@ class BytePairCodec:
         while at < len(order):
             width = int(sizes[order[at]])
             if width > SHORT:
-                found[order[at]] = self._merge_long(words[order[at]])
+                parts = self.byte_ids[np.frombuffer(words[order[at]], np.uint8)].tolist()
+                found[order[at]] = np.array(merge_long(parts, self.rank_of, self.merged), np.int32).tobytes()
                 at += 1
                 continue
             end = int(np.searchsorted(sizes[order], width + 3, side="right"))
@@ -114,20 +143,6 @@ class BytePairCodec:
             at = end
         return found
 
-    def _merge_long(self, word: bytes) -> bytes:
-        """The same steps for one long word, whose deletions are plain block moves."""
-        parts, size = self.byte_ids[np.frombuffer(word, np.uint8)], len(word)
-        ranks = np.append(self.ranks(parts[:-1], parts[1:]), NO_MERGE)
-        while (least := ranks[(at := int(ranks[:size].argmin()))]) != NO_MERGE:
-            parts[at] = self.merged[least]
-            parts[at + 1 : size - 1] = parts[at + 2 : size]
-            ranks[at : size - 1] = ranks[at + 1 : size]
-            size -= 1
-            low, high = max(at - 1, 0), min(at + 1, size - 1)
-            ranks[low:high] = self.ranks(parts[low:high], parts[low + 1 : high + 1])
-            ranks[size - 1] = NO_MERGE
-        return parts[:size].tobytes()
-
     def _merge_rows(self, words: list[bytes], sizes: np.ndarray, rows: np.ndarray, found: list[bytes]) -> None:
         width = int(sizes[rows].max())
         parts = self.byte_ids[np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in rows), np.uint8)].reshape(len(rows), width)

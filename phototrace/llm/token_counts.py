@@ -3,7 +3,7 @@
 Words that were not met before are held together as ragged arrays: one flat array of
 symbols and the sequence each belongs to. In every round each sequence merges all places
 of its lowest-ranked pair at once, and the arrays are compacted. The symbols that survive
-are the tokens.
+are the tokens. A word of thousands of bytes would need thousands of rounds, so it merges alone.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phototrace.llm.arrow_text import pieces
-from phototrace.llm.bpe import NO_MERGE, PairRanks, byte_characters, tokenizer_text
+from phototrace.llm.bpe import NO_MERGE, PairRanks, byte_characters, merge_long, tokenizer_text
 from phototrace.session import ship_package
 
 CACHED_CHUNKS = 500_000
+LONG_WORD = 2000
 
 
 def normalized(text: str) -> str:
@@ -46,7 +47,8 @@ class WordCounter:
         for char, byte in byte_characters().items():
             self.inner[byte], self.last[byte] = vocab[char], vocab[char + end]
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"]]
-        self.ranks = PairRanks(np.array([vocab[a] << 20 | vocab[b] for a, b in merges]))
+        pairs = [vocab[a] << 20 | vocab[b] for a, b in merges]
+        self.ranks, self.rank_of = PairRanks(np.array(pairs)), {pair: rank for rank, pair in enumerate(pairs)}
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.cache: dict[str, int] = {}
 
@@ -58,6 +60,12 @@ class WordCounter:
         ends = np.cumsum(sizes) - 1
         symbols[ends] = self.last[data[ends]]
         counts = np.zeros(len(words), np.int64)
+        long = np.flatnonzero(sizes > LONG_WORD)
+        for i in long:
+            counts[i] = len(merge_long(symbols[ends[i] + 1 - sizes[i] : ends[i] + 1].tolist(), self.rank_of, self.merged))
+        if len(long):
+            short = (sizes <= LONG_WORD)[owner]
+            symbols, owner = symbols[short], owner[short]
         while len(symbols):
             ranks = np.append(np.where(owner[:-1] == owner[1:], self.ranks(symbols[:-1], symbols[1:]), NO_MERGE), NO_MERGE)
             firsts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from hypothesis import given, settings
@@ -40,6 +41,15 @@ def test_runs_of_blanks_do_not_depend_on_earlier_texts(tokenizers_dir):
         assert codec.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_words_equal_the_library(tokenizers_dir):
+    letters = random.Random(5)
+    words = ["".join(letters.choices("etaoinshr", k=60_000)), "a" * 20_001, "ab" * 5000 + "é" * 3000, "".join(letters.choices("the", k=2001))]
+    definition, library = load(tokenizers_dir, "byte_bpe_50k.json")
+    assert [ids.tolist() for ids in codec_of(definition).encode(words)] == [library.encode(w, add_special_tokens=False).ids for w in words]
+    definition, library = load(tokenizers_dir, "word_bpe_49k.json")
+    assert counter_of(definition).count(words) == [len(library.encode(w, add_special_tokens=False).ids) for w in words]
+
+
 def test_any_ids_decode_as_the_library_does(tokenizers_dir):
     definition, library = load(tokenizers_dir, "byte_bpe_50k.json")
     ids = np.random.default_rng(0).integers(0, 50257, 500)
