@@ -3,7 +3,8 @@
 Archives are text, as their payloads are, so Spark's own writer stores them and commits
 each file once. Reading an archive gives one run of index entries, sorted by URL key and
 time and stored in the shared folder. Runs are merged by key range: every task takes its
-range out of all runs and merges them through a loser tree.
+range out of all runs and merges them through a loser tree. There are as many ranges as keep
+each to about the same number of entries, however many captures there are.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phototrace.session import new_run_dir, ship_package
+from phototrace.session import default_parallelism, new_run_dir, ship_package
 
 LEAST_REVISIT_BYTES = 1000
 ARCHIVE_RECORDS = 4000
+RANGE_ENTRIES = 200_000
 ENTRY = "url_key string, captured_at timestamp, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 ARROW_ENTRY = pa.schema(
     [
@@ -66,12 +68,15 @@ def write_archives(captures: DataFrame, folder: str, archive_records: int = ARCH
     escaped = given
     for code in [*range(33), 127]:
         escaped = F.replace(escaped, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    # Counted from 1970 without a time zone, so that the session's zone has no part in it.
+    since = F.make_dt_interval(secs=F.unix_seconds("captured_at").cast("decimal(18,6)"))
+    date = F.replace((F.lit("1970-01-01").cast("timestamp_ntz") + since).cast("string"), F.lit(" "), F.lit("T"))
     url = F.when(given.rlike(r"[\x00-\x20\x7f]"), escaped).otherwise(given)
     record = lines(
         "WARC/1.1\r\nWARC-Type: ", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
         "\r\nWARC-Record-ID: <urn:page:", F.col("page_id").cast("string"),
-        ">\r\nWARC-Date: ", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        "\r\nWARC-Target-URI: ", url,
+        ">\r\nWARC-Date: ", date,
+        "Z\r\nWARC-Target-URI: ", url,
         "\r\nWARC-Payload-Digest: sha1:", F.col("payload_digest"),
         F.when(revisit, lines(
             "\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:",
@@ -197,7 +202,8 @@ def capture_history(runs: DataFrame) -> DataFrame:
                 held = []
         yield pa.RecordBatch.from_pylist(held, schema=ARROW_ENTRY)
 
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, ENTRY)
+    ranges = max(default_parallelism(runs.sparkSession), -(-runs.count() // RANGE_ENTRIES))
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(merge, ENTRY)
 
 
 def archive_captures(captures: DataFrame) -> DataFrame:
