@@ -6,12 +6,17 @@ user. Spans mark the characters that a model should learn: the assistant's own w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNNAMED = "unnamed"
 
 
+def _without_markers(words: Column) -> Column:
+    """Words in which ``<|im_start|>`` and ``<|im_end|>`` have a blank after ``<|``, so that they open or close no turn."""
+    return F.regexp_replace(words, r"<\|(?=im_(start|end)\|>)", "<| ")
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -31,21 +36,22 @@ def rotate_perspectives(
     Turns by ``system`` are instructions: every view shows them, none is rendered for them;
     a conversation of nothing else gives no row. Turns are in order of their number, then of
     speaker and text; repeated turns are all rendered. A null text is empty, a null speaker
-    is called ``unnamed``, turns without a number form part -1, and rows without a conversation
+    is called ``unnamed``, markers of turns inside a text or name are broken up by a blank, line
+    breaks in a name become blanks, turns without a number form part -1, and rows without a conversation
     id form one conversation. Further columns are ignored.
     """
     said = turns.select(
         F.col(conversation).alias("conv_id"),
         F.col(turn).alias("at"),
         F.coalesce(F.col(speaker), F.lit(UNNAMED)).alias("speaker"),
-        F.coalesce(F.col(text), F.lit("")).alias("said"),
+        _without_markers(F.coalesce(F.col(text), F.lit(""))).alias("said"),
     )
     people = said.where(F.col("speaker") != system).select(F.col("conv_id").alias("conv"), F.col("speaker").alias("assistant")).distinct()
     own = F.col("speaker") == F.col("assistant")
     head = (
         F.when(own, F.lit("<|im_start|>assistant\n"))
         .when(F.col("speaker") == system, F.lit("<|im_start|>system\n"))
-        .otherwise(F.concat(F.lit("<|im_start|>user name="), F.col("speaker"), F.lit("\n")))
+        .otherwise(F.concat(F.lit("<|im_start|>user name="), _without_markers(F.translate("speaker", "\r\n", "  ")), F.lit("\n")))
     )
     shown = said.join(people, F.col("conv_id").eqNullSafe(F.col("conv"))).select(
         "conv_id",
