@@ -24,6 +24,8 @@ from phototrace.session import new_run_dir
 BROADCAST_SOURCES = 10_000
 PART_DOCS = 1000
 STORED_SLOTS = 1_000_000
+LISTED_LAPS = 1000
+SCHEDULE = "id int, block long, lap long, slot long"
 
 
 def earliest_deadline_first(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int]]:
@@ -51,15 +53,16 @@ def earliest_deadline_first(weights: list[float], blocks: list[int]) -> Iterator
 
 
 def _store_schedule(spark: SparkSession, weights: list[float], blocks: list[int]) -> DataFrame:
-    """One row per slot: ``id, block, slot``; a source that runs out begins anew with block 0."""
+    """One row per slot: ``id, block, lap, slot``; a source that runs out begins its next lap with block 0."""
     folder = new_run_dir(spark, "mixture")
     slots = earliest_deadline_first(weights, blocks)
     at = 0
     while piece := list(itertools.islice(slots, STORED_SLOTS)):
-        columns = [pa.array([i for i, _ in piece], pa.int32()), pa.array([n % blocks[i] for i, n in piece], pa.int64()), pa.array(range(at, at + len(piece)), pa.int64())]
-        spark.createDataFrame(pa.table(columns, names=["id", "block", "slot"])).write.mode("append").parquet(folder)
+        laps, own = zip(*(divmod(n, blocks[i]) for i, n in piece))
+        columns = [pa.array([i for i, _ in piece], pa.int32()), pa.array(own, pa.int64()), pa.array(laps, pa.int64()), pa.array(range(at, at + len(piece)), pa.int64())]
+        spark.createDataFrame(pa.table(columns, names=["id", "block", "lap", "slot"])).write.mode("append").parquet(folder)
         at += len(piece)
-    return spark.read.schema("id int, block long, slot long").parquet(folder)
+    return spark.read.schema(SCHEDULE).parquet(folder)
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.9, block_docs: int = 16) -> DataFrame:
@@ -85,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     sizes.sort(key=lambda s: (s[0] is not None, s[0]))
     wanted = [(source, n, float(n) ** smoothing if weights is None else float(weights.get(source or "", 0))) for source, n in sizes]
     wanted = [s for s in wanted if s[2] > 0]
-    schedule = _store_schedule(spark, [w for *_, w in wanted], [-(-n // block_docs) for _, n, _ in wanted]) if wanted else spark.createDataFrame([], "id int, block long, slot long")
+    schedule = _store_schedule(spark, [w for *_, w in wanted], [-(-n // block_docs) for _, n, _ in wanted]) if wanted else spark.createDataFrame([], SCHEDULE)
     sources = spark.createDataFrame([(i, source, -(-n // PART_DOCS)) for i, (source, n, _) in enumerate(wanted)], "id int, mixed_source string, parts long")
     if len(wanted) <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
@@ -97,9 +100,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     earlier = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = dealt.groupBy("id", "part").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     held = F.sequence(F.floor(F.col("before") / block_docs), F.floor((F.col("before") + F.col("n") - 1) / block_docs))
-    slots = schedule.groupBy("id", "block").agg(F.collect_list("slot").alias("slots"))
+    # A small source with a large weight has many laps. Each row lists the slots of some of them only;
+    # in the last such row the blocks at the end of the source may be missing.
+    slots = schedule.groupBy("id", "block", F.floor(F.col("lap") / LISTED_LAPS).alias("laps")).agg(F.collect_list("slot").alias("slots"))
     places = parts.select("id", "part", "before", F.explode(held).alias("block")).join(slots, ["id", "block"])
-    places = places.groupBy("id", "part", "before").agg(F.sort_array(F.collect_list(F.struct("block", "slots"))).alias("places"))
+    places = places.groupBy("id", "part", "before", "laps").agg(F.sort_array(F.collect_list(F.struct("block", "slots"))).alias("places"))
     numbered = dealt.withColumn("number", F.row_number().over(Window.partitionBy("id", "part").orderBy("drawn")) - 1)
     own = F.floor((F.col("before") + F.col("number")) / block_docs) - F.floor(F.col("before") / block_docs)
     mixed = numbered.join(places, ["id", "part"]).select("doc", "drawn", F.explode(F.get("places", own.cast("int"))["slots"]).alias("slot"))

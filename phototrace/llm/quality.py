@@ -21,6 +21,7 @@ from phototrace.session import ship_package
 
 PASSAGE_WORDS = 100
 TRAINING_DOCS = 8000
+TRAINING_BYTES = 100_000_000
 WORD_BUCKETS = 64
 # Groups of bytes whose neighbourhoods describe the look of a text.
 BYTE_GROUPS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b"\t\r\v\f", b".", b",", b"!?", b"'\"`", b"()[]{}<>", b"-_", b"|", b":;", b"#$%&*+/=@\\^~"]
@@ -129,15 +130,34 @@ class AttentionModel:
                     self.weights[k] = self.weights[k] - now * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-7)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> AttentionModel:
-    """Fit a model to up to ``max_docs`` labelled documents, drawn by a hash of their ids.
+def training_sample(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> DataFrame:
+    """``doc_id, text, quality`` of up to ``max_docs`` labelled documents, drawn by a hash of their ids.
+
+    Their whole texts hold ``max_bytes`` at most. No id takes more than a hundredth of that, so that
+    neither a very long text nor an id with very many rows displaces the others.
+    """
+    drawn = labels.where("quality in (0, 1) and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "quality")), "doc_id")
+    # Even an empty text has features, which take about as much memory as those of 500 bytes.
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 500)
+    sizes = labelled.groupBy("doc_id").agg(size.alias("size")).select(F.xxhash64("doc_id"), "doc_id", "size").where(F.col("size") <= max_bytes // 100)
+    chosen, total = [], 0
+    for _, doc_id, taken in sorted(sizes.collect()):
+        if total + taken <= max_bytes:
+            chosen.append((doc_id,))
+            total += taken
+    ids = docs.sparkSession.createDataFrame(chosen, T.StructType([docs.schema["doc_id"]]))
+    return labelled.join(F.broadcast(ids), "doc_id")
+
+
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> AttentionModel:
+    """Fit a model to a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; other values are left out). Features are made
     where the texts are; the driver gets those of the sample only. Without any labelled
     document the model stays as it was drawn.
     """
-    drawn = labels.where("quality in (0, 1) and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "quality")), "doc_id")
+    sample = training_sample(docs, labels, max_docs, max_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from phototrace.llm.chat import rotate_perspectives
 from phototrace.llm.mixing import earliest_deadline_first, mix_sources
-from phototrace.llm.quality import classify
+from phototrace.llm.quality import classify, training_sample
 from phototrace.llm.warc import archive_captures, merged, url_key
 from tests.llm.conftest import SCHEMA, made_up_text
 
@@ -33,6 +33,18 @@ def test_quality_of_held_out_documents(spark, odd_docs, no_docs):
     assert classify(no_docs, known.where("false")).count() == 0
 
 
+def test_training_texts_are_bounded_in_all(spark):
+    texts = [(i, "word " * 100) for i in range(300)] + [(300, "long " * 10_000), *[(301, None)] * 50, (302, None), (303, "unlabelled")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.range(303).selectExpr("id as doc_id", "int(id % 2) as quality")
+    # A text of 500 bytes counts as 1000: up to 200 fit, the long text and the id with 50 rows do not.
+    found = training_sample(docs, labels, max_bytes=200_000).collect()
+    ids = {r.doc_id for r in found}
+    assert len(found) == len(ids) and 199 <= len(ids) <= 201 and not ids & {300, 301, 303}
+    assert {r.doc_id for r in training_sample(docs, labels, max_bytes=100_000_000).collect()} == set(range(303))
+    assert all(r.text == texts[r.doc_id][1] for r in found if r.doc_id < 300)
+
+
 def test_every_prefix_of_a_mixture_keeps_to_the_weights(spark):
     docs = spark.createDataFrame([(i, "t", "en", "large" if i % 10 else "small", 0) for i in range(4000)], SCHEMA)
     weights = {"large": 0.7, "small": 0.3}
@@ -78,6 +90,17 @@ def test_mixtures_of_odd_documents(odd_docs, no_docs):
     assert mix_sources(no_docs).count() == mix_sources(odd_docs, {}).count() == 0
 
 
+def test_small_sources_with_large_weights_fill_all_their_slots(spark, monkeypatch):
+    monkeypatch.setattr("phototrace.llm.mixing.LISTED_LAPS", 7)
+    docs = spark.range(423).selectExpr("id as doc_id", "'t' as text", "if(id < 23, 'small', 'large') as source")
+    rows = mix_sources(docs, {"small": 0.9, "large": 0.1}, block_docs=8).collect()
+    blocks = list(earliest_deadline_first([0.1, 0.9], [50, 3]))
+    # The 23 documents of the small source make two full blocks and one of seven.
+    expected = {slot: (("large", "small")[i], 7 if i and n % 3 == 2 else 8) for slot, (i, n) in enumerate(blocks)}
+    held = Counter((r.slot, r.source) for r in rows)
+    assert {slot: (source, n) for (slot, source), n in held.items()} == expected and len(held) == len(expected) > 400
+
+
 def test_each_participant_becomes_the_assistant(spark):
     # Turns made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 2, "ann", "Hi, both"), (1, 1, "bob", "Hello 😀"), (1, 3, "cy", None), (1, 70, "bob", "Bye"), (1, 70, "bob", "Bye"),
