@@ -5,17 +5,19 @@ at slot floor(n / w) and must be placed before slot ceil((n + 1) / w). Every slo
 released block with the earliest deadline. As the weights add up to 1, all deadlines hold,
 and at any slot each source is less than one block away from its share.
 
-The schedule depends on the sources' weights and sizes only. It is made in one pass, a slot
-per block, and stored piece by piece; the documents themselves are numbered and placed in parallel.
+Weights are rounded to whole numbers of slots in a period of four million, one at least. After a
+period every source has exactly its number, so the schedule starts over: the driver makes one
+period at most, however many documents there are, and Spark repeats it. Rounding moves a source by
+less than a block per period. The documents themselves are numbered and placed in parallel.
 """
 
 from __future__ import annotations
 
 import heapq
 import itertools
+import math
 from collections.abc import Iterator, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from phototrace.session import new_run_dir
 
 BROADCAST_SOURCES = 10_000
 PART_DOCS = 1000
-STORED_SLOTS = 1_000_000
+PERIOD = 4_000_000
+STORED_SLOTS = 500_000
+ROW_SLOTS = 10_000
 LISTED_LAPS = 1000
-SCHEDULE = "id int, block long, lap long, slot long"
+STORED = "slot long, ids array<int>, numbers array<long>"
 
 
 def earliest_deadline_first(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int]]:
@@ -33,8 +37,8 @@ def earliest_deadline_first(weights: list[float], blocks: list[int]) -> Iterator
 
     A source that runs out goes on counting. Whole numbers keep releases and deadlines exact.
     """
-    largest = max(weights, default=1)
-    shares = [max(1, int(w / largest * (1 << 60))) for w in weights]
+    scale = 2.0 ** (60 - math.frexp(max(weights, default=1))[1])  # a power of two leaves whole weights exact
+    shares = [max(1, int(w * scale)) for w in weights]
     whole = sum(shares)
     waiting = [(0, -(-whole // share), i) for i, share in enumerate(shares)]
     released: list[tuple[int, int]] = []
@@ -52,17 +56,44 @@ def earliest_deadline_first(weights: list[float], blocks: list[int]) -> Iterator
         slot += 1
 
 
-def _store_schedule(spark: SparkSession, weights: list[float], blocks: list[int]) -> DataFrame:
-    """One row per slot: ``id, block, lap, slot``; a source that runs out begins its next lap with block 0."""
-    folder = new_run_dir(spark, "mixture")
-    slots = earliest_deadline_first(weights, blocks)
-    at = 0
+def period_quotas(weights: list[float], period: int) -> list[int]:
+    """The slots of each source in a period: one at least, and ``period`` in all."""
+    whole = sum(weights)
+    exact = [w / whole * period for w in weights]
+    quotas = [max(1, int(x)) for x in exact]
+    while left := period - sum(quotas):
+        step = 1 if left > 0 else -1
+        furthest_off = sorted((i for i, q in enumerate(quotas) if q + step > 0), key=lambda i: step * (quotas[i] - exact[i]))
+        for i in furthest_off[: abs(left)]:
+            quotas[i] += step
+    return quotas
+
+
+def _schedule(spark: SparkSession, sources: DataFrame, quotas: list[int], blocks: list[int]) -> DataFrame:
+    """One row per slot: ``id, block, lap, slot``; a source that runs out begins its next lap with block 0.
+
+    ``sources`` has ``id, quota, blocks``.
+    """
+    folder, period = new_run_dir(spark, "mixture"), sum(quotas)
+    slots = itertools.islice(earliest_deadline_first(quotas, blocks), period)
+    at = end = 0
     while piece := list(itertools.islice(slots, STORED_SLOTS)):
-        laps, own = zip(*(divmod(n, blocks[i]) for i, n in piece))
-        columns = [pa.array([i for i, _ in piece], pa.int32()), pa.array(own, pa.int64()), pa.array(laps, pa.int64()), pa.array(range(at, at + len(piece)), pa.int64())]
-        spark.createDataFrame(pa.table(columns, names=["id", "block", "lap", "slot"])).write.mode("append").parquet(folder)
+        rows = [(at + k, *map(list, zip(*piece[k : k + ROW_SLOTS]))) for k in range(0, len(piece), ROW_SLOTS)]
+        spark.createDataFrame(rows, STORED).write.mode("append").parquet(folder)
+        # The last block of a source stands in this place of a later period, or of this one.
+        for slot, (i, n) in enumerate(piece, at):
+            periods, place = divmod(blocks[i] - 1, quotas[i])
+            if n == place:
+                end = max(end, periods * period + slot + 1)
         at += len(piece)
-    return spark.read.schema(SCHEDULE).parquet(folder)
+    periods = -(-end // period)
+    stored = spark.read.schema(STORED).parquet(folder).repartition(periods, "slot")
+    places = stored.select("slot", F.posexplode(F.arrays_zip("ids", "numbers")).alias("place", "of"))
+    places = places.select(F.col("of.ids").alias("id"), F.col("of.numbers").alias("number"), (F.col("slot") + F.col("place")).alias("slot"))
+    every = places.join(sources.select("id", "quota", "blocks"), "id").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))))
+    number = F.col("number") + F.col("turn") * F.col("quota")
+    every = every.select("id", (number % F.col("blocks")).alias("block"), F.floor(number / F.col("blocks")).alias("lap"), (F.col("slot") + F.col("turn") * F.lit(period).cast("long")).alias("slot"))
+    return every.where(F.col("slot") < end)
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smoothing: float = 0.9, block_docs: int = 16) -> DataFrame:
@@ -88,10 +119,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, smo
     sizes.sort(key=lambda s: (s[0] is not None, s[0]))
     wanted = [(source, n, float(n) ** smoothing if weights is None else float(weights.get(source or "", 0))) for source, n in sizes]
     wanted = [s for s in wanted if s[2] > 0]
-    schedule = _store_schedule(spark, [w for *_, w in wanted], [-(-n // block_docs) for _, n, _ in wanted]) if wanted else spark.createDataFrame([], SCHEDULE)
-    sources = spark.createDataFrame([(i, source, -(-n // PART_DOCS)) for i, (source, n, _) in enumerate(wanted)], "id int, mixed_source string, parts long")
+    if not wanted:
+        return docs.withColumn("slot", F.lit(None).cast("long")).where("false")
+    blocks = [-(-n // block_docs) for _, n, _ in wanted]
+    quotas = period_quotas([w for *_, w in wanted], max(PERIOD, 1000 * len(wanted)))
+    rows = [(i, source, -(-n // PART_DOCS), quotas[i], blocks[i]) for i, (source, n, _) in enumerate(wanted)]
+    sources = spark.createDataFrame(rows, "id int, mixed_source string, parts long, quota long, blocks long")
     if len(wanted) <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
+    schedule = _schedule(spark, sources, quotas, blocks)
 
     # A document's number in its source: those in earlier parts, and those before it in its own part.
     # Its own columns are kept apart, so that they may have any names.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from phototrace.llm.chat import rotate_perspectives
-from phototrace.llm.mixing import earliest_deadline_first, mix_sources
+from phototrace.llm.mixing import earliest_deadline_first, mix_sources, period_quotas
 from phototrace.llm.quality import classify, training_sample
 from phototrace.llm.warc import archive_captures, merged, url_key
 from tests.llm.conftest import SCHEMA, made_up_text
@@ -82,6 +82,32 @@ def test_long_schedules_do_not_drift():
         assert slot > 19_000
 
 
+def test_quotas_fill_the_period():
+    for weights in ([0.7, 0.3], [1.0, *[1e-9] * 500], [*[1.0] * 300, *[1e-9] * 700], [3.0]):
+        quotas = period_quotas(weights, 4000)
+        assert sum(quotas) == 4000 and min(quotas) >= 1
+        exact = [4000 * w / sum(weights) for w in weights]
+        assert all(q <= max(1, x + 1) for q, x in zip(quotas, exact))
+
+
+def test_schedules_of_many_periods(spark, monkeypatch):
+    monkeypatch.setattr("phototrace.llm.mixing.PERIOD", 1000)
+    monkeypatch.setattr("phototrace.llm.mixing.STORED_SLOTS", 300)
+    monkeypatch.setattr("phototrace.llm.mixing.ROW_SLOTS", 70)
+    docs = spark.range(9000).selectExpr("id as doc_id", "'t' as text", "case when id < 5001 then 'a' when id < 8990 then 'b' else 'c' end as source")
+    weights = {"a": 0.55, "b": 0.4, "c": 0.05}
+    rows = mix_sources(docs, weights, block_docs=2).collect()
+    # The three sources need 4548, 4988 and 100 slots for all their documents.
+    blocks = list(earliest_deadline_first([0.55, 0.4, 0.05], [2501, 1995, 5]))
+    source_of = {r.slot: r.source for r in rows}
+    assert len(blocks) > 4 * 1000 and {r.doc_id for r in rows} == set(range(9000))
+    assert len(source_of) == max(source_of) + 1 and abs(len(source_of) - len(blocks)) <= 20
+    placed = Counter()
+    for slot in range(len(source_of)):
+        placed[source_of[slot]] += 1
+        assert all(abs(placed[source] - weight * (slot + 1)) < 1 + 1e-9 for source, weight in weights.items())
+
+
 def test_mixtures_of_odd_documents(odd_docs, no_docs):
     whole = Counter((r.doc_id, r.text) for r in odd_docs.collect())
     mixed = Counter((r.doc_id, r.text) for r in mix_sources(odd_docs.withColumnRenamed("lang", "slot")).collect())
