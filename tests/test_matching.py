@@ -6,8 +6,9 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from phototrace.operators import duplicates, matching
+from phototrace.operators import duplicates, matching, wide_matching
 
 MASK = (1 << 64) - 1
 
@@ -183,3 +184,26 @@ def test_duplicate_clusters_hot_hash_and_variant_only_values(spark):
     assert "m0" not in got and "lone" not in got
     assert got["hot00"] == ("bad", 41)
     assert got["c2"] == ("c0", 4) and got["f0"] == ("c0", 4)
+
+
+def small_index(spark, images: int = 9):
+    """An index so small that Spark would broadcast it."""
+    text = F.lpad(F.lower(F.hex("id")), 16, "0")
+    hashes = [text.alias(f"{v}_hash") for v in ("original", "h_flip", "v_flip")]
+    return spark.range(images).select(F.concat(F.lit("n"), "id").alias("image_name"), F.col("id").cast("string").alias("job_number"), *hashes)
+
+
+def broadcasts(df) -> bool:
+    return "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hamming_join_gathers_no_side_on_the_driver(spark):
+    ids = ("image_name", "job_number")
+    assert not broadcasts(matching.hamming_join(small_index(spark), small_index(spark), 5, ids, ids))
+
+
+def test_holders_of_one_value_all_meet(spark):
+    held = small_index(spark, 150).withColumn("original_hash", F.lit("8000000000000000"))
+    ids = ("image_name",)
+    met = matching.hamming_join(held.select("image_name", "original_hash"), held.select("image_name", "original_hash"), 5, ids, ids)
+    assert met.count() == met.distinct().count() == 150 * 150
