@@ -207,3 +207,8 @@ def test_holders_of_one_value_all_meet(spark):
     ids = ("image_name",)
     met = matching.hamming_join(held.select("image_name", "original_hash"), held.select("image_name", "original_hash"), 5, ids, ids)
     assert met.count() == met.distinct().count() == 150 * 150
+
+
+def test_best_match_gathers_no_side_on_the_driver(spark):
+    photos = small_index(spark).withColumnRenamed("image_name", "filepath")
+    assert not broadcasts(matching.best_match_per_probe(photos, photos))
