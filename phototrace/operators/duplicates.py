@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phototrace.operators.index import original_hashes, unpivot_hashes
-from phototrace.operators.matching import hamming_value_pairs
+from phototrace.operators.matching import hamming_value_pairs, holder_pairs
 from phototrace.schemas import BASIC_HASH_COLUMNS
 
 
@@ -218,11 +218,8 @@ def near_duplicate_pairs(compacted: DataFrame, threshold: int = 5, blocks: int |
     rows = original_hashes(compacted)
     values = rows.select("hash")
     pairs = hamming_value_pairs(values, values, threshold, blocks)
-    a = rows.select(F.col("image_name").alias("image_a"), F.col("hash").alias("ha"))
-    b = rows.select(F.col("image_name").alias("image_b"), F.col("hash").alias("hb"))
     return (
-        pairs.join(a, pairs["left_hash"] == a["ha"])
-        .join(b, pairs["right_hash"] == b["hb"])
-        .where(F.col("image_a") < F.col("image_b"))
-        .select("image_a", "image_b", F.col("distance").cast("int"))
+        holder_pairs(pairs, rows.select("image_name", "hash"), rows.select("image_name", "hash"))
+        .where(F.col("left.image_name") < F.col("right.image_name"))
+        .select(F.col("left.image_name").alias("image_a"), F.col("right.image_name").alias("image_b"), F.col("distance").cast("int"))
     )

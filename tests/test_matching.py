@@ -212,3 +212,7 @@ def test_holders_of_one_value_all_meet(spark):
 def test_best_match_gathers_no_side_on_the_driver(spark):
     photos = small_index(spark).withColumnRenamed("image_name", "filepath")
     assert not broadcasts(matching.best_match_per_probe(photos, photos))
+
+
+def test_pairs_of_originals_gather_no_side_on_the_driver(spark):
+    assert not broadcasts(duplicates.near_duplicate_pairs(small_index(spark)))
