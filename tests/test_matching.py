@@ -214,5 +214,9 @@ def test_best_match_gathers_no_side_on_the_driver(spark):
     assert not broadcasts(matching.best_match_per_probe(photos, photos))
 
 
+def test_near_duplicates_gather_no_side_on_the_driver(spark):
+    assert not broadcasts(duplicates.index_near_duplicates(small_index(spark)))
+
+
 def test_pairs_of_originals_gather_no_side_on_the_driver(spark):
     assert not broadcasts(duplicates.near_duplicate_pairs(small_index(spark)))
