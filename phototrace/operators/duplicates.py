@@ -48,20 +48,13 @@ def variant_distance_pairs(compacted: DataFrame, threshold: int = 5, blocks: int
     basic = unpivot_hashes(compacted, ["image_name", "job_number"], BASIC_HASH_COLUMNS)
     originals = basic.where(F.col("hash_key") == "original_hash")
     pairs = hamming_value_pairs(originals.select("hash"), basic.select("hash"), threshold, blocks)
-    p = originals.select(F.col("image_name").alias("p_img"), F.col("job_number").alias("p_job"), F.col("hash").alias("ph"))
-    q = basic.select(F.col("image_name").alias("q_img"), F.col("job_number").alias("q_job"), F.col("hash").alias("qh"))
-    hits = (
-        pairs.join(p, pairs["left_hash"] == p["ph"])
-        .join(q, pairs["right_hash"] == q["qh"])
-        .where(F.col("p_img") != F.col("q_img"))
-    )
-    first = F.col("p_img") < F.col("q_img")
+    # An image that holds a value in several columns counts once.
+    own = ["image_name", "job_number", "hash"]
+    hits = holder_pairs(pairs, originals.select(*own), basic.select(*own).distinct()).where(F.col("left.image_name") != F.col("right.image_name"))
+    first = F.col("left.image_name") < F.col("right.image_name")
+    a, b = F.when(first, F.col("left")).otherwise(F.col("right")), F.when(first, F.col("right")).otherwise(F.col("left"))
     ordered = hits.select(
-        F.when(first, F.col("p_img")).otherwise(F.col("q_img")).alias("image_a"),
-        F.when(first, F.col("p_job")).otherwise(F.col("q_job")).alias("job_a"),
-        F.when(first, F.col("q_img")).otherwise(F.col("p_img")).alias("image_b"),
-        F.when(first, F.col("q_job")).otherwise(F.col("p_job")).alias("job_b"),
-        "distance",
+        a["image_name"].alias("image_a"), a["job_number"].alias("job_a"), b["image_name"].alias("image_b"), b["job_number"].alias("job_b"), "distance"
     )
     # One index row per image, so an image's job is fixed and grouping by it as well
     # keeps a plain hash aggregate.

@@ -220,3 +220,7 @@ def test_near_duplicates_gather_no_side_on_the_driver(spark):
 
 def test_pairs_of_originals_gather_no_side_on_the_driver(spark):
     assert not broadcasts(duplicates.near_duplicate_pairs(small_index(spark)))
+
+
+def test_cross_job_duplicates_gather_no_side_on_the_driver(spark):
+    assert not broadcasts(duplicates.cross_job_duplicates(small_index(spark)))
