@@ -176,8 +176,8 @@ def duplicate_clusters(compacted: DataFrame, threshold: int = 5, blocks: int | N
     )
     pairs = (
         hamming_value_pairs(originals.select("hash"), basic.select("hash"), threshold, blocks)
-        .join(holders.select(F.col("hash").alias("left_hash"), "o_min", "o_max"), "left_hash")
-        .join(holders.select(F.col("hash").alias("right_hash"), "v_min", "v_max"), "right_hash")
+        .join(holders.select(F.col("hash").alias("left_hash"), "o_min", "o_max").hint("merge"), "left_hash")
+        .join(holders.select(F.col("hash").alias("right_hash"), "v_min", "v_max").hint("merge"), "right_hash")
         .where(~one_holder)
         .select("left_hash", "right_hash")
     )

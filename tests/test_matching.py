@@ -224,3 +224,15 @@ def test_pairs_of_originals_gather_no_side_on_the_driver(spark):
 
 def test_cross_job_duplicates_gather_no_side_on_the_driver(spark):
     assert not broadcasts(duplicates.cross_job_duplicates(small_index(spark)))
+
+
+def first_checkpoint(monkeypatch, run):
+    """The first table that ``run`` stores on its way."""
+    stored, store = [], duplicates._checkpoint
+    monkeypatch.setattr(duplicates, "_checkpoint", lambda df: stored.append(df) or store(df))
+    run()
+    return stored[0]
+
+
+def test_clusters_gather_no_side_on_the_driver(spark, monkeypatch):
+    assert not broadcasts(first_checkpoint(monkeypatch, lambda: duplicates.duplicate_clusters(small_index(spark))))
