@@ -82,9 +82,9 @@ def job_duplicate_report(compacted: DataFrame, threshold: int = 5, blocks: int |
 
     def with_partner(holders: DataFrame, own: str, others: DataFrame, other: str) -> DataFrame:
         jobs = others.groupBy(F.col("hash").alias(other)).agg(F.min("job_number").alias("least"), F.max("job_number").alias("greatest"))
-        near = pairs.join(jobs, other).groupBy(F.col(own).alias("hash")).agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+        near = pairs.join(jobs.hint("merge"), other).groupBy(F.col(own).alias("hash")).agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
         elsewhere = (F.col("least") != F.col("job_number")) | (F.col("greatest") != F.col("job_number"))
-        return holders.join(near, "hash").where(elsewhere).select("image_name", "job_number")
+        return holders.join(near.hint("merge"), "hash").where(elsewhere).select("image_name", "job_number")
 
     found = with_partner(originals, "left_hash", basic, "right_hash").unionByName(with_partner(basic, "right_hash", originals, "left_hash"))
     dup = found.distinct().groupBy("job_number").agg(F.count(F.lit(1)).alias("duplicated"))

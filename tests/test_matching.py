@@ -236,3 +236,7 @@ def first_checkpoint(monkeypatch, run):
 
 def test_clusters_gather_no_side_on_the_driver(spark, monkeypatch):
     assert not broadcasts(first_checkpoint(monkeypatch, lambda: duplicates.duplicate_clusters(small_index(spark))))
+
+
+def test_job_report_gathers_no_side_on_the_driver(spark, monkeypatch):
+    assert not broadcasts(first_checkpoint(monkeypatch, lambda: duplicates.job_duplicate_report(small_index(spark))))
