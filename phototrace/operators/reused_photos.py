@@ -34,9 +34,9 @@ def earlier_sources(images: DataFrame, threshold: int = 5) -> DataFrame:
 
     def found(holders: DataFrame, own: str, others: DataFrame, other: str) -> DataFrame:
         earliest = _two_earliest(others.select("hash", F.col("job_number").alias("source_job"), source))
-        near = pairs.select(F.col(own).alias("to"), F.col(other).alias("hash")).join(earliest, "hash")
+        near = pairs.select(F.col(own).alias("to"), F.col(other).alias("hash")).join(earliest.hint("merge"), "hash")
         reached = _two_earliest(near.select(F.col("to").alias("hash"), "source_job", "source"))
-        return holders.join(reached, "hash").where("source_job != job_number and source.last_modified < last_modified").select("image_name", "source")
+        return holders.join(reached.hint("merge"), "hash").where("source_job != job_number and source.last_modified < last_modified").select("image_name", "source")
 
     both = found(originals, "left_hash", basic, "right_hash").unionByName(found(basic, "right_hash", originals, "left_hash"))
     best = both.groupBy("image_name").agg(F.min("source").alias("source")).select("image_name", F.col("source.image_name").alias("source_image"))
