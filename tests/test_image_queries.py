@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from phototrace import catalog
+from phototrace.operators import images
 from tests import plain_codecs as codecs
 
 
@@ -126,3 +128,11 @@ def test_normalize_and_failures(spark, sf0001):
             pass
     assert len(rows) == decodable
     assert all(r.width == 256 and r.height == 256 and len(r.pixels) == 65536 for r in rows)
+
+
+def test_rasters_leave_a_task_in_small_batches():
+    schema = pa.schema([("image_name", pa.string()), ("pixels", pa.binary())])
+    rows = ({"image_name": str(i), "pixels": bytes(1 << 20)} for i in range(20))
+    batches = list(images._small_batches(rows, schema))
+    assert sum(b.num_rows for b in batches) == 20
+    assert max(b.nbytes for b in batches) <= images.BATCH_BYTES + (1 << 20)
