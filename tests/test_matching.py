@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -226,12 +227,19 @@ def test_cross_job_duplicates_gather_no_side_on_the_driver(spark):
     assert not broadcasts(duplicates.cross_job_duplicates(small_index(spark)))
 
 
+class Stored(Exception):
+    """Carries the first table that a query stores."""
+
+
 def first_checkpoint(monkeypatch, run):
-    """The first table that ``run`` stores on its way."""
-    stored, store = [], duplicates._checkpoint
-    monkeypatch.setattr(duplicates, "_checkpoint", lambda df: stored.append(df) or store(df))
-    run()
-    return stored[0]
+    """The first table that ``run`` stores on its way; the rest is not run."""
+    def stop(df):
+        raise Stored(df)
+
+    monkeypatch.setattr(duplicates, "_checkpoint", stop)
+    with pytest.raises(Stored) as stopped:
+        run()
+    return stopped.value.args[0]
 
 
 def test_clusters_gather_no_side_on_the_driver(spark, monkeypatch):
