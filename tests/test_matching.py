@@ -248,3 +248,8 @@ def test_clusters_gather_no_side_on_the_driver(spark, monkeypatch):
 
 def test_job_report_gathers_no_side_on_the_driver(spark, monkeypatch):
     assert not broadcasts(first_checkpoint(monkeypatch, lambda: duplicates.job_duplicate_report(small_index(spark))))
+
+
+def test_wide_pairs_gather_no_side_on_the_driver(spark):
+    wide = spark.range(9).select(F.lpad(F.lower(F.hex("id")), 64, "0").alias("hash"))
+    assert not broadcasts(wide_matching.wide_value_pairs(wide, wide, 20))
