@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phototrace.operators.images import widely_read
-from phototrace.operators.incremental import stored_objects
+from phototrace.operators.incremental import changed_objects, stored_objects
 from phototrace.operators.key_filter import possible_rows
 from phototrace.sources.tables import path_exists
 from tests import plain_codecs as codecs
@@ -221,3 +221,13 @@ def test_compact_index_merge_matches_full_merge(spark):
         return sorted(tuple(r) for r in spark.read.parquet(path).collect())
 
     assert rows(full.index_path) == rows(quick.index_path) and len(rows(quick.index_path)) == 6
+
+
+def test_seen_state_and_new_hashes_are_not_gathered_on_the_driver(spark):
+    inputs = store(spark, {f"{ROOT}j1/a.png": ("e1", png(1)), f"{ROOT}j1/b.png": ("e2", png(2))}, seen=[(f"{ROOT}j1/a.png", "e1")])
+    listed = spark.createDataFrame([(f"{ROOT}j1/{n}.png", e, "j1", "", "") for n, e in (("a", "e1"), ("b", "e2"))], "key string, etag string, job_number string, job_id string, job_url string")
+    todo = changed_objects(listed, inputs.seen_state)
+    hashed = indexing.hash_todo(todo, inputs.object_bytes, SETTINGS, run_dir(spark)).where("error is null")
+    for df in (todo, hashed):
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    assert [r.image_name for r in hashed.collect()] == [f"{ROOT}j1/b.png"]
