@@ -258,3 +258,25 @@ def test_rotation_turns_counter_clockwise_and_zoom_moves_outwards():
         first = (64 - kept) // 2
         for found, place in ((row, 31.5), (column, 51.5)):
             assert abs(found - ((place - first + 0.5) * 64 / kept - 0.5 - 31.5)) < 0.2
+
+
+def test_resampling_leaves_out_most_of_the_matrix():
+    img = np.random.default_rng(7).integers(0, 256, (230, 230), dtype=np.uint8)
+    matrix = pixels.resample_matrix(230, 256, "lanczos")
+    across = np.clip(np.floor(img @ matrix.T + 0.5), 0, 255)
+    assert np.array_equal(pixels.resize(img, 256, 256, "lanczos"), np.clip(np.floor(matrix @ across + 0.5), 0, 255))
+    assert sum(weights.size for _, _, weights in pixels._resample_blocks(230, 256, "lanczos")) < matrix.size / 8
+
+
+def test_rotation_in_blocks_weighs_the_nearest_sixteen_pixels():
+    img = np.random.default_rng(8).integers(0, 256, (150, 170), dtype=np.uint8)
+    turned = pixels.rotate(img, 5)
+    for y, x in ((75, 85), (20, 30), (149, 84), (140, 150)):
+        dx, dy, angle = x + 0.5 - 85, y + 0.5 - 75, np.radians(5)
+        u, v = np.cos(angle) * dx - np.sin(angle) * dy + 84.5, np.sin(angle) * dx + np.cos(angle) * dy + 74.5
+        if not (-0.5 <= u < 169.5 and -0.5 <= v < 149.5):
+            assert turned[y, x] == 128
+            continue
+        near = [(int(np.floor(v)) + j, int(np.floor(u)) + i) for j in range(-1, 3) for i in range(-1, 3)]
+        total = sum(pixels._bicubic(np.float64(v - r)) * pixels._bicubic(np.float64(u - c)) * img[np.clip(r, 0, 149), np.clip(c, 0, 169)] for r, c in near)
+        assert abs(int(turned[y, x]) - np.clip(total, 0, 255)) <= 0.51
