@@ -172,6 +172,25 @@ def test_no_exchange_carries_image_bytes(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning(key" not in plan and "REPARTITION" not in plan
 
 
+def test_rows_of_one_large_row_group_are_dealt_out(spark, monkeypatch):
+    """Only one of the tasks that read such a file has rows, however many splits there are."""
+    path = run_dir(spark)
+    rows = spark.range(3000).select(F.concat(F.lit("p"), "id").alias("key"), F.sha2(F.col("id").cast("string"), 512).cast("binary").alias("content"))
+    rows.coalesce(1).write.parquet(path)
+    monkeypatch.setattr("phototrace.operators.images.default_parallelism", lambda _: 2)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() > 8 and stored.select(F.spark_partition_id()).distinct().count() == 1
+        read = widely_read(stored, stored, "key")
+        shares = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 3000 and len(shares) >= 4 and max(shares) < 1500
+        assert read.exceptAll(rows).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_full_rebuild_ignores_state(spark):
     inputs = store(spark, {f"{ROOT}j1/a.png": ("e1", png(1))}, seen=[(f"{ROOT}j1/a.png", "e1")])
     assert not indexing.build_index(spark, inputs, SETTINGS, run_dir(spark)).wrote

@@ -280,3 +280,20 @@ def test_rotation_in_blocks_weighs_the_nearest_sixteen_pixels():
         near = [(int(np.floor(v)) + j, int(np.floor(u)) + i) for j in range(-1, 3) for i in range(-1, 3)]
         total = sum(pixels._bicubic(np.float64(v - r)) * pixels._bicubic(np.float64(u - c)) * img[np.clip(r, 0, 149), np.clip(c, 0, 169)] for r, c in near)
         assert abs(int(turned[y, x]) - np.clip(total, 0, 255)) <= 0.51
+
+
+def test_images_rotated_in_a_stack_look_as_if_rotated_alone():
+    rng = np.random.default_rng(9)
+    for shape in ((70, 5, 9), (3, 150, 170), (1, 256, 256)):
+        stack = rng.integers(0, 256, shape, dtype=np.uint8)
+        stack[0] = 77
+        for degrees in (-5, 5):
+            assert np.array_equal(pixels.rotate_stack(stack, degrees), np.stack([pixels.rotate(img, degrees) for img in stack]))
+
+
+def test_large_images_are_rotated_without_weights_for_a_stack(monkeypatch):
+    stack = np.random.default_rng(10).integers(0, 256, (2, 40, 30), dtype=np.uint8)
+    expected = pixels.rotate_stack(stack, 5)
+    monkeypatch.setattr(pixels, "MOST_STACKED_PIXELS", 1199)
+    monkeypatch.setattr(pixels, "_stack_plan", None)
+    assert np.array_equal(pixels.rotate_stack(stack, 5), expected)
